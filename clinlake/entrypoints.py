@@ -434,3 +434,7 @@ def study_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
         g["gold_trial_enrolment"], g["gold_visit_compliance"], g["gold_site_operational_risk"],
         g["gold_data_quality_audit"],
     )
+
+
+def silver_visits_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    raise NotImplementedError
