@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.cleaning import late_flag, normalize_status, parse_date, safe_int
 from clinlake.operators import batches
 from clinlake.plans import gold as G
+from clinlake.plans import merge as VM
 from clinlake.plans import monitoring as M
 from clinlake.plans import pipeline as P
 from clinlake.plans import serving as S
@@ -437,4 +438,20 @@ def study_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_visits_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Merge the visit batches one by one into Silver visits and return the result.
+
+    Bronze visits are staged partitioned by batch date, so each merge reads
+    only its own batch. Subjects and sites are validated once, as they stand.
+    """
+    lake = default_lake(spark)
+    ts = run_timestamp()
+    b = bronze_tables(spark, source_dir, ts)
+    layer = SV.build_silver(b)
+    work = lake.path("work", "visit_merge")
+    valid_subjects = SV.subject_keys(P.stage_table(spark, layer.subjects, f"{work}/silver_subjects"))
+    known_sites = P.stage_table(spark, SV.site_keys(b["sites"]), f"{work}/site_keys")
+    staged = P.stage_table(spark, b["visits"], f"{work}/bronze_visits", partition_by=["ingestion_date"])
+    merger = VM.VisitMerge(spark, f"{work}/state")
+    for batch in VM.batches_in_order(staged):
+        merger.merge(VM.batch_rows(staged, batch), batch, valid_subjects, known_sites)
+    return merger.silver_visits()

@@ -53,6 +53,21 @@ class Run:
         return {d.name: self.table(f"silver_{d.name}") for d in DATASETS}
 
 
+def stage_table(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Write an intermediate result once and continue from the written files.
+
+    Partition columns are read back with the types they were written with,
+    so a text batch date stays text and a null one stays null.
+    """
+    write_parquet(df, path, partition_by)
+    reader = spark.read
+    if partition_by:
+        reader = reader.schema(df.schema).option("basePath", path)
+    return reader.parquet(path).select(*df.columns)
+
+
 def _write(run: Run, df: DataFrame, layer: str, name: str) -> DataFrame:
     path = run.lake.path(layer, name)
     write_parquet(df, path)
@@ -219,5 +234,6 @@ __all__ = [
     "gold_frames",
     "ingest_bronze",
     "read_gold_export",
+    "stage_table",
     "validate_silver",
 ]
