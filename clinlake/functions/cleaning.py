@@ -20,13 +20,13 @@ NULL_TOKENS = (
 
 # Characters counted as white space when trimming: the ASCII controls
 # tab, newline, vertical tab, form feed, carriage return and the file,
-# group, record and unit separators, then space, next line, no-break space
-# and the Unicode space separators, line and paragraph separators.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# group, record and unit separators, then space, next line, no-break space,
+# the Unicode space separators, and the line and paragraph separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # An ISO calendar date with one- or two-digit month and day, optionally
 # followed by a time of day that is dropped.
@@ -54,8 +54,12 @@ def null_tokens_to_null(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS)
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    A character-set trim, not a regular expression, so it costs one pass
+    over the ends of the text.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_status(c: Column | str) -> Column:
@@ -77,11 +81,11 @@ def parse_date(c: Column | str) -> Column:
     """
     text = strip_whitespace(null_tokens_to_null(c))
     ok = text.rlike(_DATE_PATTERN)
+    # Once the pattern matched, the date is the text before any 'T' or
+    # space, and its three parts are split on '-'.
+    parts = F.split(F.substring_index(F.substring_index(text, "T", 1), " ", 1), "-")
     iso = F.concat_ws(
-        "-",
-        F.regexp_extract(text, _DATE_PATTERN, 1),
-        F.lpad(F.regexp_extract(text, _DATE_PATTERN, 2), 2, "0"),
-        F.lpad(F.regexp_extract(text, _DATE_PATTERN, 3), 2, "0"),
+        "-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0")
     )
     return F.when(ok, iso.try_cast("date"))
 

@@ -75,7 +75,17 @@ def write_and_publish(spark: SparkSession, df: DataFrame, lake: Lake, layer: str
     return publish(spark, name, path)
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
+# Outer white space is data (a padded visit name is its own value), so it is
+# neither stripped when writing, which Spark's CSV writer does by default,
+# nor when reading.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -33,7 +33,19 @@ def conform(df: DataFrame, ds: Dataset) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw_table(spark: SparkSession, source_dir: str, dataset: str | Dataset) -> DataFrame:
-    """Read the landed table of one dataset from ``source_dir``."""
+def read_raw_table(
+    spark: SparkSession, source_dir: str, dataset: str | Dataset, min_splits: int | None = None
+) -> DataFrame:
+    """Read the landed table of one dataset from ``source_dir``.
+
+    Cleaning is text work on every row. A table stored in fewer splits than
+    ``min_splits`` (default: the session's parallelism) would leave most
+    cores idle until the first shuffle, so its rows are first spread evenly
+    over that many tasks; a table with enough splits is read as it is.
+    """
     ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    return conform(spark.read.parquet(table_path(source_dir, ds.name)), ds)
+    df = conform(spark.read.parquet(table_path(source_dir, ds.name)), ds)
+    wanted = min_splits if min_splits is not None else spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
