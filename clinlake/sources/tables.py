@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.schemas import BY_NAME, Dataset
+from clinlake.schemas import BY_NAME, Dataset, raw_schema
 
 
 def table_path(source_dir: str, dataset: str) -> str:
@@ -33,19 +33,34 @@ def conform(df: DataFrame, ds: Dataset) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw_table(
-    spark: SparkSession, source_dir: str, dataset: str | Dataset, min_splits: int | None = None
-) -> DataFrame:
+# Compressed input bytes worth one task of text cleaning.
+SPREAD_BYTES_PER_TASK = 256 * 1024
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
+def read_raw_table(spark: SparkSession, source_dir: str, dataset: str | Dataset) -> DataFrame:
     """Read the landed table of one dataset from ``source_dir``.
 
-    Cleaning is text work on every row. A table stored in fewer splits than
-    ``min_splits`` (default: the session's parallelism) would leave most
-    cores idle until the first shuffle, so its rows are first spread evenly
-    over that many tasks; a table with enough splits is read as it is.
+    Cleaning is text work on every row. When a table is stored in fewer
+    splits than its size deserves (one task per ``SPREAD_BYTES_PER_TASK`` of
+    stored data, up to the session's parallelism), most cores would idle
+    until the first shuffle, so its rows are first spread evenly over that
+    many tasks. A table stored in many files, as a large one is, is read as
+    it is, without the extra exchange.
     """
     ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    df = conform(spark.read.parquet(table_path(source_dir, ds.name)), ds)
-    wanted = min_splits if min_splits is not None else spark.sparkContext.defaultParallelism
+    path = table_path(source_dir, ds.name)
+    # The declared schema spares a footer-reading job; columns a landed table
+    # lacks come back as nulls.
+    df = conform(spark.read.schema(raw_schema(ds)).parquet(path), ds)
+    deserved = -(-_stored_bytes(spark, path) // SPREAD_BYTES_PER_TASK)
+    wanted = min(spark.sparkContext.defaultParallelism, deserved)
     if df.rdd.getNumPartitions() < wanted:
         df = df.repartition(wanted)
     return df
