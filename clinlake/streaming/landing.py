@@ -20,6 +20,7 @@ is skipped, so no line is ever landed twice and none is lost.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -106,7 +107,7 @@ def start_visit_landing(
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per file of this micro-batch, bounded by files_per_trigger.
-        paths = [r["path"] for r in batch.collect()]
+        paths = [unquote(r["path"]) for r in batch.collect()]
         if paths:
             land_files(spark, paths, landing_root, table_dir, f"{batch_id:012d}", multiline)
 

@@ -46,7 +46,7 @@ def test_landing_stream(spark, scratch):
     assert landed_visits(spark, table).count() == len(FIRST)
 
     _write(landing, "visits/ingestion_date=2026-07-08/visits_incremental_000.csv", LATER_HEADER, LATER)
-    _write(landing, "visits/manual_fix.csv", FIRST_HEADER, FIRST[:1])
+    _write(landing, "visits/manual fix+1.csv", FIRST_HEADER, FIRST[:1])
     start_visit_landing(spark, landing, table, ckpt).awaitTermination()
     start_visit_landing(spark, landing, table, ckpt).awaitTermination()
 
@@ -66,7 +66,7 @@ def test_landing_stream(spark, scratch):
     assert by_key[(first, 1)]["source_system"] is None and by_key[(first, 1)]["ingestion_date"] == "2026-07-01"
     assert by_key[(later, 2)]["is_late_arriving"] == " true"
     assert by_key[(later, 3)]["visit_id"] == "V1" and by_key[(later, 3)]["source_system"] == "EDC_v2"
-    assert by_key[("visits/manual_fix.csv", 1)]["ingestion_date"] is None
+    assert by_key[("visits/manual fix+1.csv", 1)]["ingestion_date"] is None
     assert len({r["ingested_at_utc"] for r in rows}) >= 2
 
 
