@@ -19,7 +19,7 @@ def rank_rows(df: DataFrame, order: list[Column], rank_column: str, work_path: s
     """``df`` with ``rank_column`` (int, 1-based) by ``order``, which must be total."""
     spark: SparkSession = df.sparkSession
     df.orderBy(*order).write.mode("errorifexists").parquet(work_path)
-    back = spark.read.parquet(work_path).select(
+    back = spark.read.schema(df.schema).parquet(work_path).select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

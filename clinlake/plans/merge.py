@@ -51,6 +51,13 @@ from clinlake.sources.sinks import write_parquet
 VISIT_COLUMNS = bronze_columns(BY_NAME["visits"])
 NULL_BATCH = "__undated__"
 
+_VISIT_TYPES = {"scheduled_date": T.DateType(), "actual_date": T.DateType(),
+                "is_late_arriving": T.BooleanType(), "source_line": T.LongType()}
+TABLE_SCHEMA = T.StructType(
+    [T.StructField(c, _VISIT_TYPES.get(c, T.StringType())) for c in VISIT_COLUMNS]
+    + [T.StructField("versions", T.LongType())]
+)
+
 LOG_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType(), False),
     T.StructField("seq", T.LongType(), False),
@@ -84,6 +91,7 @@ class VisitMerge:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.log_dir = f"{self.state_dir}/log"
+        self._rows: list | None = None
 
     def log(self) -> DataFrame:
         if not _path_exists(self.spark, self.log_dir):
@@ -92,30 +100,23 @@ class VisitMerge:
 
     def _log_rows(self) -> list:
         # One small row per merged batch: the number of batches, not of visits.
-        return self.log().orderBy("seq").collect()
+        # Read once per object; a state folder has one writer at a time.
+        if self._rows is None:
+            self._rows = [tuple(r) for r in self.log().orderBy("seq").collect()]
+        return [dict(zip(("batch", "seq", "merge_dir"), r)) for r in self._rows]
 
     def merged_batches(self) -> list[str]:
         return [r["batch"] for r in self._log_rows()]
 
     def _empty_table(self) -> DataFrame:
-        schema = T.StructType(
-            [
-                T.StructField(c, T.DateType() if c in ("scheduled_date", "actual_date")
-                              else T.BooleanType() if c == "is_late_arriving"
-                              else T.LongType() if c == "source_line"
-                              else T.StringType())
-                for c in VISIT_COLUMNS
-            ]
-            + [T.StructField("versions", T.LongType())]
-        )
-        return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], TABLE_SCHEMA)
 
     def table(self) -> DataFrame:
         """The current Silver visits, with ``versions``."""
         rows = self._log_rows()
         if not rows:
             return self._empty_table()
-        return self.spark.read.parquet(f"{rows[-1]['merge_dir']}/silver_visits")
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(f"{rows[-1]['merge_dir']}/silver_visits")
 
     def silver_visits(self) -> DataFrame:
         return self.table().select(*VISIT_COLUMNS)
@@ -146,7 +147,7 @@ class VisitMerge:
         flagged = flag_visits(bronze_batch, valid_subjects, known_sites, early_window_days)
         flagged_path = f"{merge_dir}/flagged"
         write_parquet(flagged, flagged_path)
-        flagged = self.spark.read.parquet(flagged_path)
+        flagged = self.spark.read.schema(flagged.schema).parquet(flagged_path)
         valid = accepted(flagged).select(*VISIT_COLUMNS)
 
         current = self.table()
@@ -160,6 +161,7 @@ class VisitMerge:
 
         entry = self.spark.createDataFrame([(label, seq, merge_dir)], LOG_SCHEMA)
         entry.write.mode("append").parquet(self.log_dir)
+        self._rows = [*self._rows, (label, seq, merge_dir)]
         return True
 
 

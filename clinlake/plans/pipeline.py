@@ -15,15 +15,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.plans import gold as G
 from clinlake.plans.bronze import bronze
 from clinlake.plans.silver import DEFAULT_EARLY_WINDOW_DAYS, SilverLayer, build_silver
 from clinlake.schemas import BY_NAME, DATASETS, GOLD_SCHEMAS, VALIDATED, bronze_columns
 from clinlake.sources.lineage import run_timestamp
-from clinlake.sources.sinks import Lake, export_csv, publish, read_csv_export, write_parquet
+from clinlake.sources.sinks import Lake, export_csv, publish, read_csv_export, read_snapshot, write_parquet
 
 GOLD_TABLES = tuple(GOLD_SCHEMAS)
 
@@ -40,11 +41,12 @@ class Run:
     lake: Lake
     ingested_at_utc: str
     tables: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
     csv_exports: dict[str, str] = field(default_factory=dict)
     silver: SilverLayer | None = None
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.tables[name])
+        return read_snapshot(self.spark, self.tables[name], self.schemas.get(name))
 
     def bronze(self) -> dict[str, DataFrame]:
         return {d.name: self.table(f"bronze_{d.name}") for d in DATASETS}
@@ -62,9 +64,9 @@ def stage_table(
     so a text batch date stays text and a null one stays null.
     """
     write_parquet(df, path, partition_by)
-    reader = spark.read
+    reader = spark.read.schema(df.schema)
     if partition_by:
-        reader = reader.schema(df.schema).option("basePath", path)
+        reader = reader.option("basePath", path)
     return reader.parquet(path).select(*df.columns)
 
 
@@ -72,7 +74,8 @@ def _write(run: Run, df: DataFrame, layer: str, name: str) -> DataFrame:
     path = run.lake.path(layer, name)
     write_parquet(df, path)
     run.tables[name] = path
-    return publish(run.spark, name, path)
+    run.schemas[name] = df.schema
+    return publish(run.spark, name, path, df.schema)
 
 
 def _count_rows(tables: dict[str, DataFrame], value: str, extra=None) -> DataFrame:
@@ -95,20 +98,33 @@ def ingest_bronze(
 ) -> tuple[Run, DataFrame]:
     """Land the raw tables as Bronze under one run timestamp.
 
-    Fails, naming the dataset, when an input has no rows. Returns the run and
-    a summary with the rows and columns of each Bronze table.
+    Rows are counted while they are written (an observed metric of the
+    write, not a separate scan). The run fails, naming the dataset, when an
+    input has no rows; nothing is published then. Returns the run and a
+    summary with the rows and columns of each Bronze table.
     """
     ts = ingested_at_utc or run_timestamp()
     run = run or Run(spark, lake, ts)
+    counts: dict[str, int] = {}
+    paths: dict[str, tuple[str, T.StructType]] = {}
     for ds in DATASETS:
-        if raw[ds.name].isEmpty():
-            raise EmptyInput(f"input dataset {ds.name!r} has no rows")
-    written = {}
-    for ds in DATASETS:
-        written[ds.name] = _write(run, bronze(raw[ds.name], ds, ts), "bronze", f"bronze_{ds.name}")
-    summary = _count_rows(
-        written, "bronze_records",
-        extra=lambda name: [F.lit(len(bronze_columns(BY_NAME[name]))).cast("int").alias("column_count")],
+        name = f"bronze_{ds.name}"
+        observation = Observation(name)
+        df = bronze(raw[ds.name], ds, ts)
+        path = lake.path("bronze", name)
+        write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+        counts[ds.name] = observation.get["rows"]
+        paths[name] = (path, df.schema)
+    empty = [name for name, n in counts.items() if n == 0]
+    if empty:
+        raise EmptyInput(f"input dataset {empty[0]!r} has no rows")
+    for name, (path, schema) in paths.items():
+        run.tables[name] = path
+        run.schemas[name] = schema
+        publish(spark, name, path, schema)
+    summary = spark.createDataFrame(
+        [(ds.name, counts[ds.name], len(bronze_columns(ds))) for ds in DATASETS],
+        "dataset string, bronze_records bigint, column_count int",
     )
     return run, summary
 
@@ -128,7 +144,7 @@ def validate_silver(
     def stage(name: str, df: DataFrame) -> DataFrame:
         path = run.lake.path("work", name)
         write_parquet(df, path)
-        return spark.read.parquet(path)
+        return read_snapshot(spark, path, df.schema)
 
     layer = build_silver(bronze_tables, early_window_days, stage=stage)
     run.silver = layer

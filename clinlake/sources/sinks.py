@@ -62,9 +62,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a Parquet snapshot, with its known schema when given.
+
+    A known schema spares the job that would read file footers to infer it.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def publish(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Point the session name ``name`` at the Parquet snapshot in ``path``."""
-    df = spark.read.parquet(path)
+    df = read_snapshot(spark, path, schema)
     df.createOrReplaceTempView(name)
     return df
 
@@ -72,7 +81,7 @@ def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
 def write_and_publish(spark: SparkSession, df: DataFrame, lake: Lake, layer: str, name: str) -> DataFrame:
     path = lake.path(layer, name)
     write_parquet(df, path)
-    return publish(spark, name, path)
+    return publish(spark, name, path, df.schema)
 
 
 # Outer white space is data (a padded visit name is its own value), so it is

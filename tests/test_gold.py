@@ -120,3 +120,26 @@ def test_study_kpis_match_single_selections(reports):
         for k, val in {**e, **v}.items():
             assert all_rows[name][k] == pytest.approx(val)
         assert all_rows[name]["top_risk_score"] == t
+
+
+def test_bronze_ingest_fails_on_an_empty_input(spark, scratch):
+    from clinlake.plans.pipeline import EmptyInput, ingest_bronze
+    from clinlake.sources.sinks import Lake
+    from fixtures import raw_frames
+
+    raw = raw_frames(spark)
+    raw["lab_results"] = raw["lab_results"].limit(0)
+    with pytest.raises(EmptyInput, match="lab_results"):
+        ingest_bronze(spark, raw, Lake(f"{scratch}/lake"), "2026-10-01T00:00:00Z")
+
+
+def test_bronze_ingest_summary(spark, scratch):
+    from clinlake.plans.pipeline import ingest_bronze
+    from clinlake.sources.sinks import Lake
+    from fixtures import TABLES, raw_frames
+
+    run, summary = ingest_bronze(spark, raw_frames(spark), Lake(f"{scratch}/lake"), "2026-10-01T00:00:00Z")
+    rows = {r["dataset"]: (r["bronze_records"], r["column_count"]) for r in summary.collect()}
+    assert rows == {name: (len(TABLES[name]), len(run.table(f"bronze_{name}").columns)) for name in TABLES}
+    assert rows["visits"][1] == 14 and rows["lab_results"][1] == 9
+    assert spark.table("bronze_visits").count() == len(TABLES["visits"])
