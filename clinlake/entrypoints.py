@@ -52,6 +52,12 @@ def lazy_gold(spark: SparkSession, source_dir: str, **kwargs) -> dict[str, DataF
     return P.gold_frames(spark, b, silver, s.quarantine(), **kwargs)
 
 
+def lazy_site_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The site risk report of ``source_dir`` as one lazy plan, nothing written."""
+    _, s = lazy_layers(spark, source_dir)
+    return G.site_operational_risk(s.sites, s.subjects, s.visits, s.protocol_deviations)
+
+
 def refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> P.Run:
     """Run Bronze, Silver and Gold over ``source_dir`` into a fresh lake."""
     return P.full_refresh(spark, raw_tables(spark, source_dir), lake or default_lake(spark))
@@ -239,7 +245,7 @@ def site_deviation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_risk_sites(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.top_risk_sites(lazy_gold(spark, source_dir)["gold_site_operational_risk"])
+    return S.top_risk_sites(lazy_site_risk(spark, source_dir))
 
 
 # Jobs --------------------------------------------------------------------

@@ -47,9 +47,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """Null for a value equal to one of ``tokens``; the value otherwise."""
-    c = _col(c)
+    """Null for a value equal to one of ``tokens``; the value otherwise.
+
+    For a column given by name the test is built as one SQL expression, which
+    is the same hash-set lookup at run time but far cheaper to construct than
+    one literal per token.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {name} END")
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 

@@ -19,7 +19,7 @@ from clinlake.sources.tables import read_raw_table
 def bronze(raw: DataFrame, dataset: str | Dataset, ingested_at_utc: str, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Land the raw rows of one dataset in Bronze shape."""
     ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    cols = [null_tokens_to_null(F.col(c), tokens).alias(c) for c in ds.columns]
+    cols = [null_tokens_to_null(c, tokens).alias(c) for c in ds.columns]
     cols.append(F.col("source_file"))
     if ds.has_line_numbers:
         cols.append(F.col("source_line"))

@@ -189,8 +189,8 @@ def accepted_rows(flagged: DataFrame, dataset: str) -> DataFrame:
     return accepted(flagged).select(*bronze_columns(BY_NAME[dataset]))
 
 
-def _as_text(df: DataFrame, column: str) -> Column:
-    dtype = dict(df.dtypes).get(column)
+def _as_text(dtypes: dict[str, str], column: str) -> Column:
+    dtype = dtypes.get(column)
     if dtype is None:
         return F.lit(None).cast("string")
     if dtype == "date":
@@ -205,6 +205,7 @@ def quarantine_rows(rows: DataFrame, dataset: str, rule: str | None = None) -> D
 
     ``rows`` either carries a ``failure_rule`` column or gets ``rule``.
     """
+    dtypes = dict(rows.dtypes)
     out = []
     for c in QUARANTINE_COLUMNS:
         if c == "dataset":
@@ -212,7 +213,7 @@ def quarantine_rows(rows: DataFrame, dataset: str, rule: str | None = None) -> D
         elif c == "failure_rule":
             out.append((F.lit(rule) if rule is not None else F.col("failure_rule")).alias(c))
         else:
-            out.append(_as_text(rows, c).alias(c))
+            out.append(_as_text(dtypes, c).alias(c))
     return rows.select(*out)
 
 
