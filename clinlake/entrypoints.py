@@ -182,6 +182,18 @@ def batch_freshness(spark: SparkSession, source_dir: str, as_of: _dt.date = M.DE
     return M.batch_freshness(b, as_of)
 
 
+def lab_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid lab results per study, test code and status."""
+    _, s = lazy_layers(spark, source_dir)
+    return M.lab_status_summary(s.lab_results)
+
+
+def site_activation_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from each site's activation to its first valid consent."""
+    _, s = lazy_layers(spark, source_dir)
+    return M.site_activation_lag(s.sites, s.subjects)
+
+
 def visit_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     _, s = lazy_layers(spark, source_dir)
     return M.visit_delay_quantiles(s.visits)

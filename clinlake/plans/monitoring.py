@@ -162,3 +162,40 @@ def append_audit_history(spark: SparkSession, audit: DataFrame, history_path: st
     audit_history_rows(audit, run_id, run_ts).write.mode("append").partitionBy("run_id").parquet(history_path)
     return spark.read.parquet(history_path)
 
+
+
+def lab_status_summary(lab_results: DataFrame) -> DataFrame:
+    """Valid lab results per study, test code and normalised status.
+
+    ``results`` counts rows (repeated lines each time); ``subjects`` counts
+    distinct non-null subjects. Test codes are taken as stored, so ``alt``
+    and ``ALT`` are separate rows: the breakdown shows such variants.
+    """
+    return lab_results.groupBy("study_id", "test_code", "lab_status").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_distinct("subject_id").cast("bigint").alias("subjects"),
+    )
+
+
+def site_activation_lag(sites: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Per site: activation date, first consent, days between them and consents.
+
+    Consents are the valid subjects with a consent date, grouped by site id
+    (one row per site before the join, so the hub site costs one row per
+    task). Sites that never enrolled keep null dates and 0 consents; a first
+    consent before activation gives a negative lag.
+    """
+    consents = (
+        subjects.where(F.col("consent_date").isNotNull() & F.col("site_id").isNotNull())
+        .groupBy("site_id")
+        .agg(
+            F.min("consent_date").alias("first_consent_date"),
+            F.count(F.lit(1)).alias("consented_subjects"),
+        )
+    )
+    joined = sites.select("study_id", "site_id", "site_status", "activation_date").join(consents, "site_id", "left")
+    return joined.select(
+        "study_id", "site_id", "site_status", "activation_date", "first_consent_date",
+        F.datediff("first_consent_date", "activation_date").cast("int").alias("days_to_first_consent"),
+        F.coalesce(F.col("consented_subjects"), F.lit(0)).cast("bigint").alias("consented_subjects"),
+    )

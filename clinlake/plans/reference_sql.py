@@ -529,6 +529,17 @@ BATCH_FRESHNESS = _with() + "x AS (SELECT 1) " + " UNION ALL ".join(
     f" FROM b_{n}"
     for n in _COLUMNS
 )
+LAB_STATUS_SUMMARY = _with() + (
+    "x AS (SELECT 1) SELECT study_id, test_code, lab_status, count(*)::BIGINT AS results,"
+    " count(DISTINCT subject_id)::BIGINT AS subjects FROM s_lab_results GROUP BY ALL"
+)
+SITE_ACTIVATION_LAG = _with() + (
+    "c AS (SELECT site_id, min(consent_date) AS first_consent_date, count(*) AS n FROM s_subjects"
+    " WHERE consent_date IS NOT NULL AND site_id IS NOT NULL GROUP BY site_id)"
+    " SELECT s.study_id, s.site_id, s.site_status, s.activation_date, c.first_consent_date,"
+    " (c.first_consent_date - s.activation_date)::INTEGER AS days_to_first_consent,"
+    " coalesce(c.n, 0)::BIGINT AS consented_subjects FROM s_sites s LEFT JOIN c ON s.site_id = c.site_id"
+)
 VISIT_SCHEDULE = _with() + (
     "k AS (SELECT subject_id, site_id, study_id, consent_date, CASE WHEN subject_status = 'screen_failed' THEN 1"
     " WHEN subject_status = 'withdrawn' THEN 2 ELSE 5 END AS n FROM s_subjects),"

@@ -143,3 +143,19 @@ def test_bronze_ingest_summary(spark, scratch):
     assert rows == {name: (len(TABLES[name]), len(run.table(f"bronze_{name}").columns)) for name in TABLES}
     assert rows["visits"][1] == 14 and rows["lab_results"][1] == 9
     assert spark.table("bronze_visits").count() == len(TABLES["visits"])
+
+
+def test_site_activation_lag(spark):
+    import datetime as dt
+
+    from clinlake.plans.monitoring import lab_status_summary, site_activation_lag
+
+    layer = build_silver(bronze_frames(spark))
+    rows = {r["site_id"]: r.asDict() for r in site_activation_lag(layer.sites, layer.subjects).collect()}
+    assert rows["S1"]["first_consent_date"] == dt.date(2025, 1, 15)
+    assert (rows["S1"]["days_to_first_consent"], rows["S1"]["consented_subjects"]) == (5, 1)
+    assert rows["S2"]["activation_date"] is None and rows["S2"]["days_to_first_consent"] is None
+    assert (rows["S3"]["days_to_first_consent"], rows["S3"]["consented_subjects"]) == (50, 1)
+    labs = {(r["test_code"], r["lab_status"]): (r["results"], r["subjects"])
+            for r in lab_status_summary(layer.lab_results).collect()}
+    assert labs == {("ALT", "complete"): (2, 1), ("alt", "complete"): (1, 1), ("Hemoglobin", "missing"): (1, 1)}

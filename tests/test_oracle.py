@@ -36,6 +36,8 @@ LAZY = {
     "top_risk_sites": (E.top_risk_sites, R.TOP_RISK_SITES),
     "quarantine_summary": (E.quarantine_summary, R.QUARANTINE_SUMMARY),
     "correction_batch": (E.correction_batch, R.CORRECTION_BATCH),
+    "lab_status_summary": (E.lab_status_summary, R.LAB_STATUS_SUMMARY),
+    "site_activation_lag": (E.site_activation_lag, R.SITE_ACTIVATION_LAG),
     "rule_subjects_missing_site_id": (E.rule_subjects_missing_site_id, R.RULE_SUBJECTS_MISSING_SITE_ID),
     "rule_subjects_unknown_site_id": (E.rule_subjects_unknown_site_id, R.RULE_SUBJECTS_UNKNOWN_SITE_ID),
     "rule_subjects_duplicate_subject_id": (E.rule_subjects_duplicate_subject_id, R.RULE_SUBJECTS_DUPLICATE_SUBJECT_ID),
