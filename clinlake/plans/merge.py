@@ -150,8 +150,13 @@ class VisitMerge:
         flagged = self.spark.read.schema(flagged.schema).parquet(flagged_path)
         valid = accepted(flagged).select(*VISIT_COLUMNS)
 
+        def stage(name: str, df: DataFrame) -> DataFrame:
+            path = f"{merge_dir}/{name}"
+            write_parquet(df, path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
         current = self.table()
-        new_table, superseded = merge_versions(current, valid)
+        new_table, superseded = merge_versions(current, valid, stage)
         write_parquet(new_table, f"{merge_dir}/silver_visits")
 
         quarantine = rule_failures(flagged, "visits").unionByName(
@@ -165,21 +170,25 @@ class VisitMerge:
         return True
 
 
-def merge_versions(current: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_versions(current: DataFrame, valid: DataFrame, stage=None) -> tuple[DataFrame, DataFrame]:
     """Merge a batch's valid visit rows into the current table.
 
     Returns the new table (with ``versions``) and the rows the
     superseded-version rule must log for this batch: every batch row whose
     visit id now has two or more versions, and the existing single version
     of a visit id that this batch repeats for the first time.
+
+    ``stage`` (optional, ``stage(name, df) -> df``) materialises the touched
+    visit ids with their batch and current versions, which both outputs
+    read; it is the size of the batch, not of the table.
     """
+    stage = stage or (lambda name, df: df)
     batch = valid.groupBy("visit_id").agg(
         F.count(F.lit(1)).alias("_batch_versions"),
         F.min_by(F.struct(*[F.col(c) for c in VISIT_COLUMNS]), _precedence_key()).alias("_batch_winner"),
     )
     touched_ids = batch.select(F.col("visit_id").alias("_touched_id"))
 
-    untouched = current.join(touched_ids, current["visit_id"] == touched_ids["_touched_id"], "left_anti")
     touched_current = current.join(
         touched_ids, current["visit_id"] == touched_ids["_touched_id"], "left_semi"
     ).select(
@@ -187,7 +196,9 @@ def merge_versions(current: DataFrame, valid: DataFrame) -> tuple[DataFrame, Dat
         F.col("versions").alias("_cur_versions"),
         F.struct(*[F.col(c) for c in VISIT_COLUMNS]).alias("_cur_row"),
     )
-    combined = batch.join(touched_current, batch["visit_id"] == touched_current["_cur_id"], "left")
+    combined = stage("touched", batch.join(touched_current, batch["visit_id"] == touched_current["_cur_id"], "left"))
+    touched_ids = combined.select(F.col("visit_id").alias("_touched_id"))
+    untouched = current.join(touched_ids, current["visit_id"] == touched_ids["_touched_id"], "left_anti")
 
     batch_wins = F.col("_cur_row").isNull() | (
         _precedence_key("_batch_winner.") < _precedence_key("_cur_row.")
