@@ -20,18 +20,40 @@ def distinct_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
 
 
-def with_key_match(df: DataFrame, key: str, parent_keys: DataFrame, parent_key: str, flag: str) -> DataFrame:
+# Join partitions over which rows with a null key are spread.
+NULL_KEY_BUCKETS = 1024
+
+
+def with_key_match(
+    df: DataFrame, key: str, parent_keys: DataFrame, parent_key: str, flag: str,
+    null_buckets: int = NULL_KEY_BUCKETS,
+    salt_columns: list[str] | None = None,
+) -> DataFrame:
     """Add boolean ``flag``: whether ``df[key]`` equals some ``parent_key``.
 
     Comparison is plain equality, so a null key never matches. ``parent_keys``
     must hold each key at most once (see ``distinct_keys``), which keeps the
     left join from multiplying rows.
+
+    Rows with a null key can match nothing, yet a shuffled join would send
+    them all to the one partition of the null value; when a large share of
+    the rows lacks the key that partition becomes the bottleneck. Their join
+    key is therefore replaced by one of ``null_buckets`` salt values hashed
+    from ``salt_columns`` (default: the first column and the file lineage,
+    which identify a landed row and are read anyway), so a retried task
+    routes each row the same way; the join condition still requires the
+    real key to be present.
     """
+    if salt_columns is None:
+        salt_columns = [df.columns[0]] + [c for c in ("source_file", "source_line") if c in df.columns]
     tmp = f"_{flag}_key"
     marker = f"_{flag}_hit"
+    join_key = f"_{flag}_join_key"
     right = parent_keys.select(F.col(parent_key).alias(tmp), F.lit(True).alias(marker))
-    joined = df.join(right, df[key] == right[tmp], "left")
-    return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(tmp, marker)
+    salt = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*salt_columns), F.lit(null_buckets)).cast("string"))
+    left = df.withColumn(join_key, F.coalesce(F.col(key), salt))
+    joined = left.join(right, (left[join_key] == right[tmp]) & left[key].isNotNull(), "left")
+    return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(tmp, marker, join_key)
 
 
 def key_counts(df: DataFrame, key: str, count: str = "copies") -> DataFrame:

@@ -50,3 +50,28 @@ def test_deduplication_is_an_aggregate_not_a_sort(plans):
     text = _plan(plans["silver_sites"])
     assert "HashAggregate" in text or "ObjectHashAggregate" in text or "SortAggregate" in text
     assert "Window" not in text
+
+
+def test_null_keys_are_spread_over_join_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from clinlake.operators.keys import with_key_match
+
+    # Made-up child rows: most lack the key, as a skewed feed might.
+    rows = [(f"R{i}", None) for i in range(4000)] + [(f"K{i}", f"P{i % 5}") for i in range(40)]
+    child = spark.createDataFrame(rows, "row_id string, parent string")
+    parents = spark.createDataFrame([(f"P{i}",) for i in range(3)], "parent string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = with_key_match(child, "parent", parents, "parent", "known").withColumn("_part", F.spark_partition_id())
+        got = out.collect()
+        assert "SortMergeJoin" in _plan(out)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert len(got) == len(rows)
+    assert sum(r["known"] for r in got) == sum(1 for _, p in rows if p in {"P0", "P1", "P2"})
+    assert not any(r["known"] for r in got if r["parent"] is None)
+    assert len({r["_part"] for r in got if r["parent"] is None}) > 1
