@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from clinlake.plans import gold as G
 from clinlake.plans.bronze import bronze
 from clinlake.plans.silver import DEFAULT_EARLY_WINDOW_DAYS, SilverLayer, build_silver
-from clinlake.schemas import BY_NAME, DATASETS, GOLD_SCHEMAS, VALIDATED, bronze_columns
+from clinlake.schemas import DATASETS, GOLD_SCHEMAS, VALIDATED, bronze_columns
 from clinlake.sources.lineage import run_timestamp
 from clinlake.sources.sinks import Lake, export_csv, publish, read_csv_export, read_snapshot, write_parquet
 
