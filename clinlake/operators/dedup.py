@@ -8,8 +8,8 @@ columns), so each task pre-reduces its share of a hot key before the shuffle.
 row of a repeated key fails, none survives.
 
 ``resolve_versions``: one winner per key under a precedence order, plus the
-number of versions and the winner's identity, so that both the winning rows
-and the superseded versions can be derived.
+number of versions, so that both the winning rows and the superseded
+versions can be derived from one aggregate.
 """
 
 from __future__ import annotations
@@ -35,23 +35,14 @@ def keep_first(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return agg.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def resolve_versions(df: DataFrame, key: str, order: list[Column], identity: list[str]) -> DataFrame:
-    """Per ``key``: ``versions`` (row count) and the winner's ``identity`` columns.
+def resolve_versions(df: DataFrame, key: str, order: list[Column], winner: str = "winner") -> DataFrame:
+    """One row per ``key``: ``versions`` (its row count) and the ``winner`` row.
 
-    Returns one narrow row per key: the key, ``versions`` and
-    ``winner_<col>`` for each identity column of the row that sorts first by
-    ``order``.
+    The winner is the row that sorts first by ``order`` (a total order within
+    a key), kept whole as a struct, so one aggregate gives both the surviving
+    rows and what a superseded-version check needs.
     """
-    ident = F.struct(*[F.col(c) for c in identity])
-    agg = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min_by(ident, _order_struct(order)).alias("_winner"),
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"), F.min_by(row, _order_struct(order)).alias(winner)
     )
-    return agg.select(
-        key, "versions", *[F.col(f"_winner.{c}").alias(f"winner_{c}") for c in identity]
-    )
-
-
-def winners(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """The winning row of each key under ``order`` (same as ``keep_first``)."""
-    return keep_first(df, key, order)

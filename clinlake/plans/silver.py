@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import format_date, bool_text, late_flag, normalize_status, parse_date
-from clinlake.operators.dedup import keep_first
+from clinlake.operators.dedup import keep_first, resolve_versions
 from clinlake.operators.keys import distinct_keys, with_key_count, with_key_match
 from clinlake.operators.rules import FAILED, Rule, accepted, failures, flag
 from clinlake.schemas import BY_NAME, QUARANTINE_COLUMNS, Dataset, bronze_columns
@@ -127,12 +127,7 @@ def resolve_visits(valid_visits: DataFrame) -> DataFrame:
     A single aggregate gives both the Silver row (the winner) and what the
     superseded-version check needs (the count and the winner's identity).
     """
-    cols = valid_visits.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(visit_precedence())])
-    return valid_visits.groupBy("visit_id").agg(
-        F.count(F.lit(1)).alias("versions"), F.min_by(row, order).alias("winner")
-    )
+    return resolve_versions(valid_visits, "visit_id", visit_precedence())
 
 
 def silver_visits(resolved: DataFrame) -> DataFrame:

@@ -78,12 +78,6 @@ def publish(spark: SparkSession, name: str, path: str, schema: T.StructType | No
     return df
 
 
-def write_and_publish(spark: SparkSession, df: DataFrame, lake: Lake, layer: str, name: str) -> DataFrame:
-    path = lake.path(layer, name)
-    write_parquet(df, path)
-    return publish(spark, name, path, df.schema)
-
-
 # Outer white space is data (a padded visit name is its own value), so it is
 # neither stripped when writing, which Spark's CSV writer does by default,
 # nor when reading.
