@@ -164,7 +164,7 @@ def duplicate_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     _, s = lazy_layers(spark, source_dir)
-    return M.late_arrival_report(s.flagged_visits, s.resolved_visits)
+    return M.late_arrival_report(s.flagged_visits)
 
 
 def deviation_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
