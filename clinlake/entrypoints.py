@@ -458,8 +458,11 @@ def study_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_visits_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the visit batches one by one into Silver visits and return the result.
 
-    Bronze visits are staged partitioned by batch date, so each merge reads
-    only its own batch. Subjects and sites are validated once, as they stand.
+    Bronze visits are staged partitioned by batch, so each merge reads only
+    its own batch. The partition value is the batch date behind a one-letter
+    prefix, so an empty batch name stays distinct from an undated file (a
+    partition folder cannot hold an empty value). Subjects and sites are
+    validated once, as they stand.
     """
     lake = default_lake(spark)
     ts = run_timestamp()
@@ -468,8 +471,10 @@ def silver_visits_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     work = lake.path("work", "visit_merge")
     valid_subjects = SV.subject_keys(P.stage_table(spark, layer.subjects, f"{work}/silver_subjects"))
     known_sites = P.stage_table(spark, SV.site_keys(b["sites"]), f"{work}/site_keys")
-    staged = P.stage_table(spark, b["visits"], f"{work}/bronze_visits", partition_by=["ingestion_date"])
+    by_batch = b["visits"].withColumn("_batch", F.concat(F.lit("b"), F.col("ingestion_date")))
+    staged = P.stage_table(spark, by_batch, f"{work}/bronze_visits", partition_by=["_batch"])
     merger = VM.VisitMerge(spark, f"{work}/state")
     for batch in VM.batches_in_order(staged):
-        merger.merge(VM.batch_rows(staged, batch), batch, valid_subjects, known_sites)
+        part = F.col("_batch").isNull() if batch is None else F.col("_batch") == F.lit("b" + batch)
+        merger.merge(staged.where(part).drop("_batch"), batch, valid_subjects, known_sites)
     return merger.silver_visits()
