@@ -158,3 +158,11 @@ def test_risk_score_uses_unrounded_rates_and_zero_for_missing(spark):
     df = spark.createDataFrame([(100.0 / 3, None, 12.5)], "a double, b double, c double")
     got = df.select(risk_score(F.col("a"), F.col("b"), F.col("c"))).first()[0]
     assert got == round(0.5 * (100.0 / 3) + 0.3 * 0.0 + 0.2 * 12.5, 1)
+
+
+def test_recommended_session_settings():
+    from clinlake.session import RECOMMENDED_CONF, shuffle_partitions
+
+    assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
+    assert shuffle_partitions(1000) == 3000
+    assert shuffle_partitions(0) == 1
