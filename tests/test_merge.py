@@ -65,3 +65,13 @@ def test_arrival_order_does_not_matter(spark, scratch):
 def test_batches_in_order_puts_undated_last(spark):
     df = spark.createDataFrame([("2026-07-08",), (None,), ("2026-07-01",), ("2026-07-08",)], "ingestion_date string")
     assert VM.batches_in_order(df) == ["2026-07-01", "2026-07-08", None]
+
+
+def test_merge_job_over_landed_tables(spark, scratch):
+    from clinlake import entrypoints as E
+    from fixtures import write_raw_tables
+
+    folder = write_raw_tables(spark, f"{scratch}/landed")
+    merged = E.silver_visits_merge(spark, folder)
+    _, layer = E.lazy_layers(spark, folder)
+    assert _rows(merged) == _rows(layer.visits)
