@@ -51,3 +51,11 @@ def test_run_audit_history_appends(spark, small_dir, scratch):
     assert {r[0] for r in both.select("run_id").distinct().collect()} == {"run-1", "run-2"}
     per_run = both.groupBy("run_id").count().collect()
     assert all(r["count"] == 6 for r in per_run)
+
+
+def test_late_arrival_report_laws(spark, odd_dir):
+    report = E.late_arrival_report(spark, odd_dir).collect()
+    for r in report:
+        assert r["rows"] == r["invalid_rows"] + r["superseded_rows"] + r["winning_rows"]
+    _, layer = E.lazy_layers(spark, odd_dir)
+    assert sum(r["winning_rows"] for r in report) == layer.visits.count()
