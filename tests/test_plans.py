@@ -75,3 +75,19 @@ def test_null_keys_are_spread_over_join_partitions(spark):
     assert sum(r["known"] for r in got) == sum(1 for _, p in rows if p in {"P0", "P1", "P2"})
     assert not any(r["known"] for r in got if r["parent"] is None)
     assert len({r["_part"] for r in got if r["parent"] is None}) > 1
+
+
+def test_distributed_rank_matches_a_plain_sort(spark, scratch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from clinlake.operators.ranking import rank_rows
+
+    rng = random.Random(7)
+    rows = [(f"S{i:05d}", float(rng.randint(0, 50))) for i in range(5000)]
+    df = spark.createDataFrame(rows, "site_id string, score double").repartition(6)
+    order = [F.col("score").desc(), F.col("site_id").asc()]
+    got = {r["site_id"]: r["rank"] for r in rank_rows(df, order, "rank", f"{scratch}/rank").collect()}
+    expected = {sid: i for i, (sid, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)}
+    assert got == expected
