@@ -169,9 +169,12 @@ def _near_repeats(candidates: DataFrame) -> DataFrame:
         + [T.StructField(name, LONG) for name in ("key", "more", "kind")]
     )
     variants = map_batches(candidates, work, schema)
+    # Most variants are met once. Counting bare keys first leaves few to compare.
+    shared = variants.groupBy("key").count().where("count > 1").select("key")
+    variants = checkpointed(variants.join(shared, "key"))
     owner = F.struct("place", "high", "low")
     first = [F.min(F.when(F.col("kind") == kind, owner)).alias(f"first_{kind}") for kind in (REPLACED, CUT, WHOLE)]
-    heads = variants.groupBy("key", "more").agg(*first, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    heads = variants.groupBy("key", "more").agg(*first)
     rival = (
         F.when(F.col("kind") == REPLACED, F.col(f"first_{REPLACED}"))
         .when(F.col("kind") == CUT, F.col(f"first_{WHOLE}"))
