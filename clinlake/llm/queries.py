@@ -76,7 +76,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy difference of every document to the documents labelled as good."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return lm_scoring.score_documents(documents, documents.join(good, "doc_id", "left_semi"))
+    # Labels grow with the documents, so they aren't sent to every executor.
+    return lm_scoring.score_documents(documents, documents.join(good.hint("merge"), "doc_id", "left_semi"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
