@@ -11,8 +11,8 @@ Within a key, each line is compared with the earliest line only, so the work
 follows the number of variants and never the number of pairs.
 
 An edit leaves either the first or the second half of a line as it was. Lines
-that share no half with another line can't have a partner, so their variants
-are not built.
+that share no half with another line can't have a partner, and words are only
+deleted from the half across from a shared one.
 """
 
 from __future__ import annotations
@@ -40,14 +40,15 @@ def half_keys(words: list[bytes]) -> list[int]:
     """Keys of a line's halves; lines one edit apart share at least one.
 
     Halves are measured by the length of the shorter line, so each line is cut
-    once as the shorter (or equal) one and once as the longer one.
+    once as the shorter (or equal) one and once as the longer one. The last bit
+    of a key tells the first half (0) from the second (1).
     """
     n = len(words)
     keys = []
     for base, skip in ((n, 0), (n - 1, 1)):
         half = base // 2
         for side, part in enumerate((words[:half], words[half + skip :])):
-            keys.append(xxhash.xxh64_intdigest(b" ".join(part), 2 * base + side))
+            keys.append(xxhash.xxh64_intdigest(b" ".join(part), base) & ~1 | side)
     return np.array(keys, np.uint64).view(np.int64).tolist()
 
 
@@ -115,14 +116,15 @@ def _candidates(documents: DataFrame, lines: DataFrame, min_words: int) -> DataF
     """The lines that share a half with another line, with their text."""
     halves = lines.select("high", "low", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    chosen = halves.join(shared, "half").select("high", "low", "place").distinct()
+    side = F.col("half").bitwiseAND(F.lit(1)).cast("int")
+    chosen = halves.join(shared, "half").groupBy("high", "low", "place").agg(F.min(side).alias("least"), F.max(side).alias("most"))
     wanted = chosen.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("high", "low", "place.line")).alias("_wanted")
+        F.collect_list(F.struct("high", "low", "place.line", "least", "most")).alias("_wanted")
     )
     holders = attach(documents.select("doc_id", "text"), wanted, how="inner")
 
     def work(batch: pa.RecordBatch) -> dict:
-        rows, high, low, numbers, found = [], [], [], [], []
+        rows, high, low, numbers, found, least, most = [], [], [], [], [], [], []
         for row, (text, wanted) in enumerate(zip(texts(batch), batch.column("_wanted").to_pylist())):
             lines = text.split(b"\n")
             for want in wanted:
@@ -133,16 +135,19 @@ def _candidates(documents: DataFrame, lines: DataFrame, min_words: int) -> DataF
                     low.append(want["low"])
                     numbers.append(want["line"])
                     found.append(b" ".join(words))
+                    least.append(want["least"])
+                    most.append(want["most"])
         at = batch.column("doc_id").take(pa.array(rows, pa.int64()))
-        return {"high": high, "low": low, "doc_id": at, "line": numbers, "words": found}
+        return {"high": high, "low": low, "doc_id": at, "line": numbers, "words": found, "least": least, "most": most}
 
     schema = T.StructType([
         T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"],
         T.StructField("line", LONG), T.StructField("words", T.BinaryType()),
+        T.StructField("least", T.IntegerType()), T.StructField("most", T.IntegerType()),
     ])
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line").alias("place")
     # Rows that repeat a document would give its lines twice.
-    return map_batches(holders, work, schema).select("high", "low", place, "words").dropDuplicates(["high", "low"])
+    return map_batches(holders, work, schema).select("high", "low", place, "words", "least", "most").dropDuplicates(["high", "low"])
 
 
 def _near_repeats(candidates: DataFrame) -> DataFrame:
@@ -150,11 +155,16 @@ def _near_repeats(candidates: DataFrame) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> dict:
         counts, keys, kinds = [], [], []
-        for line in texts(batch, "words"):
+        shared = zip(batch.column("least").to_pylist(), batch.column("most").to_pylist())
+        for line, (least, most) in zip(texts(batch, "words"), shared):
             whole, cut = variant_keys(line.split())
-            n = cut.shape[1]
+            # With only the first half shared, the edit is in the second, and the other way round.
+            middle = (cut.shape[1] - 1) // 2
+            first, last = 0 if most else middle, middle + 1 if least else cut.shape[1]
             # A replaced word must stand at the same place in both lines.
-            replaced = cut * BASES[::-1, None] + np.arange(1, n + 1, dtype=np.uint64)
+            replaced = cut * BASES[::-1, None] + np.arange(1, cut.shape[1] + 1, dtype=np.uint64)
+            cut, replaced = cut[:, first:last], replaced[:, first:last]
+            n = last - first
             keys.append(np.concatenate([replaced, cut, whole[:, None]], axis=1))
             kinds.append(np.repeat([REPLACED, CUT, WHOLE], [n, n, 1]))
             counts.append(2 * n + 1)
