@@ -68,11 +68,11 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), payload_digest(html).alias("payload_digest"))
     headers = checkpointed(pages.select("page_id", "payload_digest", F.octet_length("html").cast("long").alias("payload_bytes")))
-    resolved = resolve_revisits(headers, min_bytes)
-    revisits = resolved.where("refers_to is not null").select(
-        F.col("page_id").alias("_id"), F.col("payload_digest").alias("_digest"), "refers_to"
-    ).distinct()
-    same = pages["page_id"].eqNullSafe(revisits["_id"]) & (pages["payload_digest"] == revisits["_digest"])
+    files = 1 + (headers.agg(F.sum("payload_bytes")).first()[0] or 0) // archive_bytes
+    # Pages are dealt out to files by the key that they are joined on, so payloads move once.
+    key = F.concat_ws(":", "payload_digest", F.col("page_id").cast("string")).alias("key")
+    revisits = resolve_revisits(headers, min_bytes).where("refers_to is not null").select(key, "refers_to").distinct()
+    pages = pages.select("*", key).repartition(files, "key").join(revisits, "key", "left")
     again = F.col("refers_to").isNotNull()
     body = F.when(again, "").otherwise(F.col("html"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -90,11 +90,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
         _header("Content-Length", F.octet_length(body).cast("string")),
         F.lit("\r\n"), body,
     )
-    total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
-    files = 1 + total // archive_bytes
-    records = pages.join(revisits, same, "left").select(record.alias("value"), F.xxhash64("page_id", "payload_digest").alias("mark"))
-    spread = records.repartition(files, "mark").select("value")
-    spread.write.option("lineSep", END).option("compression", "gzip").text(path)
+    records = pages.select(record.alias("value"))
+    records.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
