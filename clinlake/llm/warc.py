@@ -16,6 +16,8 @@ import gzip
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,22 +59,19 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_bytes: int = 32 << 20) -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to gzipped WARC files in ``path``.
 
-    The folder must be new. Files hold about ``archive_bytes`` before
-    compression. A null ``html`` is an empty payload; a null ``url`` or
+    The folder must be new. Files are as large as Spark's partitions. A null ``html`` is an empty payload; a null ``url`` or
     ``page_id`` leaves its header out or empty. Line breaks in an address, which
     no header can hold, are percent-encoded.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), payload_digest(html).alias("payload_digest"))
     headers = checkpointed(pages.select("page_id", "payload_digest", F.octet_length("html").cast("long").alias("payload_bytes")))
-    files = 1 + (headers.agg(F.sum("payload_bytes")).first()[0] or 0) // archive_bytes
-    # Pages are dealt out to files by the key that they are joined on, so payloads move once.
     key = F.concat_ws(":", "payload_digest", F.col("page_id").cast("string")).alias("key")
     revisits = resolve_revisits(headers, min_bytes).where("refers_to is not null").select(key, "refers_to").distinct()
-    pages = pages.select("*", key).repartition(files, "key").join(revisits, "key", "left")
+    pages = pages.select("*", key).join(revisits, "key", "left")
     again = F.col("refers_to").isNotNull()
     body = F.when(again, "").otherwise(F.col("html"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -94,16 +93,15 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
     records.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and block of every record in an uncompressed archive."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(END.encode(), at)
-        lines = archive[at:end].decode().split("\r\n")[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        start, size = end + len(END), int(headers["Content-Length"])
-        yield headers, archive[start : start + size]
-        at = start + size + len(END)
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers and block of every record in an uncompressed archive, one at a time."""
+    while archive.readline():
+        headers = {}
+        while line := archive.readline().decode().removesuffix("\r\n"):
+            name, value = line.split(": ", 1)
+            headers[name] = value
+        yield headers, archive.read(int(headers["Content-Length"]))
+        archive.read(len(END))
 
 
 def _id(value: str | None) -> str | None:
@@ -124,19 +122,22 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
         schema.add("payload", T.BinaryType())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                records = []
-                for headers, block in parse_records(gzip.decompress(content.as_py())):
-                    revisit = headers["WARC-Type"] == "revisit"
-                    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else b32encode(sha1(block).digest()).decode()
-                    records.append({
-                        "record_id": _id(headers["WARC-Record-ID"]), "url": headers.get("WARC-Target-URI"),
-                        "record_type": headers["WARC-Type"], "refers_to": _id(headers.get("WARC-Refers-To")),
-                        "payload_digest": digest, "payload_bytes": len(block),
-                    } | ({"payload": block} if payloads else {}))
-                if records:
+        for content in (c for batch in batches for c in batch.column("content")):
+            records, held = [], 0
+            for headers, block in parse_records(gzip.open(BytesIO(content.as_py()))):
+                revisit = headers["WARC-Type"] == "revisit"
+                digest = headers["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else b32encode(sha1(block).digest()).decode()
+                records.append({
+                    "record_id": _id(headers["WARC-Record-ID"]), "url": headers.get("WARC-Target-URI"),
+                    "record_type": headers["WARC-Type"], "refers_to": _id(headers.get("WARC-Refers-To")),
+                    "payload_digest": digest, "payload_bytes": len(block),
+                } | ({"payload": block} if payloads else {}))
+                held += len(block)
+                if len(records) == 10_000 or held > 64 << 20:
                     yield pa.RecordBatch.from_pylist(records, schema=arrow)
+                    records, held = [], 0
+            if records:
+                yield pa.RecordBatch.from_pylist(records, schema=arrow)
 
     arrow = pa.schema([(n, pa.string()) for n in names] + [("payload_bytes", pa.int64())] + [("payload", pa.binary())] * payloads)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")

@@ -54,7 +54,7 @@ def test_archives_round_trip(spark, scratch):
     tricky = "line\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nünd\x00 mehr"
     rows = [(1, "http://a", "same"), (5, "http://b", "same"), (3, None, "same"), (4, "http://c\nx", tricky), (6, "u", None), (7, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
-    warc.write_archives(pages, f"{scratch}/archive", archive_bytes=50)
+    warc.write_archives(pages, f"{scratch}/archive")
     records = warc.read_archives(spark, f"{scratch}/archive", payloads=True)
     stored = {int(r["record_id"]): r for r in records.collect()}
     assert [stored[i]["payload_bytes"] for i in (1, 3, 5)] == [0, 0, 4]
