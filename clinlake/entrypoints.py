@@ -11,6 +11,7 @@ under the session's ``spark.checkpoint.dir`` and return the published table.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,29 +28,36 @@ from clinlake.plans.bronze import batch_dates, bronze, bronze_tables
 from clinlake.schemas import DATASETS
 from clinlake.sources.lineage import run_timestamp
 from clinlake.sources.sinks import Lake, default_lake
-from clinlake.sources.tables import read_raw_table
+from clinlake.sources.tables import LazyTables, read_raw_table
 
 ALL_STUDIES = S.ALL_STUDIES
 
 
 # Building blocks ---------------------------------------------------------
 
-def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {d.name: read_raw_table(spark, source_dir, d) for d in DATASETS}
+def raw_tables(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
+    return LazyTables([d.name for d in DATASETS], lambda name: read_raw_table(spark, source_dir, name))
 
 
 def lazy_layers(
-    spark: SparkSession, source_dir: str, early_window_days: int = SV.DEFAULT_EARLY_WINDOW_DAYS
-) -> tuple[dict[str, DataFrame], SV.SilverLayer]:
-    """Bronze and Silver of ``source_dir`` as lazy plans, nothing written."""
+    spark: SparkSession,
+    source_dir: str,
+    early_window_days: int = SV.DEFAULT_EARLY_WINDOW_DAYS,
+    lake: Lake | None = None,
+) -> tuple[Mapping[str, DataFrame], SV.SilverLayer]:
+    """Bronze and Silver of ``source_dir``, opened and planned as far as they are used.
+
+    With a ``lake``, intermediate results that several outputs read are stored
+    in its work folder; without one, nothing is written.
+    """
     b = bronze_tables(spark, source_dir, run_timestamp())
-    return b, SV.build_silver(b, early_window_days)
+    return b, SV.build_silver(b, early_window_days, P.stager(spark, lake) if lake else None)
 
 
-def lazy_gold(spark: SparkSession, source_dir: str, **kwargs) -> dict[str, DataFrame]:
-    b, s = lazy_layers(spark, source_dir, kwargs.pop("early_window_days", SV.DEFAULT_EARLY_WINDOW_DAYS))
-    silver = {d.name: s.table(d.name) for d in DATASETS}
-    return P.gold_frames(spark, b, silver, s.quarantine(), **kwargs)
+def lazy_gold(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> Mapping[str, DataFrame]:
+    """The Gold reports of ``source_dir``, each built only if it is used."""
+    b, s = lazy_layers(spark, source_dir, lake=lake)
+    return P.gold_frames(spark, b, LazyTables([d.name for d in DATASETS], s.table), s.quarantine)
 
 
 def lazy_site_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def _bronze_one(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame
     lake = default_lake(spark)
     run = P.Run(spark, lake, run_timestamp())
     df = bronze(read_raw_table(spark, source_dir, dataset), dataset, run.ingested_at_utc)
-    return P._write(run, df, "bronze", f"bronze_{dataset}")
+    return P.write_table(run, df, "bronze", f"bronze_{dataset}")
 
 
 def bronze_studies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,8 +229,15 @@ def site_risk_custom_weights(
 
 # Gold --------------------------------------------------------------------
 
+def _gold_run(spark: SparkSession, source_dir: str, name: str) -> P.Run:
+    """Build, write and export one Gold report from the tables it needs."""
+    run = P.Run(spark, default_lake(spark), run_timestamp())
+    P.write_report(run, name, lazy_gold(spark, source_dir, run.lake)[name])
+    return run
+
+
 def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return G.report_order(name, refresh(spark, source_dir).table(name))
+    return G.report_order(name, _gold_run(spark, source_dir, name).table(name))
 
 
 def gold_trial_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,7 +296,7 @@ def catalog_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.read_gold_export(refresh(spark, source_dir), "gold_site_operational_risk")
+    return P.read_gold_export(_gold_run(spark, source_dir, "gold_site_operational_risk"), "gold_site_operational_risk")
 
 
 # Rules -------------------------------------------------------------------
@@ -291,8 +306,8 @@ def _rule_rows(flagged: DataFrame, rule: str) -> DataFrame:
 
 
 def rule_subjects_missing_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_subjects, SV.MISSING_SITE_ID).select("subject_id", "source_file", "source_line")
+    subjects = SV.clean(_bronze_lazy(spark, source_dir, "subjects"), "subjects")
+    return subjects.where(F.col("site_id").isNull()).select("subject_id", "source_file", "source_line")
 
 
 def rule_subjects_unknown_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,8 +333,8 @@ def rule_visits_unknown_site_id(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def rule_visits_early_actual_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_visits, SV.EARLY_VISIT).select(
+    visits = SV.clean(_bronze_lazy(spark, source_dir, "visits"), "visits")
+    return visits.where(SV.early_visit()).select(
         "visit_id", "scheduled_date", "actual_date",
         F.datediff("scheduled_date", "actual_date").cast("int").alias("days_early"),
         "source_file", "source_line",
@@ -341,8 +356,8 @@ def rule_labs_unknown_subject_id(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def rule_labs_invalid_lab_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_lab_results, SV.INVALID_LAB_STATUS).select("result_id", "lab_status", "source_file")
+    labs = SV.clean(_bronze_lazy(spark, source_dir, "lab_results"), "lab_results")
+    return labs.where(SV.invalid_lab_status()).select("result_id", "lab_status", "source_file")
 
 
 def rule_deviations_unknown_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -352,53 +367,61 @@ def rule_deviations_unknown_site_id(spark: SparkSession, source_dir: str) -> Dat
 
 # Silver and quarantine ---------------------------------------------------
 
-def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return silver_run(spark, source_dir).table(name)
+def _silver(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    """Build and write one Silver table, and the quarantine rows of its dataset if it is validated."""
+    run = P.Run(spark, default_lake(spark), run_timestamp())
+    _, s = lazy_layers(spark, source_dir, lake=run.lake)
+    if dataset in P.VALIDATED:
+        P.write_table(run, s.quarantine([dataset]), "quarantine", "quarantine_records")
+    return P.write_table(run, s.table(dataset), "silver", f"silver_{dataset}")
 
 
 def silver_studies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "silver_studies")
+    return _silver(spark, source_dir, "studies")
 
 
 def silver_sites(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "silver_sites")
+    return _silver(spark, source_dir, "sites")
 
 
 def silver_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "silver_subjects")
+    return _silver(spark, source_dir, "subjects")
 
 
 def silver_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "silver_visits")
+    return _silver(spark, source_dir, "visits")
 
 
 def silver_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "silver_lab_results")
+    return _silver(spark, source_dir, "lab_results")
 
 
 def silver_protocol_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "silver_protocol_deviations")
+    return _silver(spark, source_dir, "protocol_deviations")
 
 
 def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir, "quarantine_records")
+    run = P.Run(spark, default_lake(spark), run_timestamp())
+    _, s = lazy_layers(spark, source_dir, lake=run.lake)
+    return P.write_table(run, s.quarantine(), "quarantine", "quarantine_records")
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
     return G.quarantine_summary(s.quarantine())
 
 
 # Serving -----------------------------------------------------------------
 
-def _served(spark: SparkSession, source_dir: str) -> tuple[P.Run, dict[str, DataFrame]]:
-    run = refresh(spark, source_dir)
-    return run, {name: run.table(name) for name in P.GOLD_TABLES}
+def _served(spark: SparkSession, source_dir: str) -> tuple[Lake, Mapping[str, DataFrame]]:
+    """A lake for work files, and the Gold reports, of which only those used are built."""
+    lake = default_lake(spark)
+    return lake, lazy_gold(spark, source_dir, lake)
 
 
 def study_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    run, g = _served(spark, source_dir)
-    return S.study_names(g["gold_trial_enrolment"], run.lake.path("work", "study_names"))
+    lake, g = _served(spark, source_dir)
+    return S.study_names(g["gold_trial_enrolment"], lake.path("work", "study_names"))
 
 
 def study_overview(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
@@ -427,18 +450,18 @@ def top_risk_score(spark: SparkSession, source_dir: str, study_name: str = ALL_S
 
 
 def site_risk_ranking(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    run, g = _served(spark, source_dir)
+    lake, g = _served(spark, source_dir)
     return S.site_risk_ranking(
         g["gold_site_operational_risk"], g["gold_trial_enrolment"], study_name,
-        run.lake.path("work", "site_risk_ranking"),
+        lake.path("work", "site_risk_ranking"),
     )
 
 
 def compliance_by_visit_type(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    run, g = _served(spark, source_dir)
+    lake, g = _served(spark, source_dir)
     return S.compliance_by_visit_type(
         g["gold_visit_compliance"], g["gold_trial_enrolment"], study_name,
-        run.lake.path("work", "compliance_by_visit_type"),
+        lake.path("work", "compliance_by_visit_type"),
     )
 
 

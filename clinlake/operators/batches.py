@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import format_date, parse_date
+from clinlake.sources.sinks import CSV_OPTIONS
 
 # Planned visits of a subject, in schedule order.
 VISIT_PLAN = ("Screening", "Baseline", "Week 4", "Week 8", "Week 12")
@@ -67,7 +68,7 @@ def write_correction_batch(batch: DataFrame, landing_root: str, batch_date: str)
     folder = f"{landing_root.rstrip('/')}/visits/ingestion_date={batch_date}"
     (
         batch.orderBy("position").drop("position").coalesce(1)
-        .write.mode("errorifexists").option("header", "true").option("escape", '"')
+        .write.mode("errorifexists").options(**CSV_OPTIONS)
         .csv(folder)
     )
     return folder

@@ -7,13 +7,15 @@ stamped on. Nothing is dropped, merged or trimmed, so it never shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import NULL_TOKENS, null_tokens_to_null
 from clinlake.schemas import BY_NAME, DATASETS, Dataset
 from clinlake.sources.lineage import batch_date_from_path
-from clinlake.sources.tables import read_raw_table
+from clinlake.sources.tables import LazyTables, read_raw_table
 
 
 def bronze(raw: DataFrame, dataset: str | Dataset, ingested_at_utc: str, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -28,11 +30,12 @@ def bronze(raw: DataFrame, dataset: str | Dataset, ingested_at_utc: str, tokens:
     return raw.select(*cols)
 
 
-def bronze_tables(spark: SparkSession, source_dir: str, ingested_at_utc: str) -> dict[str, DataFrame]:
+def bronze_tables(spark: SparkSession, source_dir: str, ingested_at_utc: str) -> Mapping[str, DataFrame]:
     """Bronze frames of all six datasets from the landed tables in ``source_dir``."""
-    return {
-        ds.name: bronze(read_raw_table(spark, source_dir, ds), ds, ingested_at_utc) for ds in DATASETS
-    }
+    return LazyTables(
+        [ds.name for ds in DATASETS],
+        lambda name: bronze(read_raw_table(spark, source_dir, name), name, ingested_at_utc),
+    )
 
 
 def batch_dates(raw_tables: dict[str, DataFrame]) -> DataFrame:

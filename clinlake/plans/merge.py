@@ -11,8 +11,10 @@ batch gives exactly the table a rebuild over all input gives.
 The merge state lives in one folder:
 
 * ``log/``: one row per merged batch (``batch``, ``seq``, ``merge_dir``),
-  appended after the batch's outputs are complete. A batch already in the
-  log is skipped, so rerunning a batch changes nothing.
+  appended after the batch's outputs are complete.
+* ``<merge_dir>/files/``: the source files that the merge took in. Rows of
+  files merged before are skipped, so rerunning a batch changes nothing, and
+  a file that arrives later for the same date is merged like any other.
 * ``<merge_dir>/silver_visits/``: the whole Silver visits table after that
   merge (copy on write), with ``versions``, the number of valid versions of
   the visit id seen so far.
@@ -64,6 +66,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("merge_dir", T.StringType(), False),
 ])
 
+FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+
 
 def batch_label(ingestion_date: str | None) -> str:
     """The log name of a batch; files outside any batch folder form one batch."""
@@ -128,6 +132,13 @@ class VisitMerge:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*dirs)
 
+    def merged_files(self) -> DataFrame:
+        """``source_file`` of every file merged so far."""
+        dirs = [f"{r['merge_dir']}/files" for r in self._log_rows()]
+        if not dirs:
+            return self.spark.createDataFrame([], FILES_SCHEMA)
+        return self.spark.read.schema(FILES_SCHEMA).parquet(*dirs)
+
     def merge(
         self,
         bronze_batch: DataFrame,
@@ -136,14 +147,16 @@ class VisitMerge:
         known_sites: DataFrame,
         early_window_days: int = DEFAULT_EARLY_WINDOW_DAYS,
     ) -> bool:
-        """Validate one batch and merge it; returns False if it was merged before."""
+        """Validate a batch's new files and merge them; returns False if there are none."""
         label = batch_label(ingestion_date)
         rows = self._log_rows()
-        if label in [r["batch"] for r in rows]:
+        bronze_batch = bronze_batch.join(self.merged_files(), "source_file", "left_anti").select(*bronze_batch.columns)
+        if bronze_batch.isEmpty():
             return False
         seq = (rows[-1]["seq"] + 1) if rows else 0
         merge_dir = f"{self.state_dir}/merges/seq={seq:06d}-{uuid.uuid4().hex[:8]}"
 
+        write_parquet(bronze_batch.select("source_file").distinct(), f"{merge_dir}/files")
         flagged = flag_visits(bronze_batch, valid_subjects, known_sites, early_window_days)
         flagged_path = f"{merge_dir}/flagged"
         write_parquet(flagged, flagged_path)
@@ -190,15 +203,15 @@ def merge_versions(current: DataFrame, valid: DataFrame, stage=None) -> tuple[Da
     touched_ids = batch.select(F.col("visit_id").alias("_touched_id"))
 
     touched_current = current.join(
-        touched_ids, current["visit_id"] == touched_ids["_touched_id"], "left_semi"
+        touched_ids, current["visit_id"].eqNullSafe(touched_ids["_touched_id"]), "left_semi"
     ).select(
         F.col("visit_id").alias("_cur_id"),
         F.col("versions").alias("_cur_versions"),
         F.struct(*[F.col(c) for c in VISIT_COLUMNS]).alias("_cur_row"),
     )
-    combined = stage("touched", batch.join(touched_current, batch["visit_id"] == touched_current["_cur_id"], "left"))
+    combined = stage("touched", batch.join(touched_current, batch["visit_id"].eqNullSafe(touched_current["_cur_id"]), "left"))
     touched_ids = combined.select(F.col("visit_id").alias("_touched_id"))
-    untouched = current.join(touched_ids, current["visit_id"] == touched_ids["_touched_id"], "left_anti")
+    untouched = current.join(touched_ids, current["visit_id"].eqNullSafe(touched_ids["_touched_id"]), "left_anti")
 
     batch_wins = F.col("_cur_row").isNull() | (
         _precedence_key("_batch_winner.") < _precedence_key("_cur_row.")
@@ -213,7 +226,7 @@ def merge_versions(current: DataFrame, valid: DataFrame, stage=None) -> tuple[Da
     new_table = untouched.unionByName(resolved.drop("_prior"))
 
     totals = resolved.select(F.col("visit_id").alias("_dup_id"), "versions", "_prior").where(F.col("versions") > 1)
-    repeated_rows = valid.join(totals.select("_dup_id"), valid["visit_id"] == totals["_dup_id"], "left_semi")
+    repeated_rows = valid.join(totals.select("_dup_id"), valid["visit_id"].eqNullSafe(totals["_dup_id"]), "left_semi")
     first_repeat = combined.where(F.col("_cur_versions") == 1).select(
         *[F.col(f"_cur_row.{c}").alias(c) for c in VISIT_COLUMNS]
     )

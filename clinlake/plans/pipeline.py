@@ -6,13 +6,14 @@ hands the next job DataFrames that read those snapshots back. The next layer
 therefore starts from files, not from a growing lazy plan, and a lost
 executor only costs the tasks of the stage it was running.
 
-Inside Silver, the three intermediates that are read more than once (flagged
-subjects, flagged visits and resolved visit versions) are written to the
-run's work folder before use, for the same reason.
+Inside Silver, the intermediates that are read more than once (flagged
+subjects, visits and lab results, and resolved visit versions) are written to
+the run's work folder before use, for the same reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,7 @@ from clinlake.plans.silver import DEFAULT_EARLY_WINDOW_DAYS, SilverLayer, build_
 from clinlake.schemas import DATASETS, GOLD_SCHEMAS, VALIDATED, bronze_columns
 from clinlake.sources.lineage import run_timestamp
 from clinlake.sources.sinks import Lake, export_csv, publish, read_csv_export, read_snapshot, write_parquet
+from clinlake.sources.tables import LazyTables
 
 GOLD_TABLES = tuple(GOLD_SCHEMAS)
 
@@ -70,7 +72,18 @@ def stage_table(
     return reader.parquet(path).select(*df.columns)
 
 
-def _write(run: Run, df: DataFrame, layer: str, name: str) -> DataFrame:
+def stager(spark: SparkSession, lake: Lake) -> Callable[[str, DataFrame], DataFrame]:
+    """Materialise named intermediate results in the run's work folder."""
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        path = lake.path("work", name)
+        write_parquet(df, path)
+        return read_snapshot(spark, path, df.schema)
+
+    return stage
+
+
+def write_table(run: Run, df: DataFrame, layer: str, name: str) -> DataFrame:
     path = run.lake.path(layer, name)
     write_parquet(df, path)
     run.tables[name] = path
@@ -141,17 +154,12 @@ def validate_silver(
     spark = run.spark
     bronze_tables = bronze_tables or run.bronze()
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        path = run.lake.path("work", name)
-        write_parquet(df, path)
-        return read_snapshot(spark, path, df.schema)
-
-    layer = build_silver(bronze_tables, early_window_days, stage=stage)
+    layer = build_silver(bronze_tables, early_window_days, stage=stager(spark, run.lake))
     run.silver = layer
     written = {}
     for ds in DATASETS:
-        written[ds.name] = _write(run, layer.table(ds.name), "silver", f"silver_{ds.name}")
-    quarantine = _write(run, layer.quarantine(), "quarantine", "quarantine_records")
+        written[ds.name] = write_table(run, layer.table(ds.name), "silver", f"silver_{ds.name}")
+    quarantine = write_table(run, layer.quarantine(), "quarantine", "quarantine_records")
     q_counts = quarantine.groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("quarantine_rows"))
     summary = _count_rows(written, "silver_records").join(q_counts, "dataset", "left")
     return summary.select(
@@ -161,20 +169,30 @@ def validate_silver(
 
 def gold_frames(
     spark: SparkSession,
-    bronze_tables: dict[str, DataFrame],
-    silver: dict[str, DataFrame],
-    quarantine: DataFrame,
+    bronze_tables: Mapping[str, DataFrame],
+    silver: Mapping[str, DataFrame],
+    quarantine: Callable[[], DataFrame],
     weights: tuple[float, float, float] = G.DEFAULT_WEIGHTS,
-) -> dict[str, DataFrame]:
-    """The four Gold reports as lazy DataFrames."""
-    return {
-        "gold_trial_enrolment": G.trial_enrolment(silver["studies"], silver["subjects"]),
-        "gold_visit_compliance": G.visit_compliance(silver["visits"]),
-        "gold_site_operational_risk": G.site_operational_risk(
+) -> Mapping[str, DataFrame]:
+    """The four Gold reports as lazy DataFrames, each planned when it is first asked for."""
+    make = {
+        "gold_trial_enrolment": lambda: G.trial_enrolment(silver["studies"], silver["subjects"]),
+        "gold_visit_compliance": lambda: G.visit_compliance(silver["visits"]),
+        "gold_site_operational_risk": lambda: G.site_operational_risk(
             silver["sites"], silver["subjects"], silver["visits"], silver["protocol_deviations"], weights
         ),
-        "gold_data_quality_audit": G.data_quality_audit(spark, bronze_tables, silver, quarantine),
+        "gold_data_quality_audit": lambda: G.data_quality_audit(spark, bronze_tables, silver, quarantine()),
     }
+    return LazyTables(make, lambda name: make[name]())
+
+
+def write_report(run: Run, name: str, df: DataFrame) -> DataFrame:
+    """Write one Gold report as Parquet and as headed CSV in report order, and publish it."""
+    table = write_table(run, df, "gold", name)
+    csv_path = run.lake.csv_path(name)
+    export_csv(G.report_order(name, table), csv_path)
+    run.csv_exports[name] = csv_path
+    return table
 
 
 def build_gold(run: Run) -> DataFrame:
@@ -184,14 +202,8 @@ def build_gold(run: Run) -> DataFrame:
     Returns one row per table with its row count.
     """
     spark = run.spark
-    frames = gold_frames(spark, run.bronze(), run.silver_tables(), run.table("quarantine_records"))
-    written = {}
-    for name, df in frames.items():
-        table = _write(run, df, "gold", name)
-        written[name] = table
-        csv_path = run.lake.csv_path(name)
-        export_csv(G.report_order(name, table), csv_path)
-        run.csv_exports[name] = csv_path
+    frames = gold_frames(spark, run.bronze(), run.silver_tables(), lambda: run.table("quarantine_records"))
+    written = {name: write_report(run, name, df) for name, df in frames.items()}
     out = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).cast("bigint").alias("records")).select(F.lit(name).alias("table_name"), "records")
@@ -251,5 +263,8 @@ __all__ = [
     "ingest_bronze",
     "read_gold_export",
     "stage_table",
+    "stager",
     "validate_silver",
+    "write_report",
+    "write_table",
 ]

@@ -14,7 +14,8 @@ stays cheap.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from clinlake.functions.cleaning import format_date, bool_text, late_flag, norma
 from clinlake.operators.dedup import keep_first, resolve_versions
 from clinlake.operators.keys import distinct_keys, with_key_count, with_key_match
 from clinlake.operators.rules import FAILED, Rule, accepted, failures, flag
-from clinlake.schemas import BY_NAME, QUARANTINE_COLUMNS, Dataset, bronze_columns
+from clinlake.schemas import BY_NAME, QUARANTINE_COLUMNS, VALIDATED, Dataset, bronze_columns
+
+Stage = Callable[[str, DataFrame], DataFrame]
 
 # Lab statuses a result may carry after normalisation.
 LAB_STATUSES = ("complete", "pending", "missing")
@@ -99,12 +102,17 @@ def subject_keys(silver_subjects_df: DataFrame) -> DataFrame:
     return silver_subjects_df.select("subject_id").where(F.col("subject_id").isNotNull())
 
 
-def visit_rules(early_window_days: int = DEFAULT_EARLY_WINDOW_DAYS) -> list[Rule]:
+def early_visit(early_window_days: int = DEFAULT_EARLY_WINDOW_DAYS) -> Column:
+    """Whether a visit took place more than the window before its scheduled date."""
     early = F.col("actual_date") < F.date_sub(F.col("scheduled_date"), early_window_days)
+    return F.coalesce(early, F.lit(False))
+
+
+def visit_rules(early_window_days: int = DEFAULT_EARLY_WINDOW_DAYS) -> list[Rule]:
     return [
         Rule(UNKNOWN_SUBJECT_ID, ~F.col("_subject_known")),
         Rule(UNKNOWN_SITE_ID, ~F.col("_site_known")),
-        Rule(EARLY_VISIT, F.coalesce(early, F.lit(False))),
+        Rule(EARLY_VISIT, early_visit(early_window_days)),
     ]
 
 
@@ -148,7 +156,7 @@ def repeated_visits(resolved: DataFrame) -> DataFrame:
 def superseded_versions(valid_visits: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every valid version of a repeated visit id, with ``versions`` and ``is_winner``."""
     dups = repeated_visits(resolved)
-    joined = valid_visits.join(dups, valid_visits["visit_id"] == dups["_dup_visit_id"], "inner")
+    joined = valid_visits.join(dups, valid_visits["visit_id"].eqNullSafe(dups["_dup_visit_id"]), "inner")
     is_winner = (F.col("source_file") == F.col("winner_source_file")) & (
         F.col("source_line") == F.col("winner_source_line")
     )
@@ -157,10 +165,14 @@ def superseded_versions(valid_visits: DataFrame, resolved: DataFrame) -> DataFra
     )
 
 
+def invalid_lab_status() -> Column:
+    return ~F.coalesce(F.col("lab_status").isin(*LAB_STATUSES), F.lit(False))
+
+
 def lab_rules() -> list[Rule]:
     return [
         Rule(UNKNOWN_SUBJECT_ID, ~F.col("_subject_known")),
-        Rule(INVALID_LAB_STATUS, ~F.coalesce(F.col("lab_status").isin(*LAB_STATUSES), F.lit(False))),
+        Rule(INVALID_LAB_STATUS, invalid_lab_status()),
     ]
 
 
@@ -217,74 +229,90 @@ def rule_failures(flagged: DataFrame, dataset: str) -> DataFrame:
     return quarantine_rows(failures(flagged.drop(*[c for c in ("copies",) if c in flagged.columns])), dataset)
 
 
-@dataclass
 class SilverLayer:
-    """All Silver outputs of one validation run, as lazy DataFrames."""
-
-    studies: DataFrame
-    sites: DataFrame
-    subjects: DataFrame
-    visits: DataFrame
-    lab_results: DataFrame
-    protocol_deviations: DataFrame
-    flagged_subjects: DataFrame
-    flagged_visits: DataFrame
-    resolved_visits: DataFrame
-    flagged_lab_results: DataFrame
-    flagged_protocol_deviations: DataFrame
+    """All Silver outputs of one validation run, each planned when it is first asked for.
+
+    ``stage`` is called as ``stage(name, df)`` at the points where a job should
+    materialise an intermediate result that several outputs read; it returns
+    the DataFrame to use from then on.
+    """
+
+    def __init__(self, bronze: Mapping[str, DataFrame], early_window_days: int, stage: Stage) -> None:
+        self._bronze = bronze
+        self._early_window_days = early_window_days
+        self._stage = stage
+
+    @cached_property
+    def _known_sites(self) -> DataFrame:
+        return site_keys(self._bronze["sites"])
+
+    @cached_property
+    def _valid_subjects(self) -> DataFrame:
+        return subject_keys(self.subjects)
+
+    @cached_property
+    def flagged_subjects(self) -> DataFrame:
+        return self._stage("flagged_subjects", flag_subjects(self._bronze["subjects"], self._known_sites))
+
+    @cached_property
+    def flagged_visits(self) -> DataFrame:
+        flagged = flag_visits(self._bronze["visits"], self._valid_subjects, self._known_sites, self._early_window_days)
+        return self._stage("flagged_visits", flagged)
+
+    @cached_property
+    def resolved_visits(self) -> DataFrame:
+        return self._stage("resolved_visits", resolve_visits(accepted(self.flagged_visits)))
+
+    @cached_property
+    def flagged_lab_results(self) -> DataFrame:
+        return self._stage("flagged_lab_results", flag_lab_results(self._bronze["lab_results"], self._valid_subjects))
+
+    @cached_property
+    def flagged_protocol_deviations(self) -> DataFrame:
+        return flag_protocol_deviations(self._bronze["protocol_deviations"], self._known_sites)
+
+    @cached_property
+    def studies(self) -> DataFrame:
+        return silver_studies(self._bronze["studies"])
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        return silver_sites(self._bronze["sites"])
+
+    @cached_property
+    def subjects(self) -> DataFrame:
+        return silver_subjects(self.flagged_subjects)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return silver_visits(self.resolved_visits)
+
+    @cached_property
+    def lab_results(self) -> DataFrame:
+        return accepted_rows(self.flagged_lab_results, "lab_results")
+
+    @cached_property
+    def protocol_deviations(self) -> DataFrame:
+        return accepted_rows(self.flagged_protocol_deviations, "protocol_deviations")
 
     def table(self, dataset: str) -> DataFrame:
         return getattr(self, dataset)
 
-    def quarantine(self) -> DataFrame:
-        valid = accepted(self.flagged_visits)
-        superseded = superseded_versions(valid, self.resolved_visits).drop("versions", "is_winner")
-        parts = [
-            rule_failures(self.flagged_subjects, "subjects"),
-            rule_failures(self.flagged_visits, "visits"),
-            quarantine_rows(superseded, "visits", DUPLICATE_VISIT_ID),
-            rule_failures(self.flagged_lab_results, "lab_results"),
-            rule_failures(self.flagged_protocol_deviations, "protocol_deviations"),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def quarantine(self, datasets: Iterable[str] = VALIDATED) -> DataFrame:
+        """Every rejected or superseded row of the given validated datasets, once per failed rule."""
+        parts = []
+        for dataset in datasets:
+            parts.append(rule_failures(getattr(self, f"flagged_{dataset}"), dataset))
+            if dataset == "visits":
+                superseded = superseded_versions(accepted(self.flagged_visits), self.resolved_visits)
+                parts.append(quarantine_rows(superseded.drop("versions", "is_winner"), dataset, DUPLICATE_VISIT_ID))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def build_silver(
-    bronze: dict[str, DataFrame],
+    bronze: Mapping[str, DataFrame],
     early_window_days: int = DEFAULT_EARLY_WINDOW_DAYS,
-    stage=None,
+    stage: Stage | None = None,
 ) -> SilverLayer:
-    """Validate Bronze into Silver.
-
-    ``stage`` (optional) is called as ``stage(name, df)`` at the points where a
-    job should materialise an intermediate result before it is reused (Silver
-    subjects feed visits, labs and reports; resolved visits feed Silver and the
-    quarantine); it returns the DataFrame to use from then on.
-    """
-    stage = stage or (lambda name, df: df)
-    known_sites = site_keys(bronze["sites"])
-    flagged_subjects = stage("flagged_subjects", flag_subjects(bronze["subjects"], known_sites))
-    subjects = silver_subjects(flagged_subjects)
-    valid_subjects = subject_keys(subjects)
-    flagged_visits = stage(
-        "flagged_visits", flag_visits(bronze["visits"], valid_subjects, known_sites, early_window_days)
-    )
-    resolved = stage("resolved_visits", resolve_visits(accepted(flagged_visits)))
-    flagged_labs = flag_lab_results(bronze["lab_results"], valid_subjects)
-    flagged_devs = flag_protocol_deviations(bronze["protocol_deviations"], known_sites)
-    return SilverLayer(
-        studies=silver_studies(bronze["studies"]),
-        sites=silver_sites(bronze["sites"]),
-        subjects=subjects,
-        visits=silver_visits(resolved),
-        lab_results=accepted_rows(flagged_labs, "lab_results"),
-        protocol_deviations=accepted_rows(flagged_devs, "protocol_deviations"),
-        flagged_subjects=flagged_subjects,
-        flagged_visits=flagged_visits,
-        resolved_visits=resolved,
-        flagged_lab_results=flagged_labs,
-        flagged_protocol_deviations=flagged_devs,
-    )
+    """Validate Bronze into Silver; without ``stage`` all outputs are one lazy plan each."""
+    return SilverLayer(bronze, early_window_days, stage or (lambda name, df: df))

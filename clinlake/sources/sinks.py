@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.sources.lineage import run_id as _new_run_id
@@ -91,6 +92,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for quoted empty text while a file is read; the reader would make it null.
+EMPTY_TEXT = "\ue000empty\ue000"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV, keeping nulls distinct from empty text.
 
@@ -108,13 +113,15 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back with its declared column types."""
-    return (
+    """Read a CSV export back with its declared column types; null and empty text stay apart."""
+    table = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_TEXT)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    text = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return table.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in text})

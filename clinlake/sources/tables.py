@@ -8,6 +8,9 @@ files lack (a feed that never carried them) are added as nulls.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,34 +36,33 @@ def conform(df: DataFrame, ds: Dataset) -> DataFrame:
     return df.select(*cols)
 
 
-# Compressed input bytes worth one task of text cleaning.
-SPREAD_BYTES_PER_TASK = 256 * 1024
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hadoop_path).getLength()
-
-
 def read_raw_table(spark: SparkSession, source_dir: str, dataset: str | Dataset) -> DataFrame:
     """Read the landed table of one dataset from ``source_dir``.
 
-    Cleaning is text work on every row. When a table is stored in fewer
-    splits than its size deserves (one task per ``SPREAD_BYTES_PER_TASK`` of
-    stored data, up to the session's parallelism), most cores would idle
-    until the first shuffle, so its rows are first spread evenly over that
-    many tasks. A table stored in many files, as a large one is, is read as
-    it is, without the extra exchange.
+    The declared schema spares a footer-reading job; columns a landed table
+    lacks come back as nulls.
     """
     ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    path = table_path(source_dir, ds.name)
-    # The declared schema spares a footer-reading job; columns a landed table
-    # lacks come back as nulls.
-    df = conform(spark.read.schema(raw_schema(ds)).parquet(path), ds)
-    deserved = -(-_stored_bytes(spark, path) // SPREAD_BYTES_PER_TASK)
-    wanted = min(spark.sparkContext.defaultParallelism, deserved)
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
-    return df
+    return conform(spark.read.schema(raw_schema(ds)).parquet(table_path(source_dir, ds.name)), ds)
+
+
+class LazyTables(Mapping):
+    """Named tables, each opened or planned when it is first asked for.
+
+    A job that needs two of six tables then runs where only those two exist.
+    """
+
+    def __init__(self, names: Iterable[str], make: Callable[[str], DataFrame]) -> None:
+        self._names = tuple(names)
+        self._make = cache(make)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return self._make(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)

@@ -20,7 +20,6 @@ is skipped, so no line is ever landed twice and none is lost.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -100,6 +99,8 @@ def start_visit_landing(
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
+        # By default the source skips files a week older than the newest it has seen.
+        .option("maxFileAge", "36500d")
         .option("maxFilesPerTrigger", str(files_per_trigger))
         .load(folder)
         .select("path")
@@ -107,7 +108,7 @@ def start_visit_landing(
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per file of this micro-batch, bounded by files_per_trigger.
-        paths = [unquote(r["path"]) for r in batch.collect()]
+        paths = [r["path"] for r in batch.collect()]
         if paths:
             land_files(spark, paths, landing_root, table_dir, f"{batch_id:012d}", multiline)
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from clinlake.operators.rules import accepted
 from clinlake.plans import merge as VM
 from clinlake.plans import silver as SV
@@ -75,3 +78,41 @@ def test_merge_job_over_landed_tables(spark, scratch):
     merged = E.silver_visits_merge(spark, folder)
     _, layer = E.lazy_layers(spark, folder)
     assert _rows(merged) == _rows(layer.visits)
+
+
+def _two_files(spark, dates):
+    """Bronze visits of two made-up files: the second corrects the first one's visit."""
+    visits = bronze_frames(spark)["visits"]
+    row = _valid_visit(spark)
+    return [
+        visits.where(visits["visit_id"] == row["visit_id"]).limit(1)
+        .withColumns({"source_file": F.lit(f"visits/late-{i}.csv"), "ingestion_date": F.lit(date).cast("string"),
+                      "visit_id": F.lit("VST-new"), "is_late_arriving": F.lit("true" if i else "false")})
+        for i, date in enumerate(dates)
+    ]
+
+
+def _valid_visit(spark):
+    return SV.build_silver(bronze_frames(spark)).visits.orderBy("visit_id").first()
+
+
+@pytest.mark.parametrize("date", ["2026-07-01", None])
+def test_a_later_file_of_a_merged_batch_is_merged(spark, scratch, date):
+    bronze = bronze_frames(spark)
+    layer = SV.build_silver(bronze)
+    subjects, sites = SV.subject_keys(layer.subjects), SV.site_keys(bronze["sites"])
+    merger = VM.VisitMerge(spark, f"{scratch}/state")
+    first, second = _two_files(spark, [date, date])
+    assert merger.merge(first, date, subjects, sites)
+    assert merger.merge(first.unionByName(second), date, subjects, sites)
+    assert not merger.merge(second, date, subjects, sites)
+    assert [(r["source_file"], r["versions"]) for r in merger.table().collect()] == [("visits/late-1.csv", 2)]
+
+
+def test_visits_without_id_are_versions_of_one_visit(spark):
+    bronze = bronze_frames(spark)
+    row = _valid_visit(spark)
+    visit = bronze["visits"].where(F.col("visit_id") == row["visit_id"]).limit(1).withColumn("visit_id", F.lit(None).cast("string"))
+    bronze = {**bronze, "visits": visit.unionByName(visit.withColumn("source_line", F.lit(99_999).cast("long")))}
+    layer = SV.build_silver(bronze)
+    assert layer.visits.count() == 1 and layer.quarantine(["visits"]).count() == 2

@@ -7,9 +7,10 @@ import os
 
 import pytest
 
-from clinlake.operators.batches import correction_batch, write_correction_batch
+from clinlake.operators.batches import CORRECTION_COLUMNS, correction_batch, write_correction_batch
 from clinlake.plans.bronze import bronze
 from clinlake.sources import NoInputFiles, read_csv_dataset
+from clinlake.sources.sinks import export_csv, read_csv_export
 from fixtures import RUN_TS, raw_frames
 
 
@@ -61,3 +62,19 @@ def test_correction_batch_lands_as_a_dated_batch(spark, scratch):
     back = read_csv_dataset(spark, root, "visits").orderBy("source_line").collect()
     assert [r["visit_id"] for r in back] == [r["visit_id"] for r in rows]
     assert all(r["source_file"].startswith("visits/ingestion_date=2026-07-14/") for r in back)
+
+
+def test_csv_export_keeps_empty_text_and_null_apart(spark, scratch):
+    rows = [(1, "", None), (2, None, 1.5), (3, " padded ", 2.0), (4, 'a "b",\nc', None)]
+    df = spark.createDataFrame(rows, "id int, text string, number double")
+    export_csv(df, f"{scratch}/export")
+    assert sorted(tuple(r) for r in read_csv_export(spark, f"{scratch}/export", df.schema).collect()) == rows
+
+
+def test_correction_batch_keeps_padded_text(spark, scratch):
+    columns = ["position", *CORRECTION_COLUMNS]
+    row = (1, "V1", " P-A", "S1", None, "Week 4 ", "2026-01-01", "2026-01-04", "completed", "EDC_v2", "True")
+    batch = spark.createDataFrame([row], ", ".join(f"{c} {'int' if c == 'position' else 'string'}" for c in columns))
+    write_correction_batch(batch, scratch, "2026-07-14")
+    found = read_csv_dataset(spark, scratch, "visits").select(*CORRECTION_COLUMNS).collect()
+    assert [tuple(r) for r in found] == [row[1:]]

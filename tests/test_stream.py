@@ -80,3 +80,15 @@ def test_replayed_batch_is_not_landed_twice(spark, scratch):
     assert land_files(spark, [path], landing, table, "000000000007")
     assert not land_files(spark, [path], landing, table, "000000000007")
     assert landed_visits(spark, table).count() == len(FIRST)
+
+
+def test_old_files_and_percent_signs_are_landed(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    _write(landing, "visits/new.csv", FIRST_HEADER, FIRST)
+    start_visit_landing(spark, landing, table, ckpt).awaitTermination()
+    _write(landing, "visits/b%41.csv", FIRST_HEADER, FIRST[:2])
+    month_ago = os.path.getmtime(f"{landing}/visits/new.csv") - 30 * 86400
+    os.utime(f"{landing}/visits/b%41.csv", (month_ago, month_ago))
+    start_visit_landing(spark, landing, table, ckpt).awaitTermination()
+    files = Counter(r["source_file"] for r in landed_visits(spark, table).collect())
+    assert files == {"visits/new.csv": len(FIRST), "visits/b%41.csv": 2}
