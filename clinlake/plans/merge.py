@@ -15,25 +15,20 @@ The merge state lives in one folder:
 * ``<merge_dir>/files/``: the source files that the merge took in. Rows of
   files merged before are skipped, so rerunning a batch changes nothing, and
   a file that arrives later for the same date is merged like any other.
-* ``<merge_dir>/silver_visits/``: the whole Silver visits table after that
-  merge (copy on write), with ``versions``, the number of valid versions of
-  the visit id seen so far.
+* ``<merge_dir>/winners/``: the batch's best version of each visit id it
+  holds, with ``versions``, the number of its valid versions.
 * ``<merge_dir>/quarantine/``: the visits quarantine rows the batch added.
 
-The current table is the snapshot of the latest log row; the quarantine is
-the union of the quarantine folders of all logged merges. Outputs of a merge
-that crashed before its log row was written are never read.
-
-Per batch the existing table is split with a join against the batch's
-distinct visit ids (one narrow row per id, broadcast when its measured size
-allows): untouched winners are copied as they are, and only the touched ids
-are resolved again. The big table is therefore scanned, not shuffled.
+A merge writes in proportion to its batch, never to the table. The current
+table is the best of all stored winners per visit id, found when it is read;
+``compact`` stores it as one set of winners, so that reading stays cheap
+after many batches. Outputs of a merge that crashed before its log row was
+written are never read.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +41,14 @@ from clinlake.plans.silver import (
     flag_visits,
     quarantine_rows,
     rule_failures,
+    visit_precedence,
 )
 from clinlake.schemas import BY_NAME, QUARANTINE_SCHEMA, bronze_columns
-from clinlake.sources.sinks import write_parquet
+from clinlake.sources.sinks import path_exists, write_parquet
 
 VISIT_COLUMNS = bronze_columns(BY_NAME["visits"])
 NULL_BATCH = "__undated__"
+COMPACTED = "__compacted__"
 
 _VISIT_TYPES = {"scheduled_date": T.DateType(), "actual_date": T.DateType(),
                 "is_late_arriving": T.BooleanType(), "source_line": T.LongType()}
@@ -74,18 +71,9 @@ def batch_label(ingestion_date: str | None) -> str:
     return NULL_BATCH if ingestion_date is None else ingestion_date
 
 
-def _precedence_key(prefix: str = "") -> Column:
+def _precedence_key() -> Column:
     """Sortable struct of a version's precedence, smallest wins."""
-    cols = [F.col(f"{prefix}{c}") for c in ("is_late_arriving", "source_file", "source_line")]
-    late, path, line = cols
-    return F.struct((~late).alias("_o0"), path.alias("_o1"), line.alias("_o2"))
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return F.struct(*[rank.alias(f"_o{i}") for i, rank in enumerate(visit_precedence())])
 
 
 class VisitMerge:
@@ -98,7 +86,7 @@ class VisitMerge:
         self._rows: list | None = None
 
     def log(self) -> DataFrame:
-        if not _path_exists(self.spark, self.log_dir):
+        if not path_exists(self.spark, self.log_dir):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
 
@@ -110,34 +98,51 @@ class VisitMerge:
         return [dict(zip(("batch", "seq", "merge_dir"), r)) for r in self._rows]
 
     def merged_batches(self) -> list[str]:
-        return [r["batch"] for r in self._log_rows()]
+        return [r["batch"] for r in self._merges()]
+
+    def _merges(self) -> list[dict]:
+        return [r for r in self._log_rows() if r["batch"] != COMPACTED]
 
-    def _empty_table(self) -> DataFrame:
-        return self.spark.createDataFrame([], TABLE_SCHEMA)
+    def _read(self, rows: list[dict], folder: str, schema: T.StructType) -> DataFrame:
+        if not rows:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{r['merge_dir']}/{folder}" for r in rows])
+
+    def _winners(self) -> DataFrame:
+        """The stored winners of every merge since the last compaction, which is one itself."""
+        rows = self._log_rows()
+        start = max((i for i, r in enumerate(rows) if r["batch"] == COMPACTED), default=0)
+        return self._read(rows[start:], "winners", TABLE_SCHEMA)
 
     def table(self) -> DataFrame:
         """The current Silver visits, with ``versions``."""
-        rows = self._log_rows()
-        if not rows:
-            return self._empty_table()
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(f"{rows[-1]['merge_dir']}/silver_visits")
+        return best_versions(self._winners())
 
     def silver_visits(self) -> DataFrame:
         return self.table().select(*VISIT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Every visits quarantine row appended by the logged merges."""
-        dirs = [f"{r['merge_dir']}/quarantine" for r in self._log_rows()]
-        if not dirs:
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*dirs)
+        return self._read(self._merges(), "quarantine", QUARANTINE_SCHEMA)
 
     def merged_files(self) -> DataFrame:
         """``source_file`` of every file merged so far."""
-        dirs = [f"{r['merge_dir']}/files" for r in self._log_rows()]
-        if not dirs:
-            return self.spark.createDataFrame([], FILES_SCHEMA)
-        return self.spark.read.schema(FILES_SCHEMA).parquet(*dirs)
+        return self._read(self._merges(), "files", FILES_SCHEMA)
+
+    def _next(self) -> tuple[int, str]:
+        rows = self._log_rows()
+        seq = rows[-1]["seq"] + 1 if rows else 0
+        return seq, f"{self.state_dir}/merges/seq={seq:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _log_merge(self, label: str, seq: int, merge_dir: str) -> None:
+        self.spark.createDataFrame([(label, seq, merge_dir)], LOG_SCHEMA).write.mode("append").parquet(self.log_dir)
+        self._rows = [*self._rows, (label, seq, merge_dir)]
+
+    def compact(self) -> None:
+        """Store the current table as one set of winners; the results stay the same."""
+        seq, merge_dir = self._next()
+        write_parquet(self.table(), f"{merge_dir}/winners")
+        self._log_merge(COMPACTED, seq, merge_dir)
 
     def merge(
         self,
@@ -148,90 +153,53 @@ class VisitMerge:
         early_window_days: int = DEFAULT_EARLY_WINDOW_DAYS,
     ) -> bool:
         """Validate a batch's new files and merge them; returns False if there are none."""
-        label = batch_label(ingestion_date)
-        rows = self._log_rows()
         bronze_batch = bronze_batch.join(self.merged_files(), "source_file", "left_anti").select(*bronze_batch.columns)
         if bronze_batch.isEmpty():
             return False
-        seq = (rows[-1]["seq"] + 1) if rows else 0
-        merge_dir = f"{self.state_dir}/merges/seq={seq:06d}-{uuid.uuid4().hex[:8]}"
-
-        write_parquet(bronze_batch.select("source_file").distinct(), f"{merge_dir}/files")
-        flagged = flag_visits(bronze_batch, valid_subjects, known_sites, early_window_days)
-        flagged_path = f"{merge_dir}/flagged"
-        write_parquet(flagged, flagged_path)
-        flagged = self.spark.read.schema(flagged.schema).parquet(flagged_path)
-        valid = accepted(flagged).select(*VISIT_COLUMNS)
+        seq, merge_dir = self._next()
 
         def stage(name: str, df: DataFrame) -> DataFrame:
-            path = f"{merge_dir}/{name}"
-            write_parquet(df, path)
-            return self.spark.read.schema(df.schema).parquet(path)
-
-        current = self.table()
-        new_table, superseded = merge_versions(current, valid, stage)
-        write_parquet(new_table, f"{merge_dir}/silver_visits")
+            write_parquet(df, f"{merge_dir}/{name}")
+            return self.spark.read.schema(df.schema).parquet(f"{merge_dir}/{name}")
 
+        write_parquet(bronze_batch.select("source_file").distinct(), f"{merge_dir}/files")
+        flagged = stage("flagged", flag_visits(bronze_batch, valid_subjects, known_sites, early_window_days))
+        valid = accepted(flagged).select(*VISIT_COLUMNS, F.lit(1).cast("bigint").alias("versions"))
+        winners = stage("winners", best_versions(valid))
+        stored = self._winners()
+        earlier = stage("earlier", best_versions(stored.join(*_same_visit(stored, winners), "left_semi")))
         quarantine = rule_failures(flagged, "visits").unionByName(
-            quarantine_rows(superseded, "visits", DUPLICATE_VISIT_ID)
+            quarantine_rows(newly_superseded(valid, winners, earlier), "visits", DUPLICATE_VISIT_ID)
         )
         write_parquet(quarantine, f"{merge_dir}/quarantine")
-
-        entry = self.spark.createDataFrame([(label, seq, merge_dir)], LOG_SCHEMA)
-        entry.write.mode("append").parquet(self.log_dir)
-        self._rows = [*self._rows, (label, seq, merge_dir)]
+        self._log_merge(batch_label(ingestion_date), seq, merge_dir)
         return True
 
 
-def merge_versions(current: DataFrame, valid: DataFrame, stage=None) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch's valid visit rows into the current table.
+def best_versions(versions: DataFrame) -> DataFrame:
+    """The best row of each visit id by precedence, with the sum of ``versions``."""
+    row = F.struct(*VISIT_COLUMNS)
+    best = versions.groupBy("visit_id").agg(
+        F.sum("versions").alias("versions"), F.min_by(row, _precedence_key()).alias("_best")
+    )
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in VISIT_COLUMNS], "versions")
 
-    Returns the new table (with ``versions``) and the rows the
-    superseded-version rule must log for this batch: every batch row whose
-    visit id now has two or more versions, and the existing single version
-    of a visit id that this batch repeats for the first time.
 
-    ``stage`` (optional, ``stage(name, df) -> df``) materialises the touched
-    visit ids with their batch and current versions, which both outputs
-    read; it is the size of the batch, not of the table.
-    """
-    stage = stage or (lambda name, df: df)
-    batch = valid.groupBy("visit_id").agg(
-        F.count(F.lit(1)).alias("_batch_versions"),
-        F.min_by(F.struct(*[F.col(c) for c in VISIT_COLUMNS]), _precedence_key()).alias("_batch_winner"),
-    )
-    touched_ids = batch.select(F.col("visit_id").alias("_touched_id"))
-
-    touched_current = current.join(
-        touched_ids, current["visit_id"].eqNullSafe(touched_ids["_touched_id"]), "left_semi"
-    ).select(
-        F.col("visit_id").alias("_cur_id"),
-        F.col("versions").alias("_cur_versions"),
-        F.struct(*[F.col(c) for c in VISIT_COLUMNS]).alias("_cur_row"),
-    )
-    combined = stage("touched", batch.join(touched_current, batch["visit_id"].eqNullSafe(touched_current["_cur_id"]), "left"))
-    touched_ids = combined.select(F.col("visit_id").alias("_touched_id"))
-    untouched = current.join(touched_ids, current["visit_id"].eqNullSafe(touched_ids["_touched_id"]), "left_anti")
+def _same_visit(left: DataFrame, right: DataFrame) -> tuple[DataFrame, Column]:
+    """The visit ids of ``right`` and the condition that joins ``left`` to them; null ids match."""
+    ids = right.select(F.col("visit_id").alias("_visit"))
+    return ids, left["visit_id"].eqNullSafe(ids["_visit"])
 
-    batch_wins = F.col("_cur_row").isNull() | (
-        _precedence_key("_batch_winner.") < _precedence_key("_cur_row.")
-    )
-    best = F.when(batch_wins, F.col("_batch_winner")).otherwise(F.col("_cur_row"))
-    prior = F.coalesce(F.col("_cur_versions"), F.lit(0))
-    resolved = combined.select(
-        *[best[c].alias(c) for c in VISIT_COLUMNS],
-        (prior + F.col("_batch_versions")).cast("bigint").alias("versions"),
-        prior.alias("_prior"),
-    )
-    new_table = untouched.unionByName(resolved.drop("_prior"))
 
-    totals = resolved.select(F.col("visit_id").alias("_dup_id"), "versions", "_prior").where(F.col("versions") > 1)
-    repeated_rows = valid.join(totals.select("_dup_id"), valid["visit_id"].eqNullSafe(totals["_dup_id"]), "left_semi")
-    first_repeat = combined.where(F.col("_cur_versions") == 1).select(
-        *[F.col(f"_cur_row.{c}").alias(c) for c in VISIT_COLUMNS]
-    )
-    superseded = reduce(DataFrame.unionByName, [repeated_rows, first_repeat])
-    return new_table, superseded
+def newly_superseded(valid: DataFrame, winners: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The versions that a batch adds to the superseded ones.
+
+    These are the batch's ``valid`` rows whose visit id now has two or more
+    versions, and the one ``earlier`` version of a visit id that the batch
+    repeats for the first time.
+    """
+    repeated = winners.where("versions > 1").unionByName(earlier)
+    return valid.join(*_same_visit(valid, repeated), "left_semi").unionByName(earlier.where("versions = 1"))
 
 
 def batches_in_order(bronze_visits: DataFrame) -> list[str | None]:

@@ -55,6 +55,12 @@ def default_lake(spark: SparkSession, name: str = "clinlake") -> Lake:
     return Lake(f"{scratch_root(spark)}/{name}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whatever storage it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a snapshot folder. The folder is new, so nothing is overwritten."""
     writer = df.write.mode("errorifexists").option("compression", "snappy")

@@ -28,6 +28,7 @@ from clinlake.plans.bronze import bronze
 from clinlake.schemas import BY_NAME, bronze_columns, bronze_schema
 from clinlake.sources.csv_files import read_csv_files
 from clinlake.sources.lineage import run_timestamp
+from clinlake.sources.sinks import path_exists
 
 VISITS = BY_NAME["visits"]
 
@@ -41,11 +42,6 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     s, fs = _fs(spark, src)
     d, _ = _fs(spark, dst)
@@ -66,13 +62,13 @@ def land_files(
     """
     table_dir = table_dir.rstrip("/")
     target = f"{table_dir}/batch={batch_name}"
-    if _exists(spark, target):
+    if path_exists(spark, target):
         return False
     raw = read_csv_files(spark, paths, landing_root, VISITS, multiline=multiline)
     landed = bronze(raw, VISITS, run_timestamp())
     attempt = f"{table_dir}/_attempts/{batch_name}-{uuid.uuid4().hex}"
     landed.write.mode("errorifexists").parquet(attempt)
-    if not _rename(spark, attempt, target) and not _exists(spark, target):
+    if not _rename(spark, attempt, target) and not path_exists(spark, target):
         raise RuntimeError(f"could not publish landed batch {batch_name} to {target}")
     return True
 
@@ -123,7 +119,7 @@ def start_visit_landing(
 def landed_visits(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landed Bronze visits: every published batch folder."""
     schema = bronze_schema(VISITS)
-    if not _exists(spark, table_dir):
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
