@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import late_flag, normalize_status, parse_date, safe_int
 from clinlake.operators import batches
+from clinlake.plans import followup as FU
 from clinlake.plans import gold as G
 from clinlake.plans import merge as VM
 from clinlake.plans import monitoring as M
@@ -26,7 +27,8 @@ from clinlake.plans import serving as S
 from clinlake.plans import silver as SV
 from clinlake.plans.bronze import batch_dates, bronze, bronze_tables
 from clinlake.schemas import DATASETS
-from clinlake.sources.lineage import run_timestamp
+from clinlake.sources import lineage
+from clinlake.sources.lineage import run_id, run_timestamp
 from clinlake.sources.sinks import Lake, default_lake
 from clinlake.sources.tables import LazyTables, read_raw_table
 
@@ -44,13 +46,18 @@ def lazy_layers(
     source_dir: str,
     early_window_days: int = SV.DEFAULT_EARLY_WINDOW_DAYS,
     lake: Lake | None = None,
+    until: str | None = None,
 ) -> tuple[Mapping[str, DataFrame], SV.SilverLayer]:
     """Bronze and Silver of ``source_dir``, opened and planned as far as they are used.
 
     With a ``lake``, intermediate results that several outputs read are stored
-    in its work folder; without one, nothing is written.
+    in its work folder; without one, nothing is written. ``until`` leaves out
+    batches dated later, and undated files.
     """
     b = bronze_tables(spark, source_dir, run_timestamp())
+    if until is not None:
+        landed = b
+        b = LazyTables(landed, lambda name: landed[name].where(F.col("ingestion_date") <= until))
     return b, SV.build_silver(b, early_window_days, P.stager(spark, lake) if lake else None)
 
 
@@ -172,7 +179,7 @@ def duplicate_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     _, s = lazy_layers(spark, source_dir)
-    return M.late_arrival_report(s.flagged_visits)
+    return M.late_arrival_report(s.visit_versions)
 
 
 def deviation_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,6 +234,48 @@ def site_risk_custom_weights(
     return G.site_operational_risk(s.sites, s.subjects, s.visits, s.protocol_deviations, (wa, wb, wc))
 
 
+# Following up records ----------------------------------------------------
+
+def report_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed files behind each site's row of the risk report."""
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    return FU.report_lineage(s.sites, s.subjects, s.visits, s.protocol_deviations)
+
+
+def unreported_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid records per site that the risk report leaves out for their study."""
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    return FU.unreported_records(s.sites, s.subjects, s.visits, s.protocol_deviations)
+
+
+def visit_followup_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid subjects with overdue or missed visits."""
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    return FU.visit_followup_list(s.subjects, s.visits)
+
+
+def subject_visit_completeness(spark: SparkSession, source_dir: str, withdrawn_visits: int = 2) -> DataFrame:
+    """Planned against recorded visits of every valid subject."""
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    return FU.subject_visit_completeness(s.subjects, s.visits, withdrawn_visits)
+
+
+def rejected_subject_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each rejected subject was rejected, and the visit and lab lines lost with it."""
+    b, s = lazy_layers(spark, source_dir)
+    return FU.rejected_subject_impact(s.flagged_subjects, b["visits"], b["lab_results"])
+
+
+def site_risk_changes(spark: SparkSession, source_dir: str, earlier_until: str = "2026-07-01") -> DataFrame:
+    """How each site's risk moved since the refresh that had the batches up to ``earlier_until``."""
+    before, after = (
+        lazy_layers(spark, source_dir, lake=default_lake(spark), until=until)[1] for until in (earlier_until, None)
+    )
+    return FU.site_risk_changes(*(
+        G.site_operational_risk(s.sites, s.subjects, s.visits, s.protocol_deviations) for s in (before, after)
+    ))
+
+
 # Gold --------------------------------------------------------------------
 
 def _gold_run(spark: SparkSession, source_dir: str, name: str) -> P.Run:
@@ -291,6 +340,28 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.report_order("gold_data_quality_audit", refresh(spark, source_dir).table("gold_data_quality_audit"))
 
 
+def gold_from_stored_layers(spark: SparkSession, source_dir: str, silver_until: str = "2026-07-31") -> DataFrame:
+    """Run the layers in separate sessions that share only the lake's folder.
+
+    The first lands and validates the batches up to ``silver_until``, the
+    second lands everything without validating it, and the third builds Gold
+    from the tables it finds. The audit therefore shows lines that have
+    landed but aren't validated yet.
+    """
+    root = default_lake(spark, f"stored_layers/{run_id()}").root
+    session = spark.newSession()
+    dated = lineage.batch_date_from_path("source_file") <= silver_until
+    early = {name: raw.where(dated) for name, raw in raw_tables(session, source_dir).items()}
+    run, _ = P.ingest_bronze(session, early, Lake(root), allow_empty=True)
+    P.validate_silver(run)
+
+    session = spark.newSession()
+    P.ingest_bronze(session, raw_tables(session, source_dir), Lake(root))
+
+    P.build_gold(P.open_run(spark.newSession(), Lake(root)))
+    return G.report_order("gold_data_quality_audit", P.open_run(spark, Lake(root)).table("gold_data_quality_audit"))
+
+
 def catalog_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.catalog(refresh(spark, source_dir))
 
@@ -343,8 +414,7 @@ def rule_visits_early_actual_date(spark: SparkSession, source_dir: str) -> DataF
 
 def rule_visits_duplicate_visit_id(spark: SparkSession, source_dir: str) -> DataFrame:
     _, s = lazy_layers(spark, source_dir)
-    versions = SV.superseded_versions(SV.accepted(s.flagged_visits), s.resolved_visits)
-    return versions.select(
+    return SV.superseded_versions(s.visit_versions).select(
         "visit_id", "is_late_arriving", "is_winner", F.col("versions").cast("bigint").alias("versions"),
         "source_file", "source_line",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import format_date, parse_date
@@ -74,19 +74,24 @@ def write_correction_batch(batch: DataFrame, landing_root: str, batch_date: str)
     return folder
 
 
+def planned_visit_count(withdrawn_visits: int = 2, plan_length: int = len(VISIT_PLAN)) -> Column:
+    """How many visits of the plan a subject gets, from its status."""
+    if not 1 <= withdrawn_visits <= plan_length:
+        raise ValueError("withdrawn_visits must be between 1 and the plan length")
+    return (
+        F.when(F.col("subject_status") == "screen_failed", F.lit(1))
+        .when(F.col("subject_status") == "withdrawn", F.lit(withdrawn_visits))
+        .otherwise(F.lit(plan_length))
+    )
+
+
 def visit_schedule(subjects: DataFrame, withdrawn_visits: int = 2, plan: tuple[str, ...] = VISIT_PLAN) -> DataFrame:
     """One row per planned visit of each subject, ``28 × position`` days from consent.
 
     Screen-failed subjects get the first visit only, withdrawn subjects the
     first ``withdrawn_visits``, everyone else the whole plan.
     """
-    if not 1 <= withdrawn_visits <= len(plan):
-        raise ValueError("withdrawn_visits must be between 1 and the plan length")
-    k = (
-        F.when(F.col("subject_status") == "screen_failed", F.lit(1))
-        .when(F.col("subject_status") == "withdrawn", F.lit(withdrawn_visits))
-        .otherwise(F.lit(len(plan)))
-    )
+    k = planned_visit_count(withdrawn_visits, len(plan))
     plan_col = F.array(*[F.lit(v) for v in plan])
     expanded = subjects.select(
         "subject_id", "site_id", "study_id", "consent_date",

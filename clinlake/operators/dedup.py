@@ -6,10 +6,6 @@ columns), so each task pre-reduces its share of a hot key before the shuffle.
 
 ``reject_all_copies``: see ``clinlake.operators.keys.with_key_count``; every
 row of a repeated key fails, none survives.
-
-``resolve_versions``: one winner per key under a precedence order, plus the
-number of versions, so that both the winning rows and the superseded
-versions can be derived from one aggregate.
 """
 
 from __future__ import annotations
@@ -33,16 +29,3 @@ def keep_first(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     row = F.struct(*[F.col(c) for c in cols])
     agg = df.groupBy(F.col(key).alias("_k")).agg(F.min_by(row, _order_struct(order)).alias("_row"))
     return agg.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def resolve_versions(df: DataFrame, key: str, order: list[Column], winner: str = "winner") -> DataFrame:
-    """One row per ``key``: ``versions`` (its row count) and the ``winner`` row.
-
-    The winner is the row that sorts first by ``order`` (a total order within
-    a key), kept whole as a struct, so one aggregate gives both the surviving
-    rows and what a superseded-version check needs.
-    """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"), F.min_by(row, _order_struct(order)).alias(winner)
-    )

@@ -7,8 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.operators.rules import FAILED
-from clinlake.plans.silver import visit_precedence
 from clinlake.schemas import DATASETS
 
 DEFAULT_AS_OF = _dt.date(2026, 10, 1)
@@ -70,30 +68,17 @@ def duplicate_key_count(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def classify_visit_lines(flagged_visits: DataFrame) -> DataFrame:
-    """Every Bronze visit line with ``invalid`` and ``winning`` flags.
+def late_arrival_report(visit_versions: DataFrame) -> DataFrame:
+    """Per visit batch: lines, late-flagged, invalid, superseded and winning lines.
 
-    The winner of a visit id is its valid line that sorts first by version
-    precedence. That minimum is taken over a window per visit id, so the
-    lines are shuffled once and no join back to the winners is needed; a
-    visit id has only a handful of versions, so no window partition is hot.
-    A valid line that does not win is a superseded version.
+    A valid line that does not win its visit id is a superseded version.
     """
-    lines = flagged_visits.withColumn("invalid", F.size(FAILED) > 0)
-    rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(visit_precedence())])
-    best = F.min(F.when(~F.col("invalid"), rank)).over(Window.partitionBy("visit_id"))
-    return lines.withColumn("winning", F.coalesce(~F.col("invalid") & (rank == best), F.lit(False)))
-
-
-def late_arrival_report(flagged_visits: DataFrame) -> DataFrame:
-    """Per visit batch: lines, late-flagged, invalid, superseded and winning lines."""
-    lines = classify_visit_lines(flagged_visits)
-    return lines.groupBy("ingestion_date").agg(
+    return visit_versions.groupBy("ingestion_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_late_arriving")).alias("late_flagged"),
-        F.count_if(F.col("invalid")).alias("invalid_rows"),
-        F.count_if(~F.col("invalid") & ~F.col("winning")).alias("superseded_rows"),
-        F.count_if(F.col("winning")).alias("winning_rows"),
+        F.count_if(~F.col("is_valid")).alias("invalid_rows"),
+        F.count_if(F.col("is_valid") & ~F.col("is_winner")).alias("superseded_rows"),
+        F.count_if(F.col("is_winner")).alias("winning_rows"),
     )
 
 

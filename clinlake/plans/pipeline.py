@@ -7,13 +7,13 @@ therefore starts from files, not from a growing lazy plan, and a lost
 executor only costs the tasks of the stage it was running.
 
 Inside Silver, the intermediates that are read more than once (flagged
-subjects, visits and lab results, and resolved visit versions) are written to
+subjects and lab results, and visit versions) are written to
 the run's work folder before use, for the same reason.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +24,7 @@ from clinlake.plans import gold as G
 from clinlake.plans.bronze import bronze
 from clinlake.plans.silver import DEFAULT_EARLY_WINDOW_DAYS, SilverLayer, build_silver
 from clinlake.schemas import DATASETS, GOLD_SCHEMAS, VALIDATED, bronze_columns
+from clinlake.sources.catalog import current_tables, record_tables
 from clinlake.sources.lineage import run_timestamp
 from clinlake.sources.sinks import Lake, export_csv, publish, read_csv_export, read_snapshot, write_parquet
 from clinlake.sources.tables import LazyTables
@@ -50,6 +51,10 @@ class Run:
     def table(self, name: str) -> DataFrame:
         return read_snapshot(self.spark, self.tables[name], self.schemas.get(name))
 
+    def record(self, names: Iterable[str]) -> None:
+        """Make this run's tables the current ones for every later session."""
+        record_tables(self.spark, self.lake.root, {name: (self.tables[name], self.schemas[name]) for name in names})
+
     def bronze(self) -> dict[str, DataFrame]:
         return {d.name: self.table(f"bronze_{d.name}") for d in DATASETS}
 
@@ -57,6 +62,16 @@ class Run:
         return {d.name: self.table(f"silver_{d.name}") for d in DATASETS}
 
 
+def open_run(spark: SparkSession, lake: Lake) -> Run:
+    """A run that continues from the tables stored under the lake's root, whichever session wrote them."""
+    run = Run(spark, lake, run_timestamp())
+    for name, (path, schema) in current_tables(spark, lake.root).items():
+        run.tables[name] = path
+        run.schemas[name] = schema
+        publish(spark, name, path, schema)
+    return run
+
+
 def stage_table(
     spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None
 ) -> DataFrame:
@@ -108,12 +123,13 @@ def ingest_bronze(
     lake: Lake,
     ingested_at_utc: str | None = None,
     run: Run | None = None,
+    allow_empty: bool = False,
 ) -> tuple[Run, DataFrame]:
     """Land the raw tables as Bronze under one run timestamp.
 
     Rows are counted while they are written (an observed metric of the
     write, not a separate scan). The run fails, naming the dataset, when an
-    input has no rows; nothing is published then. Returns the run and a
+    input has no rows, unless ``allow_empty``; nothing is published then. Returns the run and a
     summary with the rows and columns of each Bronze table.
     """
     ts = ingested_at_utc or run_timestamp()
@@ -129,12 +145,13 @@ def ingest_bronze(
         counts[ds.name] = observation.get["rows"]
         paths[name] = (path, df.schema)
     empty = [name for name, n in counts.items() if n == 0]
-    if empty:
+    if empty and not allow_empty:
         raise EmptyInput(f"input dataset {empty[0]!r} has no rows")
     for name, (path, schema) in paths.items():
         run.tables[name] = path
         run.schemas[name] = schema
         publish(spark, name, path, schema)
+    run.record(paths)
     summary = spark.createDataFrame(
         [(ds.name, counts[ds.name], len(bronze_columns(ds))) for ds in DATASETS],
         "dataset string, bronze_records bigint, column_count int",
@@ -160,6 +177,7 @@ def validate_silver(
     for ds in DATASETS:
         written[ds.name] = write_table(run, layer.table(ds.name), "silver", f"silver_{ds.name}")
     quarantine = write_table(run, layer.quarantine(), "quarantine", "quarantine_records")
+    run.record([*(f"silver_{name}" for name in written), "quarantine_records"])
     q_counts = quarantine.groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("quarantine_rows"))
     summary = _count_rows(written, "silver_records").join(q_counts, "dataset", "left")
     return summary.select(
@@ -198,12 +216,15 @@ def write_report(run: Run, name: str, df: DataFrame) -> DataFrame:
 def build_gold(run: Run) -> DataFrame:
     """Build, write, export and publish the four Gold reports.
 
+    Reads the run's Bronze, Silver and quarantine tables only, so it can run
+    alone over stored ones (``open_run``).
     Each report is written as Parquet and as headed CSV in its report order.
     Returns one row per table with its row count.
     """
     spark = run.spark
     frames = gold_frames(spark, run.bronze(), run.silver_tables(), lambda: run.table("quarantine_records"))
     written = {name: write_report(run, name, df) for name, df in frames.items()}
+    run.record(written)
     out = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).cast("bigint").alias("records")).select(F.lit(name).alias("table_name"), "records")
@@ -261,6 +282,7 @@ __all__ = [
     "full_refresh",
     "gold_frames",
     "ingest_bronze",
+    "open_run",
     "read_gold_export",
     "stage_table",
     "stager",

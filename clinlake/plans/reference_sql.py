@@ -189,6 +189,12 @@ _QUARANTINE = " UNION ALL ".join([
     _q_select("protocol_deviations", "unknown_site_id", "f_devs", "NOT site_known"),
 ])
 
+_COMPLETED = "count(*) FILTER (WHERE completion_status = 'completed')"
+_MISSED_OR_OVERDUE = "count(*) FILTER (WHERE completion_status IN ('missed', 'overdue'))"
+_LAYER_ROWS = " UNION ALL ".join(
+    [f"SELECT '{n}' AS dataset, 'bronze' AS layer FROM b_{n} UNION ALL SELECT '{n}', 'silver' FROM s_{n}" for n in _COLUMNS]
+    + ["SELECT dataset, 'quarantine' FROM q"]
+)
 _GOLD = (
     f"q AS ({_QUARANTINE}),\n"
     "subj_counts AS (SELECT study_id, count(subject_id) AS enrolled_subjects,"
@@ -212,9 +218,9 @@ _GOLD = (
     " count(*) FILTER (WHERE completion_status = 'overdue')::BIGINT AS overdue_visits,"
     " count(*) FILTER (WHERE completion_status = 'completed' AND actual_date <= scheduled_date + 3)::BIGINT"
     " AS on_time_completed_visits,"
-    f" {_pct('count(*) FILTER (WHERE completion_status = ' + chr(39) + 'completed' + chr(39) + ')', 'count(*)')}"
+    f" {_pct(_COMPLETED, 'count(*)')}"
     " AS completion_rate_pct,"
-    f" {_pct('count(*) FILTER (WHERE completion_status IN (' + chr(39) + 'missed' + chr(39) + ', ' + chr(39) + 'overdue' + chr(39) + '))', 'count(*)')}"
+    f" {_pct(_MISSED_OR_OVERDUE, 'count(*)')}"
     " AS noncompliance_rate_pct FROM s_visits GROUP BY ALL),\n"
     "t_subjects AS (SELECT study_id, site_id, count(*)::BIGINT AS enrolled_subjects,"
     " count(*) FILTER (WHERE subject_status = 'screen_failed')::BIGINT AS screen_failed_subjects,"
@@ -246,17 +252,10 @@ _GOLD = (
     f" + {{wb}} * coalesce({_ratio('screen_failed_subjects', 'enrolled_subjects')}, 0)"
     f" + {{wc}} * coalesce({_ratio('protocol_deviations', 'total_visits')}, 0), 1) AS operational_risk_score"
     " FROM risk_base),\n"
-    "counts AS ("
-    "SELECT 'lab_results' AS dataset, (SELECT count(*) FROM b_lab_results) AS b,"
-    " (SELECT count(*) FROM s_lab_results) AS s UNION ALL "
-    "SELECT 'protocol_deviations', (SELECT count(*) FROM b_protocol_deviations),"
-    " (SELECT count(*) FROM s_protocol_deviations) UNION ALL "
-    "SELECT 'sites', (SELECT count(*) FROM b_sites), (SELECT count(*) FROM s_sites) UNION ALL "
-    "SELECT 'studies', (SELECT count(*) FROM b_studies), (SELECT count(*) FROM s_studies) UNION ALL "
-    "SELECT 'subjects', (SELECT count(*) FROM b_subjects), (SELECT count(*) FROM s_subjects) UNION ALL "
-    "SELECT 'visits', (SELECT count(*) FROM b_visits), (SELECT count(*) FROM s_visits)),\n"
-    "g_audit AS (SELECT c.dataset, c.b::BIGINT AS bronze_records, c.s::BIGINT AS silver_records,"
-    " (SELECT count(*) FROM q WHERE q.dataset = c.dataset)::BIGINT AS quarantine_rule_violations FROM counts c)"
+    f"layer_rows AS ({_LAYER_ROWS}),\n"
+    "g_audit AS (SELECT dataset, count(*) FILTER (WHERE layer = 'bronze') AS bronze_records,"
+    " count(*) FILTER (WHERE layer = 'silver') AS silver_records,"
+    " count(*) FILTER (WHERE layer = 'quarantine') AS quarantine_rule_violations FROM layer_rows GROUP BY dataset)"
 )
 
 
@@ -559,6 +558,86 @@ CORRECTION_BATCH = _with() + (
     " 'EDC_v2' AS source_system, 'True' AS is_late_arriving FROM allrows"
 )
 
+# Following up records -------------------------------------------------------
+
+_SITE_RECORDS = (
+    "site_records AS (SELECT 'subjects' AS dataset, site_id, study_id, source_file, ingestion_date FROM s_subjects"
+    " UNION ALL SELECT 'visits', site_id, study_id, source_file, ingestion_date FROM s_visits"
+    " UNION ALL SELECT 'protocol_deviations', site_id, study_id, source_file, ingestion_date FROM s_protocol_deviations)"
+)
+REPORT_LINEAGE = _with() + _SITE_RECORDS + (
+    " SELECT site_id, 'sites' AS dataset, source_file, ingestion_date, 1::BIGINT AS records FROM s_sites"
+    " UNION ALL SELECT r.site_id, r.dataset, r.source_file, r.ingestion_date, count(*) FROM site_records r"
+    " JOIN s_sites s ON r.site_id = s.site_id AND r.study_id = s.study_id GROUP BY ALL"
+)
+UNREPORTED_RECORDS = _with() + _SITE_RECORDS + (
+    " SELECT r.dataset, r.site_id, count(*) AS silver_records,"
+    " count(*) FILTER (WHERE r.study_id = s.study_id) AS reported_records,"
+    " count(*) FILTER (WHERE r.study_id IS NULL) AS null_study_records,"
+    " count(*) FILTER (WHERE r.study_id <> s.study_id OR (r.study_id IS NOT NULL AND s.study_id IS NULL))"
+    " AS other_study_records"
+    " FROM site_records r LEFT JOIN s_sites s ON r.site_id = s.site_id GROUP BY r.dataset, r.site_id"
+)
+VISIT_FOLLOWUP_LIST = _with() + (
+    "late AS (SELECT DISTINCT subject_id FROM s_visits WHERE completion_status IN ('overdue', 'missed'))"
+    " SELECT s.subject_id, any_value(s.site_id) AS site_id, any_value(s.study_id) AS study_id,"
+    " any_value(s.subject_status) AS subject_status,"
+    " count(*) FILTER (WHERE v.completion_status = 'overdue') AS overdue_visits,"
+    " count(*) FILTER (WHERE v.completion_status = 'missed') AS missed_visits,"
+    " min(v.scheduled_date) FILTER (WHERE v.completion_status = 'overdue') AS first_overdue_date,"
+    " max(v.actual_date) FILTER (WHERE v.completion_status = 'completed') AS last_completed_date"
+    " FROM s_subjects s JOIN late USING (subject_id) JOIN s_visits v ON v.subject_id = s.subject_id GROUP BY s.subject_id"
+)
+SUBJECT_VISIT_COMPLETENESS = _with() + (
+    "plan AS (SELECT ['Screening', 'Baseline', 'Week 4', 'Week 8', 'Week 12'] AS names),"
+    " planned AS (SELECT s.*, CASE WHEN subject_status = 'screen_failed' THEN names[1:1]"
+    " WHEN subject_status = 'withdrawn' THEN names[1:2] ELSE names END AS planned FROM s_subjects s, plan),"
+    " had AS (SELECT subject_id, list(visit_name) AS had FROM s_visits GROUP BY subject_id),"
+    " joined AS (SELECT p.*, coalesce(had, []) AS had FROM planned p LEFT JOIN had ON p.subject_id = had.subject_id),"
+    " compared AS (SELECT *, list_filter(planned, lambda n: NOT list_contains(had, n)) AS missing FROM joined)"
+    " SELECT subject_id, site_id, study_id, subject_status, len(planned) AS planned_visits, len(had) AS recorded_visits,"
+    " len(missing) AS missing_visits,"
+    " len(list_filter(had, lambda n: n IS NULL OR NOT list_contains(planned, n))) AS unplanned_visits,"
+    " missing AS missing_visit_names FROM compared"
+)
+REJECTED_SUBJECT_IMPACT = _with() + f"q AS ({_QUARANTINE})," + (
+    " details AS (UNPIVOT (SELECT subject_id, coalesce(age_band, '~') AS age_band,"
+    " coalesce(consent_date::VARCHAR, '~') AS consent_date, coalesce(sex, '~') AS sex, coalesce(site_id, '~') AS site_id,"
+    " coalesce(study_id, '~') AS study_id, coalesce(subject_status, '~') AS subject_status FROM c_subjects)"
+    " ON age_band, consent_date, sex, site_id, study_id, subject_status INTO NAME detail VALUE value),"
+    " differing AS (SELECT subject_id, detail FROM details GROUP BY ALL HAVING count(DISTINCT value) > 1),"
+    " rejected AS (SELECT subject_id, count(*) AS copies FROM c_subjects WHERE subject_id IS NOT NULL"
+    " AND subject_id NOT IN (SELECT subject_id FROM subject_keys) GROUP BY subject_id)"
+    " SELECT subject_id, copies,"
+    " (SELECT list(DISTINCT failure_rule ORDER BY failure_rule) FROM q"
+    " WHERE q.dataset = 'subjects' AND q.subject_id = r.subject_id) AS failure_rules,"
+    " coalesce((SELECT list(detail ORDER BY detail) FROM differing d WHERE d.subject_id = r.subject_id), [])"
+    " AS differing_columns,"
+    " (SELECT count(*) FROM b_visits v WHERE v.subject_id = r.subject_id) AS visit_lines,"
+    " (SELECT count(*) FROM b_lab_results l WHERE l.subject_id = r.subject_id) AS lab_lines FROM rejected r"
+)
+
+
+def _until(sql: str, batch: str) -> str:
+    """The query ``sql`` over the dated batches up to ``batch`` only."""
+    for name in _COLUMNS:
+        sql = sql.replace(f" FROM {name})", f" FROM {name} WHERE {_BATCH} <= '{batch}')")
+    return sql
+
+
+SITE_RISK_CHANGES = (
+    "SELECT site_id, b.overdue_visits AS overdue_before, a.overdue_visits AS overdue_after,"
+    " b.operational_risk_score AS score_before, a.operational_risk_score AS score_after,"
+    " round(a.operational_risk_score - b.operational_risk_score, 1) AS score_change"
+    f" FROM ({_until(GOLD_SITE_OPERATIONAL_RISK, '2026-07-01')}) b"
+    f" FULL JOIN ({GOLD_SITE_OPERATIONAL_RISK}) a USING (site_id)"
+)
+GOLD_FROM_STORED_LAYERS = (
+    "SELECT dataset, a.bronze_records, coalesce(b.silver_records, 0) AS silver_records,"
+    " coalesce(b.quarantine_rule_violations, 0) AS quarantine_rule_violations"
+    f" FROM ({GOLD_DATA_QUALITY_AUDIT}) a LEFT JOIN ({_until(GOLD_DATA_QUALITY_AUDIT, '2026-07-31')}) b USING (dataset)"
+)
+
 # Bronze -------------------------------------------------------------------
 
 BRONZE_STUDIES = _with() + "x AS (SELECT 1) SELECT * FROM b_studies"

@@ -6,10 +6,10 @@ checked against the subjects that survived. Each validated dataset becomes
 one flagged DataFrame (its rows plus the names of the rules they fail); the
 Silver table and that dataset's quarantine rows are both cut from it.
 
-Shuffles: one aggregate per key policy (site keys, subject id counts, visit
-versions) and one join per foreign-key check. All of them are combined
-map-side or joined against one row per key, so a hot site or the null key
-stays cheap.
+Shuffles: one aggregate per key policy (site keys, subject id counts), one
+join per foreign-key check and one window over the versions of each visit id.
+Aggregates are combined map-side and joins meet one row per key, so a hot
+site or the null key stays cheap.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import format_date, bool_text, late_flag, normalize_status, parse_date
-from clinlake.operators.dedup import keep_first, resolve_versions
+from clinlake.operators.dedup import keep_first
 from clinlake.operators.keys import distinct_keys, with_key_count, with_key_match
 from clinlake.operators.rules import FAILED, Rule, accepted, failures, flag
 from clinlake.schemas import BY_NAME, QUARANTINE_COLUMNS, VALIDATED, Dataset, bronze_columns
@@ -129,40 +129,30 @@ def flag_visits(
     return flag(df, visit_rules(early_window_days)).drop("_subject_known", "_site_known")
 
 
-def resolve_visits(valid_visits: DataFrame) -> DataFrame:
-    """One row per visit id: ``versions`` and the winning row as ``winner``.
+def visit_versions(flagged_visits: DataFrame) -> DataFrame:
+    """Every visit line with ``is_valid``, ``versions`` and ``is_winner``.
 
-    A single aggregate gives both the Silver row (the winner) and what the
-    superseded-version check needs (the count and the winner's identity).
+    ``versions`` is the number of valid lines of the visit id (of invalid
+    ones, for an invalid line), and the winner is the valid line that sorts
+    first by precedence. One window per visit id gives both, so Silver and
+    the quarantine are cut from the same rows without joining them back.
     """
-    return resolve_versions(valid_visits, "visit_id", visit_precedence())
+    lines = flagged_visits.withColumn("is_valid", F.size(FAILED) == 0)
+    ranked = Window.partitionBy("visit_id", "is_valid").orderBy(*visit_precedence())
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lines.withColumns({
+        "versions": F.count(F.lit(1)).over(whole),
+        "is_winner": F.col("is_valid") & (F.row_number().over(ranked) == 1),
+    })
 
 
-def silver_visits(resolved: DataFrame) -> DataFrame:
-    cols = bronze_columns(BY_NAME["visits"])
-    return resolved.select(*[F.col(f"winner.{c}").alias(c) for c in cols])
+def silver_visits(versions: DataFrame) -> DataFrame:
+    return versions.where("is_valid and is_winner").select(*bronze_columns(BY_NAME["visits"]))
 
 
-def repeated_visits(resolved: DataFrame) -> DataFrame:
-    """Visit ids with two or more valid versions, with the winner's identity."""
-    return resolved.where(F.col("versions") > 1).select(
-        F.col("visit_id").alias("_dup_visit_id"),
-        "versions",
-        F.col("winner.source_file").alias("winner_source_file"),
-        F.col("winner.source_line").alias("winner_source_line"),
-    )
-
-
-def superseded_versions(valid_visits: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every valid version of a repeated visit id, with ``versions`` and ``is_winner``."""
-    dups = repeated_visits(resolved)
-    joined = valid_visits.join(dups, valid_visits["visit_id"].eqNullSafe(dups["_dup_visit_id"]), "inner")
-    is_winner = (F.col("source_file") == F.col("winner_source_file")) & (
-        F.col("source_line") == F.col("winner_source_line")
-    )
-    return joined.withColumn("is_winner", is_winner).drop(
-        "_dup_visit_id", "winner_source_file", "winner_source_line"
-    )
+def superseded_versions(versions: DataFrame) -> DataFrame:
+    """Every valid version of a repeated visit id, the winner included."""
+    return versions.where("is_valid and versions > 1")
 
 
 def invalid_lab_status() -> Column:
@@ -226,7 +216,7 @@ def quarantine_rows(rows: DataFrame, dataset: str, rule: str | None = None) -> D
 
 def rule_failures(flagged: DataFrame, dataset: str) -> DataFrame:
     """Quarantine rows of one flagged dataset: one per (row, failed rule)."""
-    return quarantine_rows(failures(flagged.drop(*[c for c in ("copies",) if c in flagged.columns])), dataset)
+    return quarantine_rows(failures(flagged), dataset)
 
 
 class SilverLayer:
@@ -256,12 +246,11 @@ class SilverLayer:
 
     @cached_property
     def flagged_visits(self) -> DataFrame:
-        flagged = flag_visits(self._bronze["visits"], self._valid_subjects, self._known_sites, self._early_window_days)
-        return self._stage("flagged_visits", flagged)
+        return flag_visits(self._bronze["visits"], self._valid_subjects, self._known_sites, self._early_window_days)
 
     @cached_property
-    def resolved_visits(self) -> DataFrame:
-        return self._stage("resolved_visits", resolve_visits(accepted(self.flagged_visits)))
+    def visit_versions(self) -> DataFrame:
+        return self._stage("visit_versions", visit_versions(self.flagged_visits))
 
     @cached_property
     def flagged_lab_results(self) -> DataFrame:
@@ -285,7 +274,7 @@ class SilverLayer:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return silver_visits(self.resolved_visits)
+        return silver_visits(self.visit_versions)
 
     @cached_property
     def lab_results(self) -> DataFrame:
@@ -302,10 +291,11 @@ class SilverLayer:
         """Every rejected or superseded row of the given validated datasets, once per failed rule."""
         parts = []
         for dataset in datasets:
-            parts.append(rule_failures(getattr(self, f"flagged_{dataset}"), dataset))
             if dataset == "visits":
-                superseded = superseded_versions(accepted(self.flagged_visits), self.resolved_visits)
-                parts.append(quarantine_rows(superseded.drop("versions", "is_winner"), dataset, DUPLICATE_VISIT_ID))
+                parts.append(rule_failures(self.visit_versions, dataset))
+                parts.append(quarantine_rows(superseded_versions(self.visit_versions), dataset, DUPLICATE_VISIT_ID))
+            else:
+                parts.append(rule_failures(getattr(self, f"flagged_{dataset}"), dataset))
         return reduce(DataFrame.unionByName, parts)
 
 

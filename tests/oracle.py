@@ -24,6 +24,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):

@@ -29,6 +29,13 @@ LAZY = {
     "deviation_category_summary": (E.deviation_category_summary, R.DEVIATION_CATEGORY_SUMMARY),
     "monthly_enrolment_trend": (E.monthly_enrolment_trend, R.MONTHLY_ENROLMENT_TREND),
     "batch_freshness": (E.batch_freshness, R.BATCH_FRESHNESS),
+    "report_lineage": (E.report_lineage, R.REPORT_LINEAGE),
+    "unreported_records": (E.unreported_records, R.UNREPORTED_RECORDS),
+    "visit_followup_list": (E.visit_followup_list, R.VISIT_FOLLOWUP_LIST),
+    "subject_visit_completeness": (E.subject_visit_completeness, R.SUBJECT_VISIT_COMPLETENESS),
+    "rejected_subject_impact": (E.rejected_subject_impact, R.REJECTED_SUBJECT_IMPACT),
+    "site_risk_changes": (E.site_risk_changes, R.SITE_RISK_CHANGES),
+    "gold_from_stored_layers": (E.gold_from_stored_layers, R.GOLD_FROM_STORED_LAYERS),
     "site_risk_custom_weights": (E.site_risk_custom_weights, R.SITE_RISK_CUSTOM_WEIGHTS),
     "site_subject_totals": (E.site_subject_totals, R.SITE_SUBJECT_TOTALS),
     "site_visit_totals": (E.site_visit_totals, R.SITE_VISIT_TOTALS),
