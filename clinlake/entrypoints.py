@@ -28,6 +28,7 @@ from clinlake.plans import silver as SV
 from clinlake.plans.bronze import batch_dates, bronze, bronze_tables
 from clinlake.schemas import DATASETS
 from clinlake.sources import lineage
+from clinlake.sources.csv_files import read_csv_dataset
 from clinlake.sources.lineage import run_id, run_timestamp
 from clinlake.sources.sinks import Lake, default_lake
 from clinlake.sources.tables import LazyTables, read_raw_table
@@ -340,6 +341,12 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.report_order("gold_data_quality_audit", refresh(spark, source_dir).table("gold_data_quality_audit"))
 
 
+def refresh_from_files(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Refresh every layer from the CSV files under ``landing_root`` and report what became of each file's lines."""
+    raw = {ds.name: read_csv_dataset(spark, landing_root, ds, multiline=True) for ds in DATASETS}
+    return P.file_outcomes(P.full_refresh(spark, raw, default_lake(spark)))
+
+
 def gold_from_stored_layers(spark: SparkSession, source_dir: str, silver_until: str = "2026-07-31") -> DataFrame:
     """Run the layers in separate sessions that share only the lake's folder.
 

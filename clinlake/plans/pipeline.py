@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -251,6 +252,23 @@ def read_gold_export(run: Run, name: str) -> DataFrame:
     return read_csv_export(run.spark, run.csv_exports[name], GOLD_SCHEMAS[name])
 
 
+def file_outcomes(run: Run) -> DataFrame:
+    """Per landed file: its Bronze lines, the Silver rows from it and its quarantine rows."""
+    file = ["dataset", "source_file", "ingestion_date"]
+    layers = {"bronze_records": run.bronze(), "silver_records": run.silver_tables()}
+    counted = [
+        df.groupBy(F.lit(name).alias("dataset"), "source_file", "ingestion_date").agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_layer", F.lit(layer))
+        for layer, tables in layers.items() for name, df in tables.items()
+    ]
+    quarantined = run.table("quarantine_records").groupBy(*file).agg(F.count(F.lit(1)).alias("_rows"))
+    counted.append(quarantined.withColumn("_layer", F.lit("quarantine_rows")))
+    return reduce(DataFrame.unionByName, counted).groupBy(*file).agg(*[
+        F.coalesce(F.sum(F.when(F.col("_layer") == layer, F.col("_rows"))), F.lit(0)).cast("bigint").alias(layer)
+        for layer in (*layers, "quarantine_rows")
+    ])
+
+
 def catalog(run: Run) -> DataFrame:
     """Every table the run published, with its layer and row count."""
     out = None
@@ -279,6 +297,7 @@ __all__ = [
     "VALIDATED",
     "build_gold",
     "catalog",
+    "file_outcomes",
     "full_refresh",
     "gold_frames",
     "ingest_bronze",

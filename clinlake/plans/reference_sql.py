@@ -638,6 +638,16 @@ GOLD_FROM_STORED_LAYERS = (
     f" FROM ({GOLD_DATA_QUALITY_AUDIT}) a LEFT JOIN ({_until(GOLD_DATA_QUALITY_AUDIT, '2026-07-31')}) b USING (dataset)"
 )
 
+FILE_OUTCOMES = _with() + f"q AS ({_QUARANTINE}), file_rows AS (" + " UNION ALL ".join(
+    [f"SELECT '{n}' AS dataset, source_file, ingestion_date, '{layer}' AS layer FROM {prefix}_{n}"
+     for n in _COLUMNS for layer, prefix in (("bronze", "b"), ("silver", "s"))]
+    + ["SELECT dataset, source_file, ingestion_date, 'quarantine' FROM q"]
+) + (
+    ") SELECT dataset, source_file, ingestion_date, count(*) FILTER (WHERE layer = 'bronze') AS bronze_records,"
+    " count(*) FILTER (WHERE layer = 'silver') AS silver_records,"
+    " count(*) FILTER (WHERE layer = 'quarantine') AS quarantine_rows FROM file_rows GROUP BY ALL"
+)
+
 # Bronze -------------------------------------------------------------------
 
 BRONZE_STUDIES = _with() + "x AS (SELECT 1) SELECT * FROM b_studies"
