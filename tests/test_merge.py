@@ -65,6 +65,18 @@ def test_arrival_order_does_not_matter(spark, scratch):
     assert _rows(merger.quarantine()) == _rows(_visits_quarantine(layer))
 
 
+def test_compaction_changes_no_result(spark, scratch):
+    bronze = bronze_frames(spark)
+    layer = SV.build_silver(bronze)
+    subjects, sites = SV.subject_keys(layer.subjects), SV.site_keys(bronze["sites"])
+    merger = VM.VisitMerge(spark, f"{scratch}/state")
+    for batch in VM.batches_in_order(bronze["visits"]):
+        assert merger.merge(VM.batch_rows(bronze["visits"], batch), batch, subjects, sites)
+        merger.compact()
+    assert _rows(merger.silver_visits()) == _rows(layer.visits)
+    assert _rows(merger.quarantine()) == _rows(_visits_quarantine(layer))
+
+
 def test_batches_in_order_puts_undated_last(spark):
     df = spark.createDataFrame([("2026-07-08",), (None,), ("2026-07-01",), ("2026-07-08",)], "ingestion_date string")
     assert VM.batches_in_order(df) == ["2026-07-01", "2026-07-08", None]
