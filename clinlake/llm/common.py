@@ -15,6 +15,9 @@ from clinlake.sources.sinks import scratch_root
 # A word is a run of anything but ASCII white space, which is also how bytes.split() cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Whether Spark removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -28,11 +31,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     costs a read of its files, not the work behind them. Spark removes the
     files when nothing refers to them any more, if
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+
+    The shuffles behind the stored table are of no more use, so their files are
+    removed at once and don't add up on the executors' disks.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(scratch_root(df.sparkSession))
-    return df.checkpoint()
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # The setting holds for frames made under it, hence the select.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:

@@ -228,7 +228,8 @@ def deduplicate_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
     """
     lines = checkpointed(_distinct_lines(documents, min_words))
     candidates = checkpointed(_candidates(documents, lines, min_words))
-    kept = lines.join(_near_repeats(candidates), ["high", "low"], "left_anti")
+    repeats = checkpointed(_near_repeats(candidates))
+    kept = lines.join(repeats, ["high", "low"], "left_anti")
     kept = kept.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list("low").alias("_kept_lines"))
 
     def work(batch: pa.RecordBatch) -> dict:
