@@ -1,9 +1,9 @@
 """Mixing sources to target weights with a multivariate-hypergeometric splitting tree.
 
 Every source gets a share of all words by its weight, at most a fixed multiple
-of its own size. Its documents are put in a random order and cut into blocks;
-the mix takes whole passes over the blocks, then as much of a last pass as the
-target needs. A binary tree then splits the exact number of blocks per source
+of its own size. Its documents are put in a random order and cut into blocks,
+many even for a small source; the mix takes whole passes over the blocks, then
+as much of a last pass as the target needs. A binary tree then splits the exact number of blocks per source
 among the output shards: at each node, the left half gets as many blocks of
 each source as a draw without replacement would give it. The shards draw their
 blocks in order, so none is drawn twice, and each shard is shuffled by itself.
@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.common import WORD, checkpointed
 
+# Every source is cut into this many blocks at least, so that all shards can share it.
+LEAST_BLOCKS = 64
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
     """Target words per source.
@@ -123,7 +126,8 @@ def plan_mix(
     Returns one row per row of ``documents``: ``doc_id``, ``source``, ``size``
     (its words), ``source_size``, ``target`` (of its source), ``copies`` (the
     shards that get it, one entry per copy) and ``mark``, a hash that tells
-    texts with the same ``doc_id`` apart.
+    texts with the same ``doc_id`` apart. ``block_words`` is the most that a
+    block holds on average; small sources have smaller blocks.
 
     A null text has no words; a null source is a source of its own, the last
     one. Documents without words never count towards a target. Repeated rows
@@ -142,7 +146,7 @@ def plan_mix(
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(F.lit(0))
     targets = targets.withColumn("whole", whole.cast("int")).withColumn(
         "rest", F.col("target") - F.col("whole") * F.col("source_size")
-    ).withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))).withColumnRenamed("source", "_source")
+    ).withColumn("blocks", F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("source_size") / block_words))).withColumnRenamed("source", "_source")
     placed = sized.join(targets, sized["source"].eqNullSafe(targets["_source"])).drop("_source").withColumn(
         "block", F.pmod("mark", "blocks")
     )
@@ -151,27 +155,48 @@ def plan_mix(
         placed.groupBy("source_no", "block", "whole", "rest").agg(F.sum("size").alias("words"))
         .withColumn("rest", F.col("rest") - F.coalesce(F.sum("words").over(ahead), F.lit(0)))
     )
-    # The last pass takes whole blocks while they fit. The first that doesn't
-    # fit is filled with the documents that still do, the largest first.
-    split = blocks.where("rest > 0 and rest < words").select("source_no", "block", "rest")
-    members = placed.drop("rest").where("size > 0").join(split, ["source_no", "block"])
-    fill = """
-        aggregate(reverse(sort_array(members)), named_struct('room', rest, 'marks', cast(array() as array<bigint>)),
-            (s, m) -> if(abs(s.room - m.size) <= abs(s.room),
-                named_struct('room', s.room - m.size, 'marks', array_append(s.marks, m.mark)), s)
-        ).marks
+    # The last pass takes whole blocks while they fit, and of the first that
+    # doesn't, the documents that come first by hash, whatever their size.
+    blocks = blocks.withColumn("split", F.expr("rest > 0 and rest < words"))
+    room = F.max(F.when(F.col("split"), F.col("rest"))).over(W.partitionBy("source_no"))
+    near = blocks.withColumn("room", room).where(F.col("split") | (F.col("room").isNotNull() & F.col("rest").between(-block_words, 0)))
+    members = placed.where("size > 0").select("source_no", "block", "mark", "size").join(
+        near.select("source_no", "block", "room"), ["source_no", "block"]
+    ).groupBy("source_no", "room", "block", "mark").agg(F.sum("size").cast("double").alias("size"))
+    members = members.withColumn("through", F.sum("size").over(W.partitionBy("source_no").orderBy("block", "mark")))
+    fits, place = F.col("through") <= F.col("room"), F.struct("block", "mark")
+    # Sizes only close the gap that is left, which is less than one document:
+    # with the largest that fit, from up to ``block_words`` further on, and with
+    # the smallest of the others if that comes nearer.
+    close = """
+        aggregate(reverse(sort_array(others)),
+            named_struct('gap', gap, 'taken', first, 'over', cast(null as struct<size: double, place: struct<block: bigint, mark: bigint>>)),
+            (s, m) -> if(m.size <= s.gap,
+                named_struct('gap', s.gap - m.size, 'taken', array_append(s.taken, m.place), 'over', s.over),
+                named_struct('gap', s.gap, 'taken', s.taken, 'over', m)),
+            s -> if(s.over.size < 2 * s.gap, array_append(s.taken, s.over.place), s.taken))
     """
-    partial = members.groupBy("source_no", "block", "rest").agg(
-        F.collect_list(F.struct(F.col("size").cast("double").alias("size"), "mark")).alias("members")
-    ).select("source_no", "block", F.expr(fill).alias("marks"))
+    partial = members.groupBy("source_no", "room").agg(
+        F.collect_list(F.when(fits, place)).alias("first"),
+        F.collect_list(F.when(~fits, F.struct("size", place.alias("place")))).alias("others"),
+        (F.col("room") - F.coalesce(F.max(F.when(fits, F.col("through"))), F.lit(0.0))).alias("gap"),
+    ).select("source_no", F.explode(F.expr(close)).alias("place")).groupBy("source_no", "place.block").agg(
+        F.collect_list("place.mark").alias("marks")
+    )
     last = F.when(F.col("rest") > 0, F.array("whole")).otherwise(F.array().cast("array<int>"))
-    passes = blocks.select("source_no", "block", "whole", F.explode(F.concat(
+    passes = blocks.select("source_no", "block", "whole", "split", F.explode(F.concat(
         F.when(F.col("whole") > 0, F.sequence(F.lit(0), F.col("whole") - 1)).otherwise(F.array().cast("array<int>")), last
     )).alias("pass"))
-    dealt = _deal_blocks(passes, shards, seed).groupBy("source_no", "block").agg(
-        F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("places")
-    ).join(partial, ["source_no", "block"], "left")
-    taken = F.expr("transform(filter(places, p -> p.pass < whole or marks is null or array_contains(marks, mark)), p -> p.shard)")
+    dealt = checkpointed(_deal_blocks(passes, shards, seed))
+    # What the last pass takes in part goes to the shard of the block that it splits.
+    in_part = F.expr("split and pass = whole")
+    ends = dealt.where(in_part).select("source_no", F.col("shard").alias("end"))
+    places = dealt.where(~in_part).groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("places"))
+    dealt = places.join(partial.join(ends, "source_no"), ["source_no", "block"], "full")
+    taken = F.expr("""
+        concat(coalesce(places.shard, cast(array() as array<int>)),
+            if(array_contains(marks, mark), array(end), cast(array() as array<int>)))
+    """)
     return placed.join(dealt, ["source_no", "block"], "left").select(
         "doc_id", "source", "size", "source_size", "target",
         F.coalesce(taken, F.array().cast("array<int>")).alias("copies"), "mark",

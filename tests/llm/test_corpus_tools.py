@@ -156,3 +156,17 @@ def test_mix_meets_its_targets(spark):
     assert copies == Counter((d, s) for d, r in plan.items() for s in r["copies"] if r["size"])
     again = {r["doc_id"]: r["copies"] for r in mixing.plan_mix(table.repartition(7), **options).collect()}
     assert again == {d: r["copies"] for d, r in plan.items()}
+
+
+def test_small_sources_are_drawn_at_random_and_shared_by_the_shards(spark):
+    rng = random.Random(4)
+    # Source "a" has the smallest weight, so about a third of its words are taken.
+    rows = [(i, " ".join("w" * rng.choice([5, 10, 20, 400])), "abc"[i % 3]) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    plan = [r for r in mixing.plan_mix(table, shard_words=40_000).collect() if r["source"] == "a"]
+    share = plan[0]["target"] / plan[0]["source_size"]
+    for size in {r["size"] for r in plan}:
+        same = [len(r["copies"]) for r in plan if r["size"] == size]
+        assert abs(sum(same) / len(same) - share) < 0.17
+    assert abs(sum(r["size"] * len(r["copies"]) for r in plan) - plan[0]["target"]) <= 5
+    assert len({s for r in plan for s in r["copies"]}) > 2
