@@ -22,7 +22,8 @@ from clinlake.llm.common import attach, map_batches, texts, with_columns
 LONG = T.LongType()
 # One random 16-bit number per byte value, from a fixed seed: texts cut in different runs must match.
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, dtype=np.uint16)
-CHUNK = 32
+# Short chunks, so that those at a passage's ends leave enough whole ones between them.
+CHUNK = 16
 
 
 def chunk_ends(text: bytes, mean: int = CHUNK) -> list[int]:
@@ -104,7 +105,7 @@ def _stretches(repeated: list[bool], ends: list[int], least: int) -> list[tuple[
 def deduplicate_substrings(documents: DataFrame, min_bytes: int = 96) -> DataFrame:
     """Cut out of every text the passages that an earlier document holds already.
 
-    A passage is found if its whole chunks (32 bytes on average) cover
+    A passage is found if its whole chunks (16 bytes on average) cover
     ``min_bytes`` or more; a common phrase or short line stays. The chunk at
     either end of a passage, which is part of other text too, stays as well.
     The document with the smallest ``doc_id`` keeps a passage, and within a

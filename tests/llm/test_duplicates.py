@@ -94,13 +94,24 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert all(rows[i]["text"] == t and not rows[i]["n_removed_chars"] and rows[i]["n_shared_chars"] for i, t in docs)
     assert all(rows[i]["text"] == t and not rows[i]["n_shared_chars"] for i, t in clean.items())
     caught = [i for i, _ in later if rows[i]["n_removed_chars"]]
-    assert len(caught) >= 39
+    assert len(caught) == 40
     for i in caught:
         row = rows[i]
         assert len(row["text"]) + row["n_removed_chars"] == len(texts[i])
         # Only text of the passage is gone, and little of it is left.
         assert texts[i].startswith(row["text"][:100]) and texts[i].endswith(row["text"][-150:])
-    assert sum(rows[i]["n_removed_chars"] for i in caught) > 0.6 * sum(map(len, passages))
+    assert sum(rows[i]["n_removed_chars"] for i in caught) > 0.8 * sum(map(len, passages))
+
+
+def test_passages_of_fifty_words_have_enough_whole_chunks():
+    rng = random.Random(10)
+    missed = 0
+    for _ in range(3000):
+        passage = "".join(rng.choices("abcdefghij ", k=280)).encode()
+        # The first 15 ends may depend on what stands before, and the last one is the text's.
+        ends = [e for e in substring_dedup.chunk_ends(passage)[:-1] if e >= 16]
+        missed += not ends or ends[-1] - ends[0] < 96
+    assert missed <= 6
 
 
 def test_exact_copy_is_emptied(spark):
