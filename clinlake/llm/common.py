@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -79,7 +79,13 @@ def with_columns(df: DataFrame, **columns: T.DataType) -> T.StructType:
     return T.StructType(kept + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def attach(documents: DataFrame, found: DataFrame, key: str = "doc_id", how: str = "left") -> DataFrame:
-    """Join what was ``found`` per document to the documents; null ids match each other."""
-    other = found.withColumnRenamed(key, "_found_key")
-    return documents.join(other, documents[key].eqNullSafe(F.col("_found_key")), how).drop("_found_key")
+def unnamed_mark() -> Column:
+    """A hash of the text where ``doc_id`` is null, else null: documents without an id are told apart by their text."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+
+
+def attach(documents: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+    """Join what was ``found`` per ``doc_id`` and ``unnamed`` (see :func:`unnamed_mark`) to the documents."""
+    other = found.withColumnsRenamed({"doc_id": "_found_key", "unnamed": "_found_mark"})
+    same = F.col("doc_id").eqNullSafe(F.col("_found_key")) & unnamed_mark().eqNullSafe(F.col("_found_mark"))
+    return documents.join(other, same, how).drop("_found_key", "_found_mark")

@@ -20,11 +20,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import attach, checkpointed, map_batches, texts, with_columns
+from clinlake.llm.common import attach, checkpointed, map_batches, texts, unnamed_mark, with_columns
 
 LONG = T.LongType()
 REPLACED, CUT, WHOLE = 0, 1, 2
@@ -84,6 +84,11 @@ def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
     return longer[start + 1 :] == shorter[start:]
 
 
+def _place() -> Column:
+    """Where a line stands, in the order of the corpus: documents without an id come last, by their mark."""
+    return F.struct("unnamed", "doc_id", "line")
+
+
 def _distinct_lines(documents: DataFrame, min_words: int) -> DataFrame:
     """Each different line once: digest, half keys and its first place."""
 
@@ -98,15 +103,16 @@ def _distinct_lines(documents: DataFrame, min_words: int) -> DataFrame:
                     low.append(digest[1])
                     numbers.append(number)
                     halves.append(half_keys(words) if len(words) >= min_words else [])
-        at = batch.column("doc_id").take(pa.array(rows, pa.int64()))
-        return {"high": high, "low": low, "doc_id": at, "line": numbers, "halves": halves}
+        at = pa.array(rows, pa.int64())
+        owner = {name: batch.column(name).take(at) for name in ("doc_id", "unnamed")}
+        return owner | {"high": high, "low": low, "line": numbers, "halves": halves}
 
     schema = T.StructType([
-        T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"],
+        T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"], T.StructField("unnamed", LONG),
         T.StructField("line", LONG), T.StructField("halves", T.ArrayType(LONG)),
     ])
-    lines = map_batches(documents.select("doc_id", "text"), work, schema)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line")
+    lines = map_batches(documents.select("doc_id", "text", unnamed_mark().alias("unnamed")), work, schema)
+    place = _place()
     return lines.groupBy("high", "low").agg(F.min(F.struct(place.alias("place"), "halves")).alias("first")).select(
         "high", "low", "first.place", "first.halves"
     )
@@ -118,10 +124,10 @@ def _candidates(documents: DataFrame, lines: DataFrame, min_words: int) -> DataF
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     side = F.col("half").bitwiseAND(F.lit(1)).cast("int")
     chosen = halves.join(shared, "half").groupBy("high", "low", "place").agg(F.min(side).alias("least"), F.max(side).alias("most"))
-    wanted = chosen.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+    wanted = chosen.groupBy("place.doc_id", "place.unnamed").agg(
         F.collect_list(F.struct("high", "low", "place.line", "least", "most")).alias("_wanted")
     )
-    holders = attach(documents.select("doc_id", "text"), wanted, how="inner")
+    holders = attach(documents.select("doc_id", "text", unnamed_mark().alias("unnamed")), wanted, how="inner")
 
     def work(batch: pa.RecordBatch) -> dict:
         rows, high, low, numbers, found, least, most = [], [], [], [], [], [], []
@@ -137,15 +143,16 @@ def _candidates(documents: DataFrame, lines: DataFrame, min_words: int) -> DataF
                     found.append(b" ".join(words))
                     least.append(want["least"])
                     most.append(want["most"])
-        at = batch.column("doc_id").take(pa.array(rows, pa.int64()))
-        return {"high": high, "low": low, "doc_id": at, "line": numbers, "words": found, "least": least, "most": most}
+        at = pa.array(rows, pa.int64())
+        owner = {name: batch.column(name).take(at) for name in ("doc_id", "unnamed")}
+        return owner | {"high": high, "low": low, "line": numbers, "words": found, "least": least, "most": most}
 
     schema = T.StructType([
-        T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"],
+        T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"], T.StructField("unnamed", LONG),
         T.StructField("line", LONG), T.StructField("words", T.BinaryType()),
         T.StructField("least", T.IntegerType()), T.StructField("most", T.IntegerType()),
     ])
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line").alias("place")
+    place = _place().alias("place")
     # Rows that repeat a document would give its lines twice.
     return map_batches(holders, work, schema).select("high", "low", place, "words", "least", "most").dropDuplicates(["high", "low"])
 
@@ -225,12 +232,13 @@ def deduplicate_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
     and adds ``n_lines`` (lines with words) and ``n_removed_lines`` (of those);
     columns of these names are replaced. A null text stays null. Rows that
     share a ``doc_id`` count as one document: repeated rows keep the same lines.
+    Without an id, every different text is a document of its own.
     """
     lines = checkpointed(_distinct_lines(documents, min_words))
     candidates = checkpointed(_candidates(documents, lines, min_words))
     repeats = checkpointed(_near_repeats(candidates))
     kept = lines.join(repeats, ["high", "low"], "left_anti")
-    kept = kept.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list("low").alias("_kept_lines"))
+    kept = kept.groupBy("place.doc_id", "place.unnamed").agg(F.collect_list("low").alias("_kept_lines"))
 
     def work(batch: pa.RecordBatch) -> dict:
         out, totals, removed = [], [], []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import attach, map_batches, texts, with_columns
+from clinlake.llm.common import attach, map_batches, texts, unnamed_mark, with_columns
 
 LONG = T.LongType()
 # One random 16-bit number per byte value, from a fixed seed: texts cut in different runs must match.
@@ -71,19 +71,21 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
         at = pa.array(np.repeat(np.arange(len(counts)), counts))
         return {
             "high": pa.array(np.ascontiguousarray(halves[:, 0])), "low": pa.array(np.ascontiguousarray(halves[:, 1])),
-            "doc_id": batch.column("doc_id").take(at), "repeats": repeats,
+            "doc_id": batch.column("doc_id").take(at), "unnamed": batch.column("unnamed").take(at), "repeats": repeats,
         }
 
     schema = T.StructType([
-        T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"], T.StructField("repeats", T.BooleanType()),
+        T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"],
+        T.StructField("unnamed", LONG), T.StructField("repeats", T.BooleanType()),
     ])
-    chunks = map_batches(documents.select("doc_id", "text"), work, schema)
+    chunks = map_batches(documents.select("doc_id", "text", unnamed_mark().alias("unnamed")), work, schema)
     # Plain minima and sums are combined before the shuffle, so a chunk that
     # most documents hold costs one row per task.
     first = chunks.groupBy("high", "low").agg(
-        F.min("doc_id").alias("doc_id"), F.sum(F.lit(1) + F.col("repeats").cast("int")).alias("n")
+        F.min("doc_id").alias("doc_id"), F.when(F.min("doc_id").isNull(), F.min("unnamed")).alias("unnamed"),
+        F.sum(F.lit(1) + F.col("repeats").cast("int")).alias("n")
     )
-    return first.groupBy("doc_id").agg(
+    return first.groupBy("doc_id", "unnamed").agg(
         F.collect_list("low").alias("kept"), F.collect_list(F.when(F.col("n") > 1, F.col("low"))).alias("shared")
     )
 
@@ -115,7 +117,8 @@ def deduplicate_substrings(documents: DataFrame, min_bytes: int = 96) -> DataFra
     and adds ``n_removed_chars`` and ``n_shared_chars``, which also counts the
     passages that this document keeps and others repeat; columns of these names
     are replaced. A null text stays null. Rows that share a ``doc_id`` count as
-    one document; null ids are one document, which comes last.
+    one document. Without an id, every different text is a document of its own;
+    these come last.
     """
 
     def work(batch: pa.RecordBatch) -> dict:

@@ -114,6 +114,19 @@ def test_passages_of_fifty_words_have_enough_whole_chunks():
     assert missed <= 6
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    rng = random.Random(11)
+    shared = " ".join(words(rng, 80))
+    rows = [(None, f"{' '.join(words(rng, 40))}\n{shared}\n{' '.join(words(rng, 40))}") for _ in range(6)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    lines = line_dedup.deduplicate_lines(table).collect()
+    assert sorted(r["n_removed_lines"] for r in lines) == [0, 1, 1, 1, 1, 1]
+    passages = substring_dedup.deduplicate_substrings(table).collect()
+    assert sum(r["n_removed_chars"] > 0 for r in passages) == 5
+    # Chunks and lines are gathered per document, not for all that lack an id.
+    assert substring_dedup.repeated_chunks(table).count() == 6
+
+
 def test_exact_copy_is_emptied(spark):
     text = " ".join(words(random.Random(5), 100))
     rows = substring_dedup.deduplicate_substrings(spark.createDataFrame([(7, text), (3, text), (9, text)], SCHEMA)).collect()
