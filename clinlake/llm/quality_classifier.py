@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import checkpointed, map_batches, texts
+from clinlake.llm.common import checkpointed, map_batches, texts, with_columns
 
 FEATURES = (
     "length", "symbols", "capitals", "digits", "marks", "points", "other", "word_length", "line_length", "echoes", "distinct",
@@ -48,13 +48,14 @@ def statistics(text: bytes) -> list[float]:
 
 
 def document_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``features`` for every whole text."""
+    """All columns but ``text``, and the array ``features`` for every whole text."""
+    kept = documents.drop("text")
+    names = kept.columns
 
     def work(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch.column("doc_id"), "features": [statistics(t) for t in texts(batch)]}
+        return {name: batch.column(name) for name in names} | {"features": [statistics(t) for t in texts(batch)]}
 
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("features", T.ArrayType(T.DoubleType()))])
-    return map_batches(documents.select("doc_id", "text"), work, schema)
+    return map_batches(documents, work, with_columns(kept, features=T.ArrayType(T.DoubleType())))
 
 
 @dataclass
@@ -129,6 +130,20 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All columns but ``text``, and the ``score`` of every text."""
+    features = checkpointed(document_statistics(documents))
+    model = train(features, labels.where(~held_out()))
+    kept = documents.drop("text")
+    names = kept.columns
+
+    def work(batch: pa.RecordBatch) -> dict:
+        x = np.array(batch.column("features").to_pylist(), float)
+        return {name: batch.column(name) for name in names} | {"score": model.score(x)}
+
+    return map_batches(features, work, with_columns(kept, score=T.DoubleType()))
+
+
 def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document's quality from its text.
 
@@ -140,13 +155,16 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Null texts are scored as empty ones. A null ``doc_id`` has no label and is
     not held out. Without labels of both classes all scores are a half.
     """
-    features = checkpointed(document_statistics(documents))
-    model = train(features, labels.where(~held_out()))
+    scored = _scores(documents.select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
-    def work(batch: pa.RecordBatch) -> dict:
-        x = np.array(batch.column("features").to_pylist(), float)
-        return {"doc_id": batch.column("doc_id"), "score": model.score(x)}
 
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("score", T.DoubleType())])
-    scored = map_batches(features, work, schema)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+def remove_bad(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, all columns kept, whose own text :func:`classify_quality` doesn't score as bad.
+
+    Texts that share a ``doc_id``, or have none, are judged one by one.
+    """
+    marked = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    bad = _scores(marked, labels).where("score < 0.5").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
+    same = documents["doc_id"].eqNullSafe(bad["_id"]) & (F.xxhash64(documents["doc_id"], documents["text"]) == bad["_mark"])
+    return documents.join(bad, same, "left_anti")

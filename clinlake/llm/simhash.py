@@ -20,11 +20,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import checkpointed, map_batches, texts
+from clinlake.llm.common import checkpointed, map_batches, texts, with_columns
 from clinlake.llm.components import connected_components
 
 SEED = 42
@@ -54,14 +54,15 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and the fingerprint (a signed long) of every whole text."""
+    """All columns but ``text``, and the fingerprint (a signed long) of every whole text."""
+    kept = documents.drop("text")
+    names = kept.columns
 
     def work(batch: pa.RecordBatch) -> dict:
         marks = np.array([fingerprint(t, shingle) for t in texts(batch)], np.uint64)
-        return {"doc_id": batch.column("doc_id"), "fingerprint": marks.view(np.int64)}
+        return {name: batch.column(name) for name in names} | {"fingerprint": marks.view(np.int64)}
 
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("fingerprint", T.LongType())])
-    return map_batches(documents.select("doc_id", "text"), work, schema)
+    return map_batches(documents, work, with_columns(kept, fingerprint=T.LongType()))
 
 
 class BKTree:
@@ -185,6 +186,15 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[np.n
         yield held
 
 
+def _groups(marked: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Every fingerprint once, with the smallest ``first`` of its rows and the ``component`` it is linked to."""
+    distinct = marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    members = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(members, distinct["fingerprint"] == members["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group all documents whose fingerprints are linked, directly or through others.
 
@@ -196,14 +206,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     the group has no other id. Other columns are ignored; an empty table gives
     no rows.
     """
-    marked = checkpointed(fingerprints(documents, shingle))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    members = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(members, distinct["fingerprint"] == members["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    grouped = checkpointed(grouped)
-    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    marked = checkpointed(fingerprints(documents.select("doc_id", "text"), shingle))
+    grouped = checkpointed(_groups(marked, F.col("doc_id"), max_bits))
+    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = grouped.join(named, "component").select("fingerprint", "component_id")
     return marked.join(ids, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -211,11 +216,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
 
 
 def keep_one_per_group(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each group, the row with the smallest ``doc_id``.
+    """The documents without near-duplicates: of each group, the text with the smallest ``doc_id``.
 
-    Rows that repeat that id count as copies, and one of them stays.
+    A null ``doc_id`` comes last. Texts of different groups all stay, even if
+    they share an id or have none. Of rows that repeat id and text, one stays.
     """
-    groups = near_duplicates(documents.select("doc_id", "text"), shingle, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["_kept"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    mark = F.xxhash64("doc_id", "text")
+    marked = checkpointed(fingerprints(documents.select("doc_id", "text", mark.alias("mark")), shingle))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
+    first = _groups(marked, place, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_kept"), F.col("first.mark").alias("_kept_mark"))
+    named = documents.withColumn("_mark", mark)
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_mark") == F.col("_kept_mark"))
+    return named.join(first, same, "left_semi").dropDuplicates(["doc_id", "_mark"]).select(*documents.columns)

@@ -20,9 +20,7 @@ from clinlake.sources.sinks import scratch_root
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts; a text scored as bad goes."""
-    judged = quality_classifier.classify_quality(docs, read_table(spark, sf_dir, "labels"))
-    bad = judged.where("predicted = 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad"]), "left_anti")
+    return quality_classifier.remove_bad(docs, read_table(spark, sf_dir, "labels"))
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
