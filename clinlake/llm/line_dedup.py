@@ -223,9 +223,9 @@ def deduplicate_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
 
     Lines are compared as sequences of words (white space apart), case kept.
     Earlier means a smaller ``doc_id``, then a smaller line number; null ids
-    come last. Lines of ``min_words`` words or more are also removed when an
-    earlier line is one word edit away; with fewer words one word is too much
-    of the line. A line is compared with all earlier lines, removed ones
+    come last. A line is also removed when an earlier line is one word edit away
+    and both have ``min_words`` words or more; with fewer words one word is too
+    much of the line. A line is compared with all earlier lines, removed ones
     included. Lines without words stay.
 
     Returns all rows and columns of ``documents`` with the shortened ``text``,
