@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import (
-    chat_format, decontamination, line_dedup, lm_scoring, mixing, quality_classifier, quality_rules, simhash,
-    substring_dedup, warc,
+    chat_format, decontamination, line_dedup, lm_scoring, mixing, quality_classifier, quality_rules, simhash, spelling,
+    substring_dedup, token_alignment, url_filter, warc,
 )
 from clinlake.llm.common import read_table
+from clinlake.llm.url_filter import PatternRule, SiteRule
 from clinlake.sources.sinks import scratch_root
 
+# Which sites and languages the crawl takes.
+SITE_RULES = [
+    SiteRule("com/", "allow"), SiteRule("example.com/en/", "block"), SiteRule("www.example.com/en/", "allow"),
+    SiteRule("net/es/", "block"), SiteRule("net/fr/", "block"),
+]
+# Words in an address that mark advertising, gambling, adult and spam sites.
+UNWANTED = [PatternRule(f"^{word}^", "block") for word in (
+    "ads", "adult", "bets", "betting", "casino", "escort", "lottery", "pills", "poker", "porn", "spam", "viagra", "xxx",
+)]
+
 
 def substring_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document holds already."""
@@ -89,3 +100,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that repeat, or nearly repeat, an earlier line."""
     return line_dedup.deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of all texts, with the frequent word it is most likely a misspelling of."""
+    found = spelling.group_spellings(read_table(spark, folder, "documents"))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a sentence-piece model correspond in every document."""
+    files = token_alignment.tokenizer_folder()
+    return token_alignment.align_tokenizers(
+        read_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model"
+    )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl takes each page, by its address."""
+    judged = url_filter.filter_urls(read_table(spark, folder, "pages"), [*SITE_RULES, *UNWANTED])
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
