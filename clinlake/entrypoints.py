@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from clinlake.plans import silver as SV
 from clinlake.plans.bronze import batch_dates, bronze, bronze_tables
 from clinlake.schemas import DATASETS
 from clinlake.sources import lineage
-from clinlake.sources.csv_files import read_csv_dataset
+from clinlake.sources.csv_files import read_csv_dataset, read_with_damage
 from clinlake.sources.lineage import run_id, run_timestamp
 from clinlake.sources.sinks import Lake, default_lake
 from clinlake.sources.tables import LazyTables, read_raw_table
@@ -343,10 +344,22 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_from_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """Refresh every layer from the CSV files under ``landing_root`` and report what became of each file's lines."""
-    raw = {ds.name: read_csv_dataset(spark, landing_root, ds, multiline=True) for ds in DATASETS}
+    raw = {ds.name: read_csv_dataset(spark, landing_root, ds) for ds in DATASETS}
     return P.file_outcomes(P.full_refresh(spark, raw, default_lake(spark)))
 
 
+def land_with_damage(spark: SparkSession, landing_root: str, datasets: tuple[str, ...] = ("studies", "sites", "subjects", "visits")) -> DataFrame:
+    """Land the sound lines of CSV files in Bronze and list the damaged ones with their place, for repair."""
+    run = P.Run(spark, default_lake(spark), run_timestamp())
+    lists = []
+    for dataset in datasets:
+        sound, damaged = read_with_damage(spark, landing_root, dataset)
+        P.write_table(run, bronze(sound, dataset, run.ingested_at_utc), "bronze", f"bronze_{dataset}")
+        lists.append(damaged.select(F.lit(dataset).alias("dataset"), "*"))
+    run.record(run.tables)
+    return reduce(DataFrame.unionByName, lists)
+
+
 def gold_from_stored_layers(spark: SparkSession, source_dir: str, silver_until: str = "2026-07-31") -> DataFrame:
     """Run the layers in separate sessions that share only the lake's folder.
 

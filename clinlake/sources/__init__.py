@@ -1,6 +1,6 @@
 """Sources and sinks: landed tables, raw CSV folders, snapshots and exports."""
 
-from clinlake.sources.csv_files import NoInputFiles, read_csv_dataset
+from clinlake.sources.csv_files import NoInputFiles, read_csv_dataset, read_with_damage
 from clinlake.sources.lineage import batch_date_from_path, run_timestamp
 from clinlake.sources.sinks import Lake, default_lake, export_csv, publish, read_csv_export, scratch_root
 from clinlake.sources.tables import read_raw_table
@@ -15,6 +15,7 @@ __all__ = [
     "read_csv_dataset",
     "read_csv_export",
     "read_raw_table",
+    "read_with_damage",
     "run_timestamp",
     "scratch_root",
 ]

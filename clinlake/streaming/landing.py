@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clinlake.plans.bronze import bronze
 from clinlake.schemas import BY_NAME, bronze_columns, bronze_schema
-from clinlake.sources.csv_files import read_csv_files
+from clinlake.sources.csv_files import read_csv_dataset
 from clinlake.sources.lineage import run_timestamp
 from clinlake.sources.sinks import path_exists
 
@@ -54,7 +54,6 @@ def land_files(
     landing_root: str,
     table_dir: str,
     batch_name: str,
-    multiline: bool = True,
 ) -> bool:
     """Land the given visit files as one Bronze batch folder, at most once.
 
@@ -64,7 +63,7 @@ def land_files(
     target = f"{table_dir}/batch={batch_name}"
     if path_exists(spark, target):
         return False
-    raw = read_csv_files(spark, paths, landing_root, VISITS, multiline=multiline)
+    raw = read_csv_dataset(spark, landing_root, VISITS, paths=paths)
     landed = bronze(raw, VISITS, run_timestamp())
     attempt = f"{table_dir}/_attempts/{batch_name}-{uuid.uuid4().hex}"
     landed.write.mode("errorifexists").parquet(attempt)
@@ -81,7 +80,6 @@ def start_visit_landing(
     files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
-    multiline: bool = True,
 ) -> StreamingQuery:
     """Start the landing stream; returns the running query.
 
@@ -106,7 +104,7 @@ def start_visit_landing(
         # One row per file of this micro-batch, bounded by files_per_trigger.
         paths = [r["path"] for r in batch.collect()]
         if paths:
-            land_files(spark, paths, landing_root, table_dir, f"{batch_id:012d}", multiline)
+            land_files(spark, paths, landing_root, table_dir, f"{batch_id:012d}")
 
     writer = files.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:

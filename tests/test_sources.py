@@ -9,7 +9,7 @@ import pytest
 
 from clinlake.operators.batches import CORRECTION_COLUMNS, correction_batch, write_correction_batch
 from clinlake.plans.bronze import bronze
-from clinlake.sources import NoInputFiles, read_csv_dataset
+from clinlake.sources import NoInputFiles, read_csv_dataset, read_with_damage
 from clinlake.sources.sinks import export_csv, read_csv_export
 from fixtures import RUN_TS, raw_frames
 
@@ -78,3 +78,60 @@ def test_correction_batch_keeps_padded_text(spark, scratch):
     write_correction_batch(batch, scratch, "2026-07-14")
     found = read_csv_dataset(spark, scratch, "visits").select(*CORRECTION_COLUMNS).collect()
     assert [tuple(r) for r in found] == [row[1:]]
+
+
+# Made-up study lines with line breaks, quotes and separators inside values.
+TRICKY = [
+    ["ST-1", "plain", "a", "b", "1", "x"], ["ST-2", "two\nlines", "a,b", 'say "hi"', "", "y"],
+    ["ST-3", "\n\n", "\r\n", '"', '","', "z"], ["ST-4", "a\n" * 40, "", "", "", ""], ["ST-5", "ünï\ncode", "x", "x", "x", "x"],
+]
+STUDY = ["study_id", "study_name", "therapeutic_area", "phase", "planned_enrolment", "start_date"]
+
+
+@pytest.mark.parametrize("split_bytes", [64, 300, 1 << 20])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file(spark, scratch, split_bytes, line_end):
+    path = f"{scratch}/studies/big.csv"
+    os.makedirs(os.path.dirname(path))
+    lines = [TRICKY[i * i % 5] for i in range(60)]
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([STUDY, *lines[:30]])
+        file.write(line_end)  # a blank line is no record
+        file.write(f'ST-6,5" pipe,a"b,,7,{line_end}')  # bare quotes open nothing
+        writer.writerows(lines[30:])
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert split_bytes > 1000 or spark.read.text(path).rdd.getNumPartitions() > 5
+        found = read_csv_dataset(spark, scratch, "studies").orderBy("source_line").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = [*lines[:30], ["ST-6", '5" pipe', 'a"b', "", "7", ""], *lines[30:]]
+    assert [r["source_line"] for r in found] == list(range(1, 62))
+    assert [[r[c] or "" for c in STUDY] for r in found] == expected
+
+
+def test_damaged_lines_are_listed_and_not_shifted(spark, scratch):
+    # Made-up lines: one has a bare comma in its study name, one lacks its last two fields.
+    os.makedirs(f"{scratch}/studies")
+    with open(f"{scratch}/studies/s.csv", "w", encoding="utf-8") as file:
+        file.write("\ufeff" + ",".join(STUDY) + "\nST-1,A,x,I,1,2025-01-01\nST-2,A, B and C,x,I,1,2025-01-01\n"
+                   'ST-3,"A, B",x,I\nST-4,"line\nbreak",x,I,1,,\n')
+    sound, damaged = read_with_damage(spark, scratch, "studies")
+    assert [tuple(r)[:2] + (r["phase"], r["start_date"], r["source_line"]) for r in sound.orderBy("source_line").collect()] == [
+        ("ST-1", "A", "I", "2025-01-01", 1), ("ST-3", "A, B", "I", None, 3),
+    ]
+    assert [tuple(r) for r in damaged.orderBy("line_number").collect()] == [
+        ("studies/s.csv", 2, 6, 7, "ST-2,A, B and C,x,I,1,2025-01-01"), ("studies/s.csv", 4, 6, 7, 'ST-4,"line\nbreak",x,I,1,,'),
+    ]
+    with pytest.raises(Exception, match="studies/s.csv, line [24]: 7 fields under a header of 6"):
+        read_csv_dataset(spark, scratch, "studies").collect()
+
+
+def test_a_file_with_a_header_alone_has_no_rows(spark, scratch):
+    _write(f"{scratch}/studies/s.csv", STUDY, [])
+    assert read_csv_dataset(spark, scratch, "studies").count() == 0
