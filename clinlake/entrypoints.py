@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.cleaning import late_flag, normalize_status, parse_date, safe_int
 from clinlake.operators import batches
+from clinlake.operators.keys import with_key_count, with_key_match
 from clinlake.plans import followup as FU
 from clinlake.plans import gold as G
 from clinlake.plans import merge as VM
@@ -49,24 +50,34 @@ def lazy_layers(
     early_window_days: int = SV.DEFAULT_EARLY_WINDOW_DAYS,
     lake: Lake | None = None,
     until: str | None = None,
+    shared: tuple[str, ...] | None = None,
 ) -> tuple[Mapping[str, DataFrame], SV.SilverLayer]:
     """Bronze and Silver of ``source_dir``, opened and planned as far as they are used.
 
-    With a ``lake``, intermediate results that several outputs read are stored
-    in its work folder; without one, nothing is written. ``until`` leaves out
+    With a ``lake``, the intermediate results named in ``shared`` (all by
+    default) are stored in its work folder, for callers that read them more than
+    once; without one, nothing is written. ``until`` leaves out
     batches dated later, and undated files.
     """
     b = bronze_tables(spark, source_dir, run_timestamp())
     if until is not None:
         landed = b
         b = LazyTables(landed, lambda name: landed[name].where(F.col("ingestion_date") <= until))
-    return b, SV.build_silver(b, early_window_days, P.stager(spark, lake) if lake else None)
+    return b, SV.build_silver(b, early_window_days, P.stager(spark, lake, shared) if lake else None)
 
 
-def lazy_gold(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> Mapping[str, DataFrame]:
-    """The Gold reports of ``source_dir``, each built only if it is used."""
-    b, s = lazy_layers(spark, source_dir, lake=lake)
-    return P.gold_frames(spark, b, LazyTables([d.name for d in DATASETS], s.table), s.quarantine)
+def lazy_gold(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None, shared: tuple[str, ...] | None = None
+) -> Mapping[str, DataFrame]:
+    """The Gold reports of ``source_dir``, each built only if it is used; see ``lazy_layers`` for what is stored."""
+    b, s = lazy_layers(spark, source_dir, lake=lake, shared=shared)
+    return P.gold_frames(spark, b, LazyTables([d.name for d in DATASETS], s.table), s.failed_rules)
+
+
+def lazy_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``dataset`` and ``failure_rule`` of every quarantine row; subjects are stored, as three datasets depend on them."""
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark), shared=("flagged_subjects",))
+    return s.failed_rules()
 
 
 def lazy_site_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,32 +247,46 @@ def site_risk_custom_weights(
     return G.site_operational_risk(s.sites, s.subjects, s.visits, s.protocol_deviations, (wa, wb, wc))
 
 
+def adjusted_site_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site risk that is fair to small sites, next to the unadjusted score."""
+    _, s = lazy_layers(spark, source_dir)
+    return G.adjusted_site_risk(G.site_counts(s.sites, s.subjects, s.visits, s.protocol_deviations))
+
+
 # Following up records ----------------------------------------------------
 
 def report_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed files behind each site's row of the risk report."""
-    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    _, s = lazy_layers(spark, source_dir)
     return FU.report_lineage(s.sites, s.subjects, s.visits, s.protocol_deviations)
 
 
 def unreported_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid records per site that the risk report leaves out for their study."""
-    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    _, s = lazy_layers(spark, source_dir)
     return FU.unreported_records(s.sites, s.subjects, s.visits, s.protocol_deviations)
 
 
 def visit_followup_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid subjects with overdue or missed visits."""
-    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    _, s = lazy_layers(spark, source_dir)
     return FU.visit_followup_list(s.subjects, s.visits)
 
 
 def subject_visit_completeness(spark: SparkSession, source_dir: str, withdrawn_visits: int = 2) -> DataFrame:
     """Planned against recorded visits of every valid subject."""
-    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
+    _, s = lazy_layers(spark, source_dir)
     return FU.subject_visit_completeness(s.subjects, s.visits, withdrawn_visits)
 
 
+def visit_plan_matches(
+    spark: SparkSession, source_dir: str, withdrawn_visits: int = 2, max_days: int = 14
+) -> DataFrame:
+    """The recorded visit behind each planned visit of every valid subject, found by date."""
+    _, s = lazy_layers(spark, source_dir)
+    return FU.visit_plan_matches(s.subjects, s.visits, withdrawn_visits, max_days)
+
+
 def rejected_subject_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why each rejected subject was rejected, and the visit and lab lines lost with it."""
     b, s = lazy_layers(spark, source_dir)
@@ -271,7 +296,7 @@ def rejected_subject_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def site_risk_changes(spark: SparkSession, source_dir: str, earlier_until: str = "2026-07-01") -> DataFrame:
     """How each site's risk moved since the refresh that had the batches up to ``earlier_until``."""
     before, after = (
-        lazy_layers(spark, source_dir, lake=default_lake(spark), until=until)[1] for until in (earlier_until, None)
+        lazy_layers(spark, source_dir, until=until)[1] for until in (earlier_until, None)
     )
     return FU.site_risk_changes(*(
         G.site_operational_risk(s.sites, s.subjects, s.visits, s.protocol_deviations) for s in (before, after)
@@ -283,7 +308,9 @@ def site_risk_changes(spark: SparkSession, source_dir: str, earlier_until: str =
 def _gold_run(spark: SparkSession, source_dir: str, name: str) -> P.Run:
     """Build, write and export one Gold report from the tables it needs."""
     run = P.Run(spark, default_lake(spark), run_timestamp())
-    P.write_report(run, name, lazy_gold(spark, source_dir, run.lake)[name])
+    # The audit alone reads an intermediate result more than once.
+    lake = run.lake if name == "gold_data_quality_audit" else None
+    P.write_report(run, name, lazy_gold(spark, source_dir, lake, ("flagged_subjects",))[name])
     return run
 
 
@@ -392,8 +419,11 @@ def gold_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Rules -------------------------------------------------------------------
 
-def _rule_rows(flagged: DataFrame, rule: str) -> DataFrame:
-    return flagged.where(F.array_contains(F.col(SV.FAILED), rule))
+def _unmatched(spark: SparkSession, source_dir: str, dataset: str, key: str) -> DataFrame:
+    """Bronze lines whose ``key`` is missing or matches no known site or valid subject."""
+    b, s = lazy_layers(spark, source_dir)
+    known = SV.site_keys(b["sites"]) if key == "site_id" else SV.subject_keys(s.subjects)
+    return with_key_match(b[dataset], key, known, key, "_known").where(~F.col("_known"))
 
 
 def rule_subjects_missing_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -402,25 +432,21 @@ def rule_subjects_missing_site_id(spark: SparkSession, source_dir: str) -> DataF
 
 
 def rule_subjects_unknown_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_subjects, SV.UNKNOWN_SITE_ID).select("subject_id", "site_id", "source_file", "source_line")
+    lines = _unmatched(spark, source_dir, "subjects", "site_id").where(F.col("site_id").isNotNull())
+    return lines.select("subject_id", "site_id", "source_file", "source_line")
 
 
 def rule_subjects_duplicate_subject_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_subjects, SV.DUPLICATE_SUBJECT_ID).select(
-        "subject_id", F.col("copies").cast("bigint").alias("copies"), "source_file", "source_line"
-    )
+    lines = with_key_count(_bronze_lazy(spark, source_dir, "subjects"), "subject_id").where(F.col("copies") > 1)
+    return lines.select("subject_id", F.col("copies").cast("bigint").alias("copies"), "source_file", "source_line")
 
 
 def rule_visits_unknown_subject_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_visits, SV.UNKNOWN_SUBJECT_ID).select("visit_id", "subject_id", "source_file", "source_line")
+    return _unmatched(spark, source_dir, "visits", "subject_id").select("visit_id", "subject_id", "source_file", "source_line")
 
 
 def rule_visits_unknown_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_visits, SV.UNKNOWN_SITE_ID).select("visit_id", "site_id", "source_file", "source_line")
+    return _unmatched(spark, source_dir, "visits", "site_id").select("visit_id", "site_id", "source_file", "source_line")
 
 
 def rule_visits_early_actual_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -441,8 +467,7 @@ def rule_visits_duplicate_visit_id(spark: SparkSession, source_dir: str) -> Data
 
 
 def rule_labs_unknown_subject_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_lab_results, SV.UNKNOWN_SUBJECT_ID).select("result_id", "subject_id", "source_file")
+    return _unmatched(spark, source_dir, "lab_results", "subject_id").select("result_id", "subject_id", "source_file")
 
 
 def rule_labs_invalid_lab_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -451,8 +476,7 @@ def rule_labs_invalid_lab_status(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def rule_deviations_unknown_site_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir)
-    return _rule_rows(s.flagged_protocol_deviations, SV.UNKNOWN_SITE_ID).select("deviation_id", "site_id", "source_file")
+    return _unmatched(spark, source_dir, "protocol_deviations", "site_id").select("deviation_id", "site_id", "source_file")
 
 
 # Silver and quarantine ---------------------------------------------------
@@ -497,74 +521,66 @@ def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark))
-    return G.quarantine_summary(s.quarantine())
+    return G.quarantine_summary(lazy_violations(spark, source_dir))
 
 
 # Serving -----------------------------------------------------------------
 
-def _served(spark: SparkSession, source_dir: str) -> tuple[Lake, Mapping[str, DataFrame]]:
-    """A lake for work files, and the Gold reports, of which only those used are built."""
-    lake = default_lake(spark)
-    return lake, lazy_gold(spark, source_dir, lake)
-
-
 def study_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake, g = _served(spark, source_dir)
-    return S.study_names(g["gold_trial_enrolment"], lake.path("work", "study_names"))
+    g = lazy_gold(spark, source_dir)
+    return S.study_names(g["gold_trial_enrolment"], default_lake(spark).path("work", "study_names"))
 
 
 def study_overview(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    _, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir)
     return S.study_overview(g["gold_trial_enrolment"], study_name)
 
 
 def enrolment_kpis(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    _, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir)
     return S.enrolment_kpis(g["gold_trial_enrolment"], study_name)
 
 
 def visit_kpis(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    _, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir)
     return S.visit_kpis(g["gold_visit_compliance"], g["gold_trial_enrolment"], study_name)
 
 
 def total_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, g = _served(spark, source_dir)
-    return S.total_violations(g["gold_data_quality_audit"])
+    return S.total_violations(G.violation_counts(lazy_violations(spark, source_dir)))
 
 
 def top_risk_score(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    _, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir)
     return S.top_risk_score(g["gold_site_operational_risk"], g["gold_trial_enrolment"], study_name)
 
 
 def site_risk_ranking(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    lake, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir)
     return S.site_risk_ranking(
-        g["gold_site_operational_risk"], g["gold_trial_enrolment"], study_name,
-        lake.path("work", "site_risk_ranking"),
+        g["gold_site_operational_risk"], g["gold_trial_enrolment"],
+        default_lake(spark).path("work", "site_risk_ranking"), study_name,
     )
 
 
 def compliance_by_visit_type(spark: SparkSession, source_dir: str, study_name: str = ALL_STUDIES) -> DataFrame:
-    lake, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir)
     return S.compliance_by_visit_type(
-        g["gold_visit_compliance"], g["gold_trial_enrolment"], study_name,
-        lake.path("work", "compliance_by_visit_type"),
+        g["gold_visit_compliance"], g["gold_trial_enrolment"],
+        default_lake(spark).path("work", "compliance_by_visit_type"), study_name,
     )
 
 
 def retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, g = _served(spark, source_dir)
+    g = lazy_gold(spark, source_dir, default_lake(spark), ("flagged_subjects",))
     return S.retention_report(g["gold_data_quality_audit"])
 
 
 def study_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, g = _served(spark, source_dir)
+    _, s = lazy_layers(spark, source_dir, lake=default_lake(spark), shared=("flagged_subjects", "visit_versions"))
     return S.study_kpis(
-        g["gold_trial_enrolment"], g["gold_visit_compliance"], g["gold_site_operational_risk"],
-        g["gold_data_quality_audit"],
+        G.trial_enrolment(s.studies, s.subjects), G.visit_compliance(s.visits),
+        G.site_operational_risk(s.sites, s.subjects, s.visits, s.protocol_deviations), G.violation_counts(s.failed_rules()),
     )
 
 

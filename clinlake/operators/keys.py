@@ -11,7 +11,7 @@ splitting skewed partitions under adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,13 @@ def distinct_keys(parent: DataFrame, key: str) -> DataFrame:
 NULL_KEY_BUCKETS = 1024
 
 
+def _salt(df: DataFrame, buckets: int, columns: list[str] | None = None) -> Column:
+    """A join key for a row without one, the same whenever the row is computed."""
+    if columns is None:
+        columns = [df.columns[0]] + [c for c in ("source_file", "source_line") if c in df.columns]
+    return F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string"))
+
+
 def with_key_match(
     df: DataFrame, key: str, parent_keys: DataFrame, parent_key: str, flag: str,
     null_buckets: int = NULL_KEY_BUCKETS,
@@ -44,14 +51,11 @@ def with_key_match(
     routes each row the same way; the join condition still requires the
     real key to be present.
     """
-    if salt_columns is None:
-        salt_columns = [df.columns[0]] + [c for c in ("source_file", "source_line") if c in df.columns]
     tmp = f"_{flag}_key"
     marker = f"_{flag}_hit"
     join_key = f"_{flag}_join_key"
     right = parent_keys.select(F.col(parent_key).alias(tmp), F.lit(True).alias(marker))
-    salt = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*salt_columns), F.lit(null_buckets)).cast("string"))
-    left = df.withColumn(join_key, F.coalesce(F.col(key), salt))
+    left = df.withColumn(join_key, F.coalesce(F.col(key), _salt(df, null_buckets, salt_columns)))
     joined = left.join(right, (left[join_key] == right[tmp]) & left[key].isNotNull(), "left")
     return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(tmp, marker, join_key)
 
@@ -61,9 +65,12 @@ def key_counts(df: DataFrame, key: str, count: str = "copies") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(count))
 
 
-def with_key_count(df: DataFrame, key: str, count: str = "copies") -> DataFrame:
-    """Add ``count``: how many rows of ``df`` share this row's ``key`` (null-safe)."""
-    tmp = f"_{count}_key"
-    counts = key_counts(df, key, count).withColumnRenamed(key, tmp)
-    joined = df.join(counts, df[key].eqNullSafe(counts[tmp]), "left")
-    return joined.drop(tmp)
+def with_key_count(df: DataFrame, key: str, count: str = "copies", null_buckets: int = NULL_KEY_BUCKETS) -> DataFrame:
+    """Add ``count``: how many rows of ``df`` share this row's text ``key``, null counting as one value."""
+    tmp, join_key = f"_{count}_key", f"_{count}_join_key"
+    counts = key_counts(df, key, count)
+    # The count of the null key stands under every salt value, so that its rows need not meet in one task.
+    salts = F.expr(f"transform(sequence(0, {null_buckets - 1}), i -> concat('\\0', i))")
+    counts = counts.select(count, F.explode(F.when(F.col(key).isNull(), salts).otherwise(F.array(key))).alias(tmp))
+    rows = df.withColumn(join_key, F.coalesce(F.col(key), _salt(df, null_buckets)))
+    return rows.join(counts, rows[join_key] == counts[tmp], "left").drop(tmp, join_key)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.metrics import zero_if_null
-from clinlake.operators.batches import VISIT_PLAN, planned_visit_count
+from clinlake.operators.batches import VISIT_PLAN, planned_visit_count, visit_schedule
 from clinlake.operators.rules import FAILED
 
 # Subject columns that two lines of one subject id may disagree on.
@@ -155,3 +155,40 @@ def site_risk_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "overdue_before", "overdue_after", "score_before", "score_after",
         F.round(F.col("score_after") - F.col("score_before"), 1).alias("score_change"),
     )
+
+
+def visit_plan_matches(
+    subjects: DataFrame, visits: DataFrame, withdrawn_visits: int = 2, max_days: int = 14
+) -> DataFrame:
+    """Pair each planned visit with the recorded one closest in time, whatever its name.
+
+    Within a subject, the closest pair at most ``max_days`` apart is made first,
+    and both are then taken; of equally close pairs, the earlier planned visit
+    and then the lower visit id come first. A record's date is its scheduled
+    date, or else the actual one. Planned visits that nothing is paired with
+    have nulls.
+    """
+    planned = visit_schedule(subjects, withdrawn_visits).select(
+        "subject_id", "visit_position", F.col("visit_name").alias("planned_name"), F.col("scheduled_date").alias("planned_date")
+    )
+    records = visits.select(
+        "subject_id", "visit_id", F.col("visit_name").alias("recorded_name"), "completion_status",
+        F.coalesce("scheduled_date", "actual_date").alias("recorded_date"),
+    )
+    days = F.datediff("recorded_date", "planned_date")
+    pairs = planned.join(records, "subject_id").where(F.abs(days) <= max_days).withColumn("days_off", days)
+    # Other planned visits can take fewer records than the plan has visits, so the partner is among as many.
+    closest = Window.partitionBy("subject_id", "visit_position").orderBy(F.abs("days_off"), "visit_id")
+    few = pairs.withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= len(VISIT_PLAN))
+    order = [F.abs("days_off").alias("apart"), "visit_position", F.coalesce("visit_id", F.lit("")).alias("record")]
+    pair = F.struct(*order, "visit_id", "recorded_name", "completion_status", "days_off")
+    made = F.expr("""
+        aggregate(pairs, filter(pairs, p -> false), (made, p) -> if(
+            exists(made, m -> m.visit_position = p.visit_position or m.record = p.record), made, array_append(made, p)))
+    """)
+    matches = few.groupBy("subject_id").agg(F.array_sort(F.collect_list(pair)).alias("pairs")).select(
+        "subject_id", F.explode(made).alias("pair")
+    )
+    found = ["visit_id", "recorded_name", "completion_status", "days_off"]
+    matches = matches.select("subject_id", "pair.visit_position", *[f"pair.{c}" for c in found])
+    return planned.join(matches, ["subject_id", "visit_position"], "left").select(*planned.columns, *found)

@@ -85,14 +85,8 @@ def site_deviation_totals(deviations: DataFrame) -> DataFrame:
     return deviations.groupBy("study_id", "site_id").agg(F.count(F.lit(1)).alias("protocol_deviations"))
 
 
-def site_operational_risk(
-    sites: DataFrame,
-    subjects: DataFrame,
-    visits: DataFrame,
-    deviations: DataFrame,
-    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
-) -> DataFrame:
-    """Per site: enrolment progress, visit and deviation rates, weighted risk score.
+def site_counts(sites: DataFrame, subjects: DataFrame, visits: DataFrame, deviations: DataFrame) -> DataFrame:
+    """Per site: its subjects, visits and deviations, which all rates are made of.
 
     Joined on (study_id, site_id) by plain equality, so a site whose study id
     is null or foreign matches no totals and gets zeros.
@@ -107,11 +101,26 @@ def site_operational_risk(
         "enrolled_subjects", "screen_failed_subjects", "total_visits", "overdue_visits",
         "missed_visits", "protocol_deviations",
     )}
-    filled = joined.withColumns(counts)
+    return joined.withColumns(counts)
+
+
+def site_operational_risk(
+    sites: DataFrame,
+    subjects: DataFrame,
+    visits: DataFrame,
+    deviations: DataFrame,
+    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Per site: enrolment progress, visit and deviation rates, weighted risk score."""
+    return rate_sites(site_counts(sites, subjects, visits, deviations), weights)
+
+
+def rate_sites(counts: DataFrame, weights: tuple[float, float, float] = DEFAULT_WEIGHTS) -> DataFrame:
+    """The site risk report from its counts (see :func:`site_counts`)."""
     overdue_rate = ratio_pct("overdue_visits", "total_visits")
     screen_rate = ratio_pct("screen_failed_subjects", "enrolled_subjects")
     deviation_rate = ratio_pct("protocol_deviations", "total_visits")
-    return filled.select(
+    return counts.select(
         "study_id", "site_id", "country", "region", "target_enrolment", "enrolled_subjects",
         pct("enrolled_subjects", "target_enrolment").alias("enrolment_progress_pct"),
         "total_visits", "overdue_visits", "missed_visits", "protocol_deviations",
@@ -122,6 +131,40 @@ def site_operational_risk(
     )
 
 
+# The rates of the site risk score: what is counted, out of what.
+SITE_RATES = {
+    "overdue_rate": ("overdue_visits", "total_visits"),
+    "screen_failure_rate": ("screen_failed_subjects", "enrolled_subjects"),
+    "deviation_rate": ("protocol_deviations", "total_visits"),
+}
+
+
+def adjusted_site_risk(counts: DataFrame, weights: tuple[float, float, float] = DEFAULT_WEIGHTS) -> DataFrame:
+    """Site risk with every rate drawn towards the study's mean, the more so the fewer records a site has.
+
+    A site of median size counts half, the study's mean the other half; a site
+    without records has the mean. So one overdue visit of two no longer puts a
+    small site on top. Rates are percentages, unrounded.
+    """
+    with_any = lambda c, n: F.when(F.col(n) > 0, F.col(c))
+    means = counts.groupBy(F.col("study_id").alias("_study")).agg(*[
+        F.try_divide(F.sum(with_any(x, n)), F.sum(with_any(n, n))).alias(f"_mean_{rate}") for rate, (x, n) in SITE_RATES.items()
+    ])
+    medians = counts.agg(*[F.median(with_any(n, n)).alias(f"_median_{rate}") for rate, (_, n) in SITE_RATES.items()])
+    # The medians are one row, met by a constant key.
+    joined = counts.join(means, F.col("study_id") == F.col("_study"), "left").withColumn("_all", F.lit(1))
+    joined = joined.join(medians.withColumn("_all", F.lit(1)), "_all")
+    rates = {}
+    for rate, (x, n) in SITE_RATES.items():
+        mean, median = F.coalesce(f"_mean_{rate}", F.lit(0.0)), F.col(f"_median_{rate}")
+        own = (F.col(x) + median * mean) / (F.col(n) + median)
+        rates[rate] = F.lit(100.0) * F.when(F.col(n) > 0, own).otherwise(mean)
+    score = sum((F.lit(w) * F.col(rate) for w, rate in zip(weights[1:], list(rates)[1:])), F.lit(weights[0]) * F.col("overdue_rate"))
+    scored = joined.withColumns(rates).withColumn("adjusted_score", score)
+    unadjusted = risk_score(*[ratio_pct(x, n) for x, n in SITE_RATES.values()], weights)
+    return scored.select("study_id", "site_id", *rates, "adjusted_score", unadjusted.alias("unadjusted_score"))
+
+
 def _table_counts(tables: dict[str, DataFrame], column: str) -> DataFrame:
     out = None
     for name, df in tables.items():
@@ -140,7 +183,7 @@ def data_quality_audit(
     names = spark.createDataFrame([(n,) for n in AUDIT_ORDER], "dataset string")
     b = _table_counts(bronze, "bronze_records")
     s = _table_counts(silver, "silver_records")
-    q = quarantine.groupBy("dataset").agg(F.count(F.lit(1)).alias("quarantine_rule_violations"))
+    q = violation_counts(quarantine)
     joined = names.join(b, "dataset", "left").join(s, "dataset", "left").join(q, "dataset", "left")
     return joined.select(
         "dataset",
@@ -169,3 +212,7 @@ def report_order(name: str, df: DataFrame) -> DataFrame:
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("dataset", "failure_rule").agg(F.count(F.lit(1)).alias("records"))
 
+
+def violation_counts(quarantine: DataFrame) -> DataFrame:
+    """Rule violations per dataset that has any, named as in the audit."""
+    return quarantine.groupBy("dataset").agg(F.count(F.lit(1)).alias("quarantine_rule_violations"))

@@ -88,10 +88,12 @@ def stage_table(
     return reader.parquet(path).select(*df.columns)
 
 
-def stager(spark: SparkSession, lake: Lake) -> Callable[[str, DataFrame], DataFrame]:
-    """Materialise named intermediate results in the run's work folder."""
+def stager(spark: SparkSession, lake: Lake, names: Iterable[str] | None = None) -> Callable[[str, DataFrame], DataFrame]:
+    """Store the intermediate results of these names, or all, in the run's work folder."""
 
     def stage(name: str, df: DataFrame) -> DataFrame:
+        if names is not None and name not in names:
+            return df
         path = lake.path("work", name)
         write_parquet(df, path)
         return read_snapshot(spark, path, df.schema)

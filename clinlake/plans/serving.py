@@ -37,21 +37,9 @@ def _zero_count(column: str):
     return F.coalesce(F.col(column), F.lit(0)).cast("bigint")
 
 
-def _with_rank(df: DataFrame, order: list, column: str, work_path: str | None) -> DataFrame:
-    """Add a 1-based rank by ``order``.
-
-    With ``work_path`` the rank is computed distributed (see
-    ``clinlake.operators.ranking``); without it, by a single-task window,
-    which suits only small inputs such as one study's sites.
-    """
-    if work_path is not None:
-        return rank_rows(df, order, column, work_path)
-    return df.withColumn(column, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def study_names(enrolment: DataFrame, work_path: str | None = None) -> DataFrame:
+def study_names(enrolment: DataFrame, work_path: str) -> DataFrame:
     names = enrolment.where(F.col("study_name").isNotNull()).select("study_name").distinct()
-    return _with_rank(names, [F.col("study_name")], "position", work_path)
+    return rank_rows(names, [F.col("study_name")], "position", work_path)
 
 
 def study_overview(enrolment: DataFrame, study_name: str = ALL_STUDIES) -> DataFrame:
@@ -82,8 +70,9 @@ def visit_kpis(compliance: DataFrame, enrolment: DataFrame, study_name: str = AL
     )
 
 
-def total_violations(audit: DataFrame) -> DataFrame:
-    return audit.agg(
+def total_violations(violations: DataFrame) -> DataFrame:
+    """The sum over all datasets; takes the audit or only the counts of violations."""
+    return violations.agg(
         F.coalesce(F.sum("quarantine_rule_violations"), F.lit(0)).cast("bigint").alias("total_violations")
     )
 
@@ -99,13 +88,13 @@ def risk_order() -> list:
 
 
 def site_risk_ranking(
-    risk: DataFrame, enrolment: DataFrame, study_name: str = ALL_STUDIES, work_path: str | None = None
+    risk: DataFrame, enrolment: DataFrame, work_path: str, study_name: str = ALL_STUDIES
 ) -> DataFrame:
     rows = scoped(risk, enrolment, study_name).select(
         "site_id", "country", "region", "enrolled_subjects", "enrolment_progress_pct",
         "overdue_visits", "missed_visits", "protocol_deviations", "operational_risk_score",
     )
-    ranked = _with_rank(rows, risk_order(), "rank", work_path)
+    ranked = rank_rows(rows, risk_order(), "rank", work_path)
     return ranked.select("rank", *rows.columns)
 
 
@@ -119,7 +108,7 @@ def top_risk_sites(risk: DataFrame, k: int = 10) -> DataFrame:
 
 
 def compliance_by_visit_type(
-    compliance: DataFrame, enrolment: DataFrame, study_name: str = ALL_STUDIES, work_path: str | None = None
+    compliance: DataFrame, enrolment: DataFrame, work_path: str, study_name: str = ALL_STUDIES
 ) -> DataFrame:
     rows = scoped(compliance, enrolment, study_name).where(F.col("visit_name").isNotNull())
     agg = rows.groupBy("visit_name").agg(
@@ -131,7 +120,7 @@ def compliance_by_visit_type(
         ratio_pct(F.col("missed_visits") + F.col("overdue_visits"), "total_visits").alias("noncompliance_rate_pct"),
     )
     order = [F.col("noncompliance_rate_pct").desc_nulls_last(), F.col("visit_name").asc()]
-    return _with_rank(rated, order, "rank", work_path)
+    return rank_rows(rated, order, "rank", work_path)
 
 
 def retention_report(audit: DataFrame) -> DataFrame:
@@ -143,7 +132,7 @@ def retention_report(audit: DataFrame) -> DataFrame:
     )
 
 
-def study_kpis(enrolment: DataFrame, compliance: DataFrame, risk: DataFrame, audit: DataFrame) -> DataFrame:
+def study_kpis(enrolment: DataFrame, compliance: DataFrame, risk: DataFrame, violations: DataFrame) -> DataFrame:
     """Headline figures for every selection at once, in one pass per report.
 
     Each report row is tagged with the selections it belongs to (its study's
@@ -168,7 +157,7 @@ def study_kpis(enrolment: DataFrame, compliance: DataFrame, risk: DataFrame, aud
         *[F.sum(c).alias(c) for c in ("total_visits", "completed_visits", "overdue_visits", "missed_visits")]
     )
     r = risk.join(tags, "study_id").groupBy("selection").agg(F.max("operational_risk_score").alias("top_risk_score"))
-    t = total_violations(audit).withColumn("_one", F.lit(1))
+    t = total_violations(violations).withColumn("_one", F.lit(1))
     joined = (
         selections.join(e, "selection", "left").join(v, "selection", "left").join(r, "selection", "left")
         .withColumn("_one", F.lit(1)).join(t, "_one", "left").drop("_one")

@@ -287,6 +287,16 @@ class SilverLayer:
     def table(self, dataset: str) -> DataFrame:
         return getattr(self, dataset)
 
+    def failed_rules(self, datasets: Iterable[str] = VALIDATED) -> DataFrame:
+        """``dataset`` and ``failure_rule`` of every quarantine row, without its data."""
+        parts = []
+        for dataset in datasets:
+            rows, rules = self.visit_versions if dataset == "visits" else getattr(self, f"flagged_{dataset}"), F.col(FAILED)
+            if dataset == "visits":
+                rules = F.when(F.expr("is_valid and versions > 1"), F.array(F.lit(DUPLICATE_VISIT_ID))).otherwise(rules)
+            parts.append(rows.select(F.lit(dataset).alias("dataset"), F.explode(rules).alias("failure_rule")))
+        return reduce(DataFrame.unionByName, parts)
+
     def quarantine(self, datasets: Iterable[str] = VALIDATED) -> DataFrame:
         """Every rejected or superseded row of the given validated datasets, once per failed rule."""
         parts = []

@@ -104,3 +104,47 @@ def test_gold_runs_alone_in_a_new_session(spark, scratch):
         assert later.tables[name] != first.tables[name]
         assert _rows(later.table(name)) == _rows(first.table(name))
     assert P.open_run(spark, Lake(scratch)).tables == later.tables
+
+
+def _greedy(planned: list, records: list, most: int) -> set:
+    """Take the closest pair left, again and again."""
+    pairs = sorted(
+        (abs((date - due).days), position, visit) for subject, position, due in planned if due
+        for visit, owner, date in records if date and owner == subject and subject and abs((date - due).days) <= most
+    )
+    owners = {visit: (owner, date) for visit, owner, date in records}
+    made = {}
+    for _, position, visit in pairs:
+        subject = owners[visit][0]
+        if (subject, position) not in made and visit not in made.values():
+            made[subject, position] = visit
+    return {(subject, position, made.get((subject, position))) for subject, position, _ in planned}
+
+
+def test_visits_match_the_plan_by_date(spark, small_dir):
+    # Made-up subjects and visits: P1 has ties in both directions, P2 more records than planned visits.
+    day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(n)
+    subjects = [("P1", "S", "T", day(0), "active"), ("P2", "S", "T", day(0), "active"), (None, "S", "T", day(0), "screen_failed"), ("P3", "S", "T", None, "active")]
+    visits = [("b", "P1", "Wk 8", day(14), None), ("a", "P1", "x", None, day(14)), ("c", "P1", None, day(84), None), ("d", "P1", "Screening", day(98), day(0)),
+              ("e", None, "x", day(0), None), ("f", "P3", "x", day(0), None), ("g", "P1", "x", None, None)]
+    visits += [(f"v{i:02}", "P2", "x", day(i * 7 % 40), None) for i in range(30)]
+    s = spark.createDataFrame(subjects, "subject_id string, site_id string, study_id string, consent_date date, subject_status string")
+    v = spark.createDataFrame(visits, "visit_id string, subject_id string, visit_name string, scheduled_date date, actual_date date").selectExpr("*", "'missed' as completion_status")
+    rows = FU.visit_plan_matches(s, v).collect()
+    found = {(r["subject_id"], r["visit_position"]): (r["visit_id"], r["days_off"]) for r in rows}
+    assert [found["P1", i] for i in range(5)] == [("a", 14), ("b", -14), (None, None), ("c", 0), ("d", -14)]
+    records = [(i, owner, due or done) for i, owner, _, due, done in visits]
+    planned = [(r["subject_id"], r["visit_position"], r["planned_date"]) for r in rows]
+    assert {(r["subject_id"], r["visit_position"], r["visit_id"]) for r in rows} == _greedy(planned, records, 14)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_plan_matches_of_landed_tables(spark, data_root, folder):
+    from clinlake import entrypoints as E
+
+    path = f"{data_root}/{folder}"
+    rows = E.visit_plan_matches(spark, path).collect()
+    _, s = E.lazy_layers(spark, path)
+    records = [(r["visit_id"], r["subject_id"], r["scheduled_date"] or r["actual_date"]) for r in s.visits.collect()]
+    planned = [(r["subject_id"], r["visit_position"], r["planned_date"]) for r in rows]
+    assert {(r["subject_id"], r["visit_position"], r["visit_id"]) for r in rows} == _greedy(planned, records, 14)

@@ -96,8 +96,8 @@ def test_kpis(reports):
     assert S.total_violations(reports["audit"]).first()[0] == 26
 
 
-def test_compliance_by_visit_type_drops_null_names(reports):
-    rows = S.compliance_by_visit_type(reports["compliance"], reports["enrolment"]).collect()
+def test_compliance_by_visit_type_drops_null_names(reports, scratch):
+    rows = S.compliance_by_visit_type(reports["compliance"], reports["enrolment"], f"{scratch}/ranked").collect()
     names = [r["visit_name"] for r in sorted(rows, key=lambda r: r["rank"])]
     assert None not in names
     assert set(names) == {"Screening", "Baseline", "Week 4", "Week 8", "Week 12", "week 4"}
@@ -159,3 +159,21 @@ def test_site_activation_lag(spark):
     labs = {(r["test_code"], r["lab_status"]): (r["results"], r["subjects"])
             for r in lab_status_summary(layer.lab_results).collect()}
     assert labs == {("ALT", "complete"): (2, 1), ("alt", "complete"): (1, 1), ("Hemoglobin", "missing"): (1, 1)}
+
+
+def test_adjusted_risk_draws_small_sites_to_their_study(spark):
+    # Made-up counts: study, site, subjects, screen failures, visits, overdue, deviations.
+    rows = [("A", "big", 100, 10, 400, 40, 20), ("A", "small", 2, 0, 2, 1, 0), ("A", "none", 0, 0, 0, 0, 0),
+            ("B", "one", 10, 5, 40, 0, 8), ("C", "new", 0, 0, 0, 0, 0), (None, "lost", 0, 0, 0, 0, 0)]
+    names = ["study_id", "site_id", "enrolled_subjects", "screen_failed_subjects", "total_visits", "overdue_visits", "protocol_deviations"]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} {'string' if c.endswith('id') else 'long'}" for c in names))
+    found = {r["site_id"]: r for r in G.adjusted_site_risk(table).collect()}
+    # The median site has 40 visits and 10 subjects; study A has 41 overdue of 402 visits.
+    assert found["small"]["overdue_rate"] == pytest.approx(100 * (1 + 40 * 41 / 402) / 42)
+    assert found["small"]["screen_failure_rate"] == pytest.approx(100 * (10 * 10 / 102) / 12)
+    assert found["none"]["deviation_rate"] == pytest.approx(100 * 20 / 402)
+    assert found["one"]["screen_failure_rate"] == pytest.approx(50)
+    assert [tuple(found[s])[2:] for s in ("new", "lost")] == [(0.0,) * 5] * 2
+    one = found["one"]
+    assert one["adjusted_score"] == pytest.approx(0.3 * 50 + 0.2 * 20) and one["unadjusted_score"] == 19.0
+    assert found["small"]["unadjusted_score"] == 25.0 > found["small"]["adjusted_score"]
