@@ -3,9 +3,10 @@
 A gear hash rolls over the bytes of every text, and a chunk ends wherever the
 hash of the last 16 bytes falls below a limit. Chunks depend on nothing but the
 text around their ends, so a passage is cut the same way wherever it stands,
-whatever was inserted before it. Chunks are deduplicated by digest; where
-repeated chunks follow one another over a long enough stretch, the stretch is
-cut out of the text, and the first document that holds it keeps it.
+whatever was inserted before it. A single chunk may repeat by chance, so chunks
+are deduplicated in runs: as many in a row as make up a passage worth cutting. A
+run whose digest an earlier document has is cut out of the text, and the first
+document that holds it keeps it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from clinlake.llm.common import attach, map_batches, texts, unnamed_mark, with_c
 LONG = T.LongType()
 # One random 16-bit number per byte value, from a fixed seed: texts cut in different runs must match.
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, dtype=np.uint16)
-# Short chunks, so that those at a passage's ends leave enough whole ones between them.
+# Short chunks, so that little of a passage is left at its ends.
 CHUNK = 16
 
 
@@ -42,31 +43,44 @@ def chunk_ends(text: bytes, mean: int = CHUNK) -> list[int]:
     return [*ends.tolist(), len(data)]
 
 
-def _digests(text: bytes, ends: list[int]) -> list[bytes]:
+def chunk_runs(text: bytes, least: int) -> list[tuple[int, int]]:
+    """From every chunk on, the byte range of the fewest whole chunks that reach ``least`` bytes.
+
+    The last range ends with the text, so that nothing is left of an exact copy.
+    """
+    ends = np.array(chunk_ends(text), np.int64)
+    starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+    starts = starts[starts + least <= len(text)]
+    if not len(starts):
+        return []
+    reached = ends[np.searchsorted(ends, starts + least)]
+    return [*zip(starts.tolist(), reached.tolist())] + [(int(starts[-1]), len(text))] * int(reached[-1] < len(text))
+
+
+def _digests(text: bytes, runs: list[tuple[int, int]]) -> list[bytes]:
     digest = xxhash.xxh3_128_digest
-    return [digest(text[a:b]) for a, b in zip([0, *ends], ends)]
+    return [digest(text[a:b]) for a, b in runs]
 
 
 def _tail(digest: bytes) -> int:
     return int.from_bytes(digest[8:], "little", signed=True)
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Per document: ``kept``, the chunks it is the first to hold, and ``shared``, those of them that repeat."""
+def repeated_runs(documents: DataFrame, min_bytes: int) -> DataFrame:
+    """Per document: ``kept``, the runs it is the first to hold, and ``shared``, those of them that repeat."""
 
     def work(batch: pa.RecordBatch) -> dict:
         found, counts, repeats = [], [], []
         for text in texts(batch):
-            every = _digests(text, chunk_ends(text))
-            own = dict.fromkeys(every, 1)
-            if len(own) < len(every):
-                for digest in every:
-                    own[digest] += 1
-                repeats += [n > 2 for n in own.values()]
-            else:
-                repeats += [False] * len(own)
-            found += own
-            counts.append(len(own))
+            runs = chunk_runs(text, min_bytes)
+            first: dict[bytes, int] = {}
+            again = set()
+            for (start, end), digest in zip(runs, _digests(text, runs)):
+                if first.setdefault(digest, end) <= start:
+                    again.add(digest)
+            found += first
+            repeats += [digest in again for digest in first] if again else [False] * len(first)
+            counts.append(len(first))
         halves = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
         at = pa.array(np.repeat(np.arange(len(counts)), counts))
         return {
@@ -78,10 +92,10 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
         T.StructField("high", LONG), T.StructField("low", LONG), documents.schema["doc_id"],
         T.StructField("unnamed", LONG), T.StructField("repeats", T.BooleanType()),
     ])
-    chunks = map_batches(documents.select("doc_id", "text", unnamed_mark().alias("unnamed")), work, schema)
-    # Plain minima and sums are combined before the shuffle, so a chunk that
+    runs = map_batches(documents.select("doc_id", "text", unnamed_mark().alias("unnamed")), work, schema)
+    # Plain minima and sums are combined before the shuffle, so a run that
     # most documents hold costs one row per task.
-    first = chunks.groupBy("high", "low").agg(
+    first = runs.groupBy("high", "low").agg(
         F.min("doc_id").alias("doc_id"), F.when(F.min("doc_id").isNull(), F.min("unnamed")).alias("unnamed"),
         F.sum(F.lit(1) + F.col("repeats").cast("int")).alias("n")
     )
@@ -90,63 +104,63 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(repeated: list[bool], ends: list[int], least: int) -> list[tuple[int, int]]:
-    """Byte ranges of at least ``least`` bytes in which all chunks are repeated."""
-    ranges, start, last = [], None, 0
-    for yes, end in zip([*repeated, False], [*ends, -1]):
-        if yes and start is None:
-            start = last
-        elif not yes and start is not None:
-            if last - start >= least:
-                ranges.append((start, last))
-            start = None
-        last = end
-    return ranges
+def _joined(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches that sorted runs cover together."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in runs:
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(end, stretches[-1][1]))
+        else:
+            stretches.append((start, end))
+    return stretches
 
 
 def deduplicate_substrings(documents: DataFrame, min_bytes: int = 96) -> DataFrame:
     """Cut out of every text the passages that an earlier document holds already.
 
-    A passage is found if its whole chunks (16 bytes on average) cover
-    ``min_bytes`` or more; a common phrase or short line stays. The chunk at
-    either end of a passage, which is part of other text too, stays as well.
-    The document with the smallest ``doc_id`` keeps a passage, and within a
-    document its first occurrence.
+    Every byte that is cut lies in a passage of ``min_bytes`` or more that stands
+    word for word in an earlier text, or further up in the same one; a common
+    phrase or short line stays. A few bytes at either end of a passage, less than
+    a chunk of about 16, stay as well. The document with the smallest ``doc_id``
+    keeps a passage, and within a document its first occurrence.
 
     Returns all rows and columns of ``documents`` with the shortened ``text``
     and adds ``n_removed_chars`` and ``n_shared_chars``, which also counts the
     passages that this document keeps and others repeat; columns of these names
-    are replaced. A null text stays null. Rows that share a ``doc_id`` count as
-    one document. Without an id, every different text is a document of its own;
-    these come last.
+    are replaced. A null text stays null; an empty table gives an empty result.
+    Rows that share a ``doc_id`` count as one document. Without an id, every
+    different text is a document of its own; these come last.
     """
 
     def work(batch: pa.RecordBatch) -> dict:
         out, removed, shared_chars = [], [], []
         nulls = batch.column("text").is_null().to_pylist()
         columns = [batch.column(name).to_pylist() for name in ("_kept", "_shared")]
+        size = lambda text, stretches: sum(len(text[a:b].decode("utf-8", "replace")) for a, b in stretches)
         for text, null, kept, shared in zip(texts(batch), nulls, *columns):
-            ends = chunk_ends(text)
-            left, shared = set(kept or ()), set(shared or ())
+            runs, own, shared = chunk_runs(text, min_bytes), set(kept or ()), set(shared or ())
+            first: dict[int, int] = {}
             again, known = [], []
-            for digest in map(_tail, _digests(text, ends)):
-                again.append(digest not in left)
-                known.append(again[-1] or digest in shared)
-                left.discard(digest)
-            rest, at, gone = [], 0, 0
-            for a, b in _stretches(again, ends, min_bytes):
+            for run, digest in zip(runs, map(_tail, _digests(text, runs))):
+                # A run may overlap its own repetition, as in a line of dashes; that is no second copy.
+                repeated = digest not in own or first.setdefault(digest, run[1]) <= run[0]
+                if repeated:
+                    again.append(run)
+                if repeated or digest in shared:
+                    known.append(run)
+            rest, at, cuts = [], 0, _joined(again)
+            for a, b in cuts:
                 rest.append(text[at:a])
-                gone += len(text[a:b].decode("utf-8", "replace"))
                 at = b
             rest.append(text[at:])
             out.append(None if null else b"".join(rest))
-            removed.append(gone)
-            shared_chars.append(sum(len(text[a:b].decode("utf-8", "replace")) for a, b in _stretches(known, ends, min_bytes)))
+            removed.append(size(text, cuts))
+            shared_chars.append(size(text, _joined(known)))
         cut = pa.array(out, pa.binary()).cast(batch.schema.field("text").type)
         new = {"text": cut, "n_removed_chars": removed, "n_shared_chars": shared_chars}
         return {name: batch.column(name) for name in batch.schema.names} | new
 
     documents = documents.drop("n_removed_chars", "n_shared_chars", "_kept", "_shared")
-    chunks = repeated_chunks(documents).withColumnsRenamed({"kept": "_kept", "shared": "_shared"})
+    runs = repeated_runs(documents, min_bytes).withColumnsRenamed({"kept": "_kept", "shared": "_shared"})
     schema = with_columns(documents, n_removed_chars=LONG, n_shared_chars=LONG)
-    return map_batches(attach(documents, chunks), work, schema)
+    return map_batches(attach(documents, runs), work, schema)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 from base64 import b32encode
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from hashlib import sha1
 from io import BytesIO
 from typing import BinaryIO
@@ -59,16 +60,21 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, file_bytes: int = 256 << 20) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to gzipped WARC files in ``path``.
 
-    The folder must be new. Files are as large as Spark's partitions. A null ``html`` is an empty payload; a null ``url`` or
+    The folder must be new. Records are dated with the time of writing. A file
+    takes as many records of mean size as make up ``file_bytes``, as it is later
+    read in one piece. A null ``html`` is an empty payload; a null ``url`` or
     ``page_id`` leaves its header out or empty. Line breaks in an address, which
-    no header can hold, are percent-encoded.
+    no header can hold, are percent-encoded. An empty table gives archives
+    without records.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), payload_digest(html).alias("payload_digest"))
     headers = checkpointed(pages.select("page_id", "payload_digest", F.octet_length("html").cast("long").alias("payload_bytes")))
+    mean = headers.agg(F.avg("payload_bytes")).first()[0] or 0
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     key = F.concat_ws(":", "payload_digest", F.col("page_id").cast("string")).alias("key")
     revisits = resolve_revisits(headers, min_bytes).where("refers_to is not null").select(key, "refers_to").distinct()
     pages = pages.select("*", key).join(revisits, "key", "left")
@@ -79,6 +85,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.lit("WARC/1.1\r\n"),
         F.when(again, "WARC-Type: revisit\r\n").otherwise("WARC-Type: response\r\n"),
         _header("WARC-Record-ID", F.concat(F.lit(f"<{ID_PREFIX}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
+        F.lit(f"WARC-Date: {date}\r\n"),
         F.coalesce(_header("WARC-Target-URI", url), F.lit("")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         F.when(again, F.concat(
@@ -90,7 +97,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.lit("\r\n"), body,
     )
     records = pages.select(record.alias("value"))
-    records.write.option("lineSep", END).option("compression", "gzip").text(path)
+    # Headers take about as much as a short payload.
+    records = records.write.option("maxRecordsPerFile", max(1, int(file_bytes / (mean + 512))))
+    records.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
+import os
 import random
 import re
 from base64 import b32encode
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +73,19 @@ def test_archives_round_trip(spark, scratch):
     assert {i: r["refers_to"] for i, r in found.items()} == {1: "5", 3: "5", 5: None, 4: None, 6: "7", 7: None}
 
 
+def test_archives_are_dated_and_bounded(spark, scratch):
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 400) as html").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/archive", file_bytes=100_000)
+    files = [gzip.open(f"{scratch}/archive/{name}").read() for name in os.listdir(f"{scratch}/archive") if name.endswith(".gz")]
+    assert len(files) > 3 and max(map(len, files)) < 200_000
+    headers = [headers for data in files for headers, _ in warc.parse_records(io.BytesIO(data))]
+    assert len(headers) == 400
+    for name in ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"):  # what the format demands of every record
+        assert all(h[name] for h in headers)
+    assert all(datetime.strptime(h["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ") for h in headers)
+    assert warc.read_archives(spark, f"{scratch}/archive").count() == 400
+
+
 def test_small_payloads_stay_responses(spark):
     rows = [(1, "x", 3), (2, "x", 3), (3, "y", 10), (4, "y", 10)]
     headers = spark.createDataFrame(rows, "page_id long, payload_digest string, payload_bytes long")

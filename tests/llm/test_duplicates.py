@@ -124,7 +124,31 @@ def test_documents_without_an_id_are_told_apart(spark):
     passages = substring_dedup.deduplicate_substrings(table).collect()
     assert sum(r["n_removed_chars"] > 0 for r in passages) == 5
     # Chunks and lines are gathered per document, not for all that lack an id.
-    assert substring_dedup.repeated_chunks(table).count() == 6
+    assert substring_dedup.repeated_runs(table, 96).count() == 6
+
+
+def test_every_cut_stands_in_an_earlier_text(spark, data_root):
+    docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
+    # Made up: texts put together from pieces of 40 bytes that each stand elsewhere, but never side by side.
+    rng = random.Random(12)
+    pieces = [" ".join(words(rng, 30))[:40] for _ in range(300)]
+    docs |= {10**6 + i: " | ".join(rng.sample(pieces, 40)) for i in range(200)} | {10**7: "-" * 1000, 10**7 + 1: "-" * 300}
+    table = spark.createDataFrame(list(docs.items()), SCHEMA).repartition(5)
+    seen, n_cut = set(), 0
+    for row in sorted(substring_dedup.deduplicate_substrings(table).collect(), key=lambda r: r["doc_id"]):
+        text, left = docs[row["doc_id"]].encode(), row["text"].encode()
+        own, known = {}, bytearray(len(text))
+        for at in range(len(text) - 95):
+            window = text[at : at + 96]
+            if hash(window) in seen or own.setdefault(hash(window), at + 96) <= at:
+                known[at : at + 96] = b"\1" * 96
+        # What is left must hold every byte that no such passage covers, in order.
+        rest = iter(left)
+        assert all(byte in rest for byte, yes in zip(text, known) if not yes)
+        assert len(text) - len(left) <= sum(known)
+        n_cut += len(left) < len(text)
+        seen.update(own)
+    assert n_cut > 50
 
 
 def test_exact_copy_is_emptied(spark):
