@@ -103,6 +103,29 @@ def find_windows(numbers: np.ndarray, windows: Windows, size: int) -> Iterator[t
         yield shard[np.repeat(first, counts) + within], found
 
 
+def longest_matches(place: np.ndarray, found: np.ndarray, begins: np.ndarray, windows: Windows) -> list[np.ndarray]:
+    """Per document and item, the longest stretch that both hold word for word: document, item, start and end.
+
+    ``found`` are windows at each ``place`` of the documents' words. Windows in
+    a row at places in a row continue a match. Of equally long matches the first
+    one counts.
+    """
+    if not len(place):
+        return [place] * 4
+    order = np.lexsort([place, place - found])
+    place, found = place[order], found[order]
+    item = windows.item[found]
+    begin = np.ones(len(place), bool)
+    begin[1:] = (np.diff(place) != 1) | (np.diff(found) != 1) | (np.diff(item) != 0)
+    first = np.flatnonzero(begin)
+    last = np.append(first[1:], len(place)) - 1
+    start, end, item = place[first], place[last] + windows.length[found[last]], item[first]
+    document = np.searchsorted(begins, start, "right") - 1
+    order = np.lexsort([start, start - end, item, document])
+    best = order[np.flatnonzero(np.diff(document[order] * (item.max(initial=0) + 1) + item[order], prepend=-1))]
+    return [document[best], item[best], start[best] - begins[document[best]], end[best] - begins[document[best]]]
+
+
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
     """Items in blocks of at most ``block_bytes`` of text, or of one item; one block at least."""
     block, held = [], 0
@@ -117,7 +140,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[t
 
 
 def _matches(documents: DataFrame, windows: Broadcast, size: int) -> DataFrame:
-    """Per document: its words, the runs of words that a block of items shares with it, and those items."""
+    """Per document: its words, the runs of words that a block of items shares with it, and each item's longest match."""
 
     def work(batch: pa.RecordBatch) -> dict:
         block = windows.value
@@ -130,23 +153,26 @@ def _matches(documents: DataFrame, windows: Broadcast, size: int) -> DataFrame:
         for at, own in zip(begins.tolist(), words):
             text[at : at + len(own)] = np.fromiter(map(number, own, repeat(0)), np.uint32, len(own))
         edges = np.zeros(len(text) + 1, np.int64)
-        items: list[set[str]] = [set() for _ in words]
+        places, windows_found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for place, found in find_windows(text, block, size):
             np.add.at(edges, place, 1)
             np.add.at(edges, place + block.length[found], -1)
-            owner = np.searchsorted(begins, place, "right") - 1
-            for row, item in np.unique(np.stack([owner, block.item[found]]), axis=1).T.tolist():
-                items[row].add(block.items[item])
+            places.append(place)
+            windows_found.append(found)
+        matches: list[list[dict]] = [[] for _ in words]
+        for row, item, start, end in zip(*longest_matches(np.concatenate(places), np.concatenate(windows_found), begins, block)):
+            matches[row].append({"item_id": block.items[item], "start": start, "end": end})
         bounds = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
         runs: list[list[dict]] = [[] for _ in words]
         for row, a, b in zip(np.searchsorted(begins, bounds[::2], "right") - 1, bounds[::2], bounds[1::2]):
             runs[row].append({"start": a - begins[row], "end": b - begins[row]})
-        found = {"n_words": sizes, "runs": runs, "items": [list(i) for i in items]}
+        found = {"n_words": sizes, "runs": runs, "matches": matches}
         return {name: batch.column(name) for name in ("doc_id", "mark")} | found
 
     run = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+    match = T.StructType([T.StructField("item_id", T.StringType()), *run.fields])
     schema = with_columns(
-        documents.drop("text"), n_words=T.LongType(), runs=T.ArrayType(run), items=T.ArrayType(T.StringType())
+        documents.drop("text"), n_words=T.LongType(), runs=T.ArrayType(run), matches=T.ArrayType(match)
     )
     return map_batches(documents, work, schema)
 
@@ -162,11 +188,15 @@ def find_contamination(
 
     Returns one row per row of ``documents``: ``doc_id``, ``mark`` (a hash that
     tells texts with the same ``doc_id`` apart), ``n_words``, ``n_hit``,
-    ``longest_match`` (hit words in a row), ``item_ids`` (sorted as text) and
-    ``contaminated``: some word is hit, and so is at least one in ``per_hit``.
+    ``matches`` (for each item found, its ``item_id`` and the ``start`` and ``end``
+    of the longest passage that stands in it word for word, counted in the
+    document's words), ``longest_match`` (the words of the longest of them),
+    ``item_ids`` (sorted as text) and ``contaminated``: some word is hit, and so
+    is at least one in ``per_hit``.
 
     Null texts have no words. Items without words are never found; a null
-    ``item_id`` reads as empty text. Other columns are ignored.
+    ``item_id`` reads as empty text. Other columns are ignored. An empty table
+    gives an empty result, and with an empty benchmark nothing is contaminated.
     """
     context = documents.sparkSession.sparkContext
     marked = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("mark"), "text")
@@ -176,20 +206,19 @@ def find_contamination(
     ]
     found = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "mark").agg(
         F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches"),
         (F.count(F.lit(1)) / len(parts)).cast("int").alias("rows"),
     )
     # Runs that different blocks found may overlap.
     joined = F.expr("""
-        aggregate(runs, named_struct('start', 0L, 'end', 0L, 'hit', 0L, 'longest', 0L), (s, r) -> named_struct(
-            'start', if(r.start <= s.end, s.start, r.start), 'end', greatest(s.end, r.end),
-            'hit', s.hit + greatest(0L, r.end - greatest(s.end, r.start)),
-            'longest', greatest(s.longest, greatest(s.end, r.end) - if(r.start <= s.end, s.start, r.start))))
+        aggregate(runs, named_struct('end', 0L, 'hit', 0L), (s, r) -> named_struct(
+            'end', greatest(s.end, r.end), 'hit', s.hit + greatest(0L, r.end - greatest(s.end, r.start))))
     """)
     hits = found.withColumn("joined", joined)
     return hits.select(
-        "doc_id", "mark", "n_words", F.col("joined.hit").alias("n_hit"), F.col("joined.longest").alias("longest_match"),
-        "item_ids", F.expr(f"joined.hit > 0 and {per_hit} * joined.hit >= n_words").alias("contaminated"),
+        "doc_id", "mark", "n_words", F.col("joined.hit").alias("n_hit"), "matches",
+        F.expr("coalesce(array_max(transform(matches, m -> m.end - m.start)), 0L)").alias("longest_match"),
+        F.array_sort(F.array_distinct("matches.item_id")).alias("item_ids"), F.expr(f"joined.hit > 0 and {per_hit} * joined.hit >= n_words").alias("contaminated"),
         F.explode(F.sequence(F.lit(1), "rows")).alias("row"),
     ).drop("row")
 

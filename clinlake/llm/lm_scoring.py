@@ -1,102 +1,206 @@
 """Document scores by cross-entropy difference.
 
-Two n-gram models of the same order, smoothing and vocabulary are trained: one
-on a target text that is like what is wanted, one on the whole corpus. A
-document's score is the mean difference of its tokens' losses under the two
-models; the lower it is, the more the document reads like the target.
-
-Tokens are bytes, so both models share a fixed vocabulary without unknown
-tokens in any language, and a table of trigrams has at most 256 ** 3 cells. All
-texts are counted in full.
+Two models of word pairs, with the same order, smoothing and vocabulary, are
+counted: one on target texts that are like what is wanted, one on the whole
+corpus. A document's score is the mean difference of its words' losses under the
+two; the lower it is, the more the document reads like the target.
+
+Pairs are counted in a table that grows with the corpus. The documents' pairs
+meet their counts in a join, except for the most frequent ones, a bounded
+number: these make up much of all text, and are looked up in memory.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import map_batches, texts
+from clinlake.llm.common import checkpointed, map_batches, texts
+
+LONG, DOUBLE = T.LongType(), T.DoubleType()
+MODELS = ("target", "corpus")
+
+
+def _number(word: bytes) -> int:
+    """63 bits of a word's hash; 0 stands before the first word of a text."""
+    return xxhash.xxh3_64_intdigest(word) >> 1 or 1
+
+
+@dataclass
+class Vocabulary:
+    """The words that both models know, by number, and what the models need of each.
+
+    Words have indexes in the order of ``numbers``; the last index is for all
+    other words. ``context`` and ``alone`` have a row per model.
+    """
+
+    numbers: np.ndarray
+    context: np.ndarray
+    alone: np.ndarray
+
 
-LONG = T.LongType()
-CELLS = 1 << 24
-# Two line breaks stand before every text, as the first bytes' context.
-START = b"\n\n"
+class _Indexes(dict):
+    """The index of every word. Forgets what it holds when that is much."""
 
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.numbers = vocabulary.numbers
 
-def trigrams(text: bytes) -> np.ndarray:
-    """The number of every byte with the two before it."""
-    data = np.frombuffer(START + text, np.uint8).astype(np.int32)
-    return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        number = _number(word) if word else 0
+        at = int(np.searchsorted(self.numbers, number))
+        self[word] = at = at if at < len(self.numbers) and self.numbers[at] == number else len(self.numbers)
+        return at
 
 
-def count_trigrams(documents: DataFrame) -> DataFrame:
-    """How often all texts hold each trigram: ``gram`` and ``n``."""
+def _words(text: bytes) -> list[bytes]:
+    return text.lower().split()
+
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """How often all texts hold each word: ``word``, its number, and ``n``."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        total: dict[bytes, int] = {}
+        for text in texts(batch):
+            words = _words(text)
+            for word in ([b"", *words] if words else words):
+                total[word] = total.get(word, 0) + 1
+        return {"word": [_number(w) if w else 0 for w in total], "n": list(total.values())}
+
+    schema = T.StructType([T.StructField("word", LONG), T.StructField("n", LONG)])
+    return map_batches(documents.select("text"), work, schema)
+
+
+def make_vocabulary(documents: DataFrame, target: DataFrame, size: int, prior: float) -> Vocabulary:
+    """The most frequent words and their counts under both models."""
+    counts = _both(count_words(documents), count_words(target), "word")
+    totals = counts.where("word <> 0").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]).first()
+    top = counts.orderBy(F.desc(F.col("word") == 0), F.desc(F.expr("target + corpus")), "word").limit(size + 1).toPandas()
+    top = top.sort_values("word")
+    rows = []
+    for model in MODELS:
+        own = top[model].to_numpy(float)
+        others = totals[model] - own[top["word"] != 0].sum()
+        own = np.append(own, others)
+        # Every word of the vocabulary, and all others together, count once more than they were seen.
+        followers = len(own) - int((top["word"] == 0).sum())
+        rows.append((np.log(own + prior), prior * (own + 1) / (totals[model] + followers)))
+    context, alone = (np.stack(part) for part in zip(*rows))
+    return Vocabulary(top["word"].to_numpy(np.int64), context, alone)
+
+
+def _both(corpus: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The counts ``n`` of two tables side by side."""
+    none = F.lit(0).cast("long")
+    usual = corpus.select(key, none.alias("target"), F.col("n").alias("corpus"))
+    wanted = target.select(key, F.col("n").alias("target"), none.alias("corpus"))
+    return checkpointed(usual.unionByName(wanted).groupBy(key).agg(*[F.sum(m).alias(m) for m in MODELS]))
+
+
+def _pairs(data: list[bytes], indexes: _Indexes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts in a row, each with the one before it, and how many every text has."""
+    words = [_words(text) for text in data]
+    sizes = np.array([len(w) for w in words], np.int64)
+    after = np.fromiter((indexes[w] for own in words for w in own), np.int64, sizes.sum())
+    before = np.roll(after, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = indexes[b""]
+    return before, after, sizes
+
+
+def count_pairs(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """How often all texts hold each pair of words: ``pair``, their indexes in one number, and ``n``."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        grams, counts = np.unique(np.concatenate([trigrams(t) for t in texts(batch)]), return_counts=True)
-        return {"gram": grams.astype(np.int64), "n": counts}
+        before, after, _ = _pairs(texts(batch), _Indexes(vocabulary.value))
+        pairs, counts = np.unique(before << 32 | after, return_counts=True)
+        return {"pair": pa.array(pairs), "n": pa.array(counts)}
 
-    schema = T.StructType([T.StructField("gram", LONG), T.StructField("n", LONG)])
-    return map_batches(documents.select("text"), work, schema).groupBy("gram").agg(F.sum("n").alias("n"))
+    schema = T.StructType([T.StructField("pair", LONG), T.StructField("n", LONG)])
+    return map_batches(documents.select("text"), work, schema)
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The loss, in nats, of every byte after every two, from dense trigram counts.
+def pair_gains(documents: DataFrame, target: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """How much less is lost on a pair's second word, in nats, for having seen the pair: ``pair``, ``n`` and the gain per model.
 
-    Witten-Bell smoothing: a context trusts its own counts the more, the more
-    often it was seen for each different byte that followed it, and leaves the
-    rest to the shorter context, down to equal chances.
+    A pair that was seen once counts as unseen: any text has seen its own.
     """
-    chance = np.full(256, 1 / 256, np.float32)
-    for table in (counts.reshape(-1, 256).sum(axis=0)[None], counts.reshape(256, 256, 256).sum(axis=0), counts.reshape(-1, 256)):
-        # Contexts that differ in their first byte only share the shorter one.
-        shorter = chance if chance.ndim == 1 else np.tile(chance, (len(table) // len(chance), 1))
-        kinds = (table > 0).sum(axis=1, dtype=np.float32)[:, None]
-        total = table.sum(axis=1, dtype=np.float32)[:, None]
-        chance = (table + np.maximum(kinds, 1) * shorter) / (total + np.maximum(kinds, 1))
-    return -np.log(chance.ravel()).astype(np.float32)
+    counts = _both(count_pairs(documents, vocabulary), count_pairs(target, vocabulary), "pair")
 
+    def work(batch: pa.RecordBatch) -> dict:
+        pair, alone = batch.column("pair").to_numpy(), vocabulary.value.alone
+        gains = {m: np.log1p(batch.column(m).to_numpy() / alone[i, pair & 0xFFFFFFFF]) for i, m in enumerate(MODELS)}
+        return {"pair": batch.column("pair"), "n": batch.column("corpus")} | gains
 
-def _dense(counts: DataFrame) -> np.ndarray:
-    """Trigram counts as one array; at most ``CELLS`` rows reach the driver."""
-    table = counts.toPandas()
-    dense = np.zeros(CELLS, np.float32)
-    dense[table["gram"].to_numpy(np.int64)] = table["n"].to_numpy(np.float32)
-    return dense
+    schema = T.StructType([T.StructField("pair", LONG), T.StructField("n", LONG), *[T.StructField(m, DOUBLE) for m in MODELS]])
+    return checkpointed(map_batches(counts.where("corpus > 1"), work, schema))
 
 
-def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
+def score_documents(
+    documents: DataFrame, target: DataFrame, vocabulary: int = 1_000_000, prior: float = 10.0, frequent: int = 500_000
+) -> DataFrame:
     """Score every document by its cross-entropy difference to the texts of ``target``.
 
-    Returns one row per row of ``documents``: ``doc_id``, ``n_tokens`` (bytes),
-    ``target_loss`` and ``corpus_loss`` (nats per token under either model) and
+    Words are runs of anything but white space, A-Z in lower case. Both models
+    know the ``vocabulary`` most frequent words; all others count as one more
+    word. What followed a word is trusted as if its followers' own frequencies
+    had been seen ``prior`` times after it. ``target`` is part of the corpus.
+
+    Returns one row per row of ``documents``: ``doc_id``, ``n_tokens`` (words),
+    ``target_loss`` and ``corpus_loss`` (nats per word under either model) and
     ``score``, their difference: negative for texts that are more like the
     target than the corpus is.
 
-    Null and empty texts have no tokens and score 0. An empty target gives
-    every token the same loss. Other columns are ignored.
+    Null and empty texts have no words and score 0. An empty target gives every
+    word the same target loss; an empty table gives an empty result. Repeated
+    rows count each time. Other columns are ignored. The gains of the
+    ``frequent`` most frequent pairs are held in memory.
     """
-    wanted = losses(_dense(count_trigrams(target)))
-    usual = losses(_dense(count_trigrams(documents)))
-    tables = documents.sparkSession.sparkContext.broadcast(np.stack([wanted, usual]))
+    context = documents.sparkSession.sparkContext
+    words = context.broadcast(make_vocabulary(documents, target, vocabulary, prior))
+    gains = pair_gains(documents, target, words)
+    top = gains.orderBy(F.desc("n"), "pair").limit(frequent).toPandas().sort_values("pair")
+    known = context.broadcast((top["pair"].to_numpy(np.int64), top[list(MODELS)].to_numpy(float).T))
 
     def work(batch: pa.RecordBatch) -> dict:
-        wanted, usual = tables.value
-        sums = []
-        for text in texts(batch):
-            grams = trigrams(text)
-            sums.append((len(grams), wanted[grams].sum(dtype=float), usual[grams].sum(dtype=float)))
-        n, target_loss, corpus_loss = np.array(sums, float).T
-        tokens = np.maximum(n, 1)
+        """One row per document with its losses as far as known here, and one per other pair, whose gain is to be joined."""
+        (pairs, gained), known_words = known.value, words.value
+        before, after, sizes = _pairs(texts(batch), _Indexes(known_words))
+        pair, at = before << 32 | after, np.repeat(np.arange(len(sizes)), sizes)
+        place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+        hit = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
+        losses = []
+        for i in range(len(MODELS)):
+            loss = known_words.context[i, before] - np.log(known_words.alone[i, after])
+            loss[hit] -= gained[i, place[hit]]
+            losses.append(np.bincount(at, loss, len(sizes)))
+        rows, rest = batch.column("row").to_numpy(), np.flatnonzero(~hit)
+        none = pa.nulls(len(rest))
+        with_none = lambda values: pa.concat_arrays([values, none.cast(values.type)])
         return {
-            "doc_id": batch.column("doc_id"), "n_tokens": n.astype(np.int64), "target_loss": target_loss / tokens,
-            "corpus_loss": corpus_loss / tokens, "score": (target_loss - corpus_loss) / tokens,
-        }
-
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("n_tokens", LONG)] + [
-        T.StructField(name, T.DoubleType()) for name in ("target_loss", "corpus_loss", "score")
+            "row": np.concatenate([rows, rows[at[rest]]]),
+            # No pair has a negative number, so the documents' own rows meet nothing, and they spread over the join.
+            "pair": np.concatenate([~rows, pair[rest]]),
+            "doc_id": with_none(batch.column("doc_id")), "n_tokens": with_none(pa.array(sizes)),
+        } | {f"{m}_loss": with_none(pa.array(loss)) for m, loss in zip(MODELS, losses)}
+
+    names = [f"{m}_loss" for m in MODELS]
+    schema = T.StructType([
+        T.StructField("row", LONG), T.StructField("pair", LONG), documents.schema["doc_id"], T.StructField("n_tokens", LONG),
+        *[T.StructField(name, DOUBLE) for name in names],
+    ])
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    parts = map_batches(rows, work, schema).join(gains.drop("n"), "pair", "left")
+    sums = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), *[
+        (F.sum(f"{m}_loss") - F.coalesce(F.sum(m), F.lit(0.0))).alias(f"{m}_loss") for m in MODELS
     ])
-    return map_batches(documents.select("doc_id", "text"), work, schema)
+    mean = {name: F.col(name) / F.greatest("n_tokens", F.lit(1)) for name in names}
+    return sums.withColumns(mean).select("doc_id", "n_tokens", *names, (F.col("target_loss") - F.col("corpus_loss")).alias("score"))

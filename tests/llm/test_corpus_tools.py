@@ -54,6 +54,17 @@ def test_contamination_equals_comparing_all_windows(spark, block_bytes):
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in found if not r["contaminated"]}
 
 
+def test_matches_name_item_and_place(spark):
+    items = {1: "a b c d e f g", 2: "x y z a b c", 3: "q q q q"}
+    docs = {1: "0 A, b c d 1 b c d e f x y z a b c d", 2: "x y z q q q q q", 3: "a b 0 c d", 4: None}
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(docs.items()), SCHEMA), spark.createDataFrame(list(items.items()), "item_id long, text string"), window=3
+    )
+    rows = {r["doc_id"]: ([tuple(m) for m in r["matches"]], r["longest_match"]) for r in found.collect()}
+    # Document 1 holds five words of item 1 in a row, and right after them six of item 2.
+    assert rows == {1: ([("1", 6, 11), ("2", 11, 17)], 6), 2: ([("2", 0, 3), ("3", 3, 7)], 4), 3: ([], 0), 4: ([], 0)}
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "line\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nünd\x00 mehr"
     rows = [(1, "http://a", "same"), (5, "http://b", "same"), (3, None, "same"), (4, "http://c\nx", tricky), (6, "u", None), (7, "u", "")]

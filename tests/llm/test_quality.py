@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
+import xxhash
 
 from clinlake.llm import lm_scoring, quality_classifier, quality_rules
 
@@ -100,22 +104,40 @@ def test_one_class_of_labels_scores_everything_alike(spark):
     assert {r["score"] for r in quality_classifier.classify_quality(table, labels).collect()} == {0.5}
 
 
-def test_losses_are_those_of_a_probability():
-    rng = np.random.default_rng(6)
-    text = bytes(rng.choice(list(b"abcd "), 3000).tolist())
-    grams, n = np.unique(lm_scoring.trigrams(text), return_counts=True)
-    counts = np.zeros(lm_scoring.CELLS, np.float32)
-    counts[grams] = n
-    chance = np.exp(-lm_scoring.losses(counts).astype(float)).reshape(-1, 256)
-    assert np.abs(chance.sum(axis=1) - 1).max() < 1e-3
-    # One cell by hand: "c" after "ab".
-    uni, pairs = np.bincount(np.frombuffer(text, np.uint8), minlength=256), b"\n" + text
-    p = (uni[99] + 5 / 256) / (len(text) + 5)
-    follow = [pairs[i + 1] for i in range(len(pairs) - 1) if pairs[i] == 98]
-    p = (follow.count(99) + len(set(follow)) * p) / (len(follow) + len(set(follow)))
-    follow = [text[i + 2] for i in range(len(text) - 2) if text[i : i + 2] == b"ab"]
-    p = (follow.count(99) + len(set(follow)) * p) / (len(follow) + len(set(follow)))
-    assert abs(chance[(97 << 8) | 98, 99] - p) < 1e-4
+def plain_losses(texts: list[str], corpus: list[str], model: list[str], size: int, prior: float) -> list[float]:
+    split = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
+    counts = Counter(w for text in corpus for w in split(text))
+    counts.update(w for text in TARGET for w in split(text))
+    number = lambda w: xxhash.xxh3_64_intdigest(w.encode()) >> 1
+    known = sorted(counts, key=lambda w: (-counts[w], number(w)))[:size]
+    read = lambda text: [w if w in known else "?" for w in split(text)]
+    pairs = lambda text: list(zip(["^", *read(text)], read(text)))
+    seen = Counter(p for text in corpus for p in pairs(text))
+    own, before, words = (Counter(x for text in model for x in f(text)) for f in (pairs, lambda t: (["^"] + read(t)) * bool(read(t)), read))
+    found = []
+    for text in texts:
+        losses = []
+        for a, b in pairs(text):
+            alone = (words[b] + 1) / (words.total() + len(known) + 1)
+            losses.append(-math.log(((own[a, b] if seen[a, b] > 1 else 0) + prior * alone) / (before[a] + prior)))
+        found.append(sum(losses) / max(len(losses), 1))
+    return found
+
+
+TARGET = ["a b c a b", "", None, "B a c c", "x a b"]
+
+
+@pytest.mark.parametrize("size, frequent", [(1000, 1000), (1000, 3), (4, 0)])
+def test_losses_equal_counting_pairs(spark, size, frequent):
+    rng = random.Random(6)
+    corpus = [" ".join(rng.choices(["a", "B", "b", "c", "é", "dd", "x\ty"], k=rng.randint(0, 12))) for _ in range(40)] + TARGET
+    table = spark.createDataFrame(list(enumerate(corpus)), SCHEMA).repartition(4)
+    target = spark.createDataFrame(list(enumerate(TARGET)), SCHEMA)
+    rows = sorted(lm_scoring.score_documents(table, target, size, 2.5, frequent).collect())
+    assert [r["n_tokens"] for r in rows] == [len((t or "").split()) for t in corpus]
+    assert [r["target_loss"] for r in rows] == pytest.approx(plain_losses(corpus, corpus, TARGET, size, 2.5))
+    assert [r["corpus_loss"] for r in rows] == pytest.approx(plain_losses(corpus, corpus, corpus, size, 2.5))
+    assert all(r["score"] == r["target_loss"] - r["corpus_loss"] for r in rows)
 
 
 def test_scores_prefer_what_reads_like_the_target(spark):
