@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import attach, map_batches, texts, unnamed_mark, with_columns
+from clinlake.llm.common import attach, checkpointed, map_batches, texts, unnamed_mark, with_columns
 
 LONG = T.LongType()
 # One random 16-bit number per byte value, from a fixed seed: texts cut in different runs must match.
@@ -161,6 +161,7 @@ def deduplicate_substrings(documents: DataFrame, min_bytes: int = 96) -> DataFra
         return {name: batch.column(name) for name in batch.schema.names} | new
 
     documents = documents.drop("n_removed_chars", "n_shared_chars", "_kept", "_shared")
-    runs = repeated_runs(documents, min_bytes).withColumnsRenamed({"kept": "_kept", "shared": "_shared"})
+    # Stored first, so that the shuffles of runs and of texts don't fill the disks together.
+    runs = checkpointed(repeated_runs(documents, min_bytes)).withColumnsRenamed({"kept": "_kept", "shared": "_shared"})
     schema = with_columns(documents, n_removed_chars=LONG, n_shared_chars=LONG)
     return map_batches(attach(documents, runs), work, schema)
