@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.common import checkpointed, map_batches, texts
+from clinlake.llm.common import checkpointed, map_batches, texts, with_columns
 
 LONG, DOUBLE = T.LongType(), T.DoubleType()
 MODELS = ("target", "corpus")
@@ -80,12 +80,20 @@ def count_words(documents: DataFrame) -> DataFrame:
     return map_batches(documents.select("text"), work, schema)
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows seen more often than the others, ``size`` at most; equally frequent ones are all in or all out."""
+    rows = counts.count()
+    if rows <= size:
+        return counts
+    seen = F.col("target") + F.col("corpus")
+    return counts.where(seen > counts.agg(F.percentile(seen, 1 - size / rows)).first()[0])
+
+
 def make_vocabulary(documents: DataFrame, target: DataFrame, size: int, prior: float) -> Vocabulary:
     """The most frequent words and their counts under both models."""
     counts = _both(count_words(documents), count_words(target), "word")
     totals = counts.where("word <> 0").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]).first()
-    top = counts.orderBy(F.desc(F.col("word") == 0), F.desc(F.expr("target + corpus")), "word").limit(size + 1).toPandas()
-    top = top.sort_values("word")
+    top = most_frequent(counts.where("word <> 0"), size).unionByName(counts.where("word = 0")).toPandas().sort_values("word")
     rows = []
     for model in MODELS:
         own = top[model].to_numpy(float)
@@ -129,7 +137,7 @@ def count_pairs(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 
 def pair_gains(documents: DataFrame, target: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """How much less is lost on a pair's second word, in nats, for having seen the pair: ``pair``, ``n`` and the gain per model.
+    """How much less is lost on a pair's second word, in nats, for having seen the pair: ``pair``, the counts, and the gain per model.
 
     A pair that was seen once counts as unseen: any text has seen its own.
     """
@@ -137,21 +145,21 @@ def pair_gains(documents: DataFrame, target: DataFrame, vocabulary: Broadcast) -
 
     def work(batch: pa.RecordBatch) -> dict:
         pair, alone = batch.column("pair").to_numpy(), vocabulary.value.alone
-        gains = {m: np.log1p(batch.column(m).to_numpy() / alone[i, pair & 0xFFFFFFFF]) for i, m in enumerate(MODELS)}
-        return {"pair": batch.column("pair"), "n": batch.column("corpus")} | gains
+        gains = {f"{m}_gain": np.log1p(batch.column(m).to_numpy() / alone[i, pair & 0xFFFFFFFF]) for i, m in enumerate(MODELS)}
+        return {name: batch.column(name) for name in batch.schema.names} | gains
 
-    schema = T.StructType([T.StructField("pair", LONG), T.StructField("n", LONG), *[T.StructField(m, DOUBLE) for m in MODELS]])
+    schema = with_columns(counts, **{f"{m}_gain": DOUBLE for m in MODELS})
     return checkpointed(map_batches(counts.where("corpus > 1"), work, schema))
 
 
 def score_documents(
-    documents: DataFrame, target: DataFrame, vocabulary: int = 1_000_000, prior: float = 10.0, frequent: int = 500_000
+    documents: DataFrame, target: DataFrame, vocabulary: int = 500_000, prior: float = 10.0, frequent: int = 500_000
 ) -> DataFrame:
     """Score every document by its cross-entropy difference to the texts of ``target``.
 
     Words are runs of anything but white space, A-Z in lower case. Both models
-    know the ``vocabulary`` most frequent words; all others count as one more
-    word. What followed a word is trusted as if its followers' own frequencies
+    know the most frequent words, ``vocabulary`` at most; all others count as one
+    more word. What followed a word is trusted as if its followers' own frequencies
     had been seen ``prior`` times after it. ``target`` is part of the corpus.
 
     Returns one row per row of ``documents``: ``doc_id``, ``n_tokens`` (words),
@@ -166,9 +174,10 @@ def score_documents(
     """
     context = documents.sparkSession.sparkContext
     words = context.broadcast(make_vocabulary(documents, target, vocabulary, prior))
-    gains = pair_gains(documents, target, words)
-    top = gains.orderBy(F.desc("n"), "pair").limit(frequent).toPandas().sort_values("pair")
-    known = context.broadcast((top["pair"].to_numpy(np.int64), top[list(MODELS)].to_numpy(float).T))
+    counts, gain = pair_gains(documents, target, words), [f"{m}_gain" for m in MODELS]
+    gains = counts.select("pair", *gain)
+    top = most_frequent(counts, frequent).select("pair", *gain).toPandas().sort_values("pair")
+    known = context.broadcast((top["pair"].to_numpy(np.int64), top[gain].to_numpy(float).T))
 
     def work(batch: pa.RecordBatch) -> dict:
         """One row per document with its losses as far as known here, and one per other pair, whose gain is to be joined."""
@@ -198,9 +207,9 @@ def score_documents(
         *[T.StructField(name, DOUBLE) for name in names],
     ])
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = map_batches(rows, work, schema).join(gains.drop("n"), "pair", "left")
+    parts = map_batches(rows, work, schema).join(gains, "pair", "left")
     sums = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), *[
-        (F.sum(f"{m}_loss") - F.coalesce(F.sum(m), F.lit(0.0))).alias(f"{m}_loss") for m in MODELS
+        (F.sum(f"{m}_loss") - F.coalesce(F.sum(f"{m}_gain"), F.lit(0.0))).alias(f"{m}_loss") for m in MODELS
     ])
     mean = {name: F.col(name) / F.greatest("n_tokens", F.lit(1)) for name in names}
     return sums.withColumns(mean).select("doc_id", "n_tokens", *names, (F.col("target_loss") - F.col("corpus_loss")).alias("score"))

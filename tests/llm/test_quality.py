@@ -9,7 +9,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-import xxhash
 
 from clinlake.llm import lm_scoring, quality_classifier, quality_rules
 
@@ -108,8 +107,8 @@ def plain_losses(texts: list[str], corpus: list[str], model: list[str], size: in
     split = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
     counts = Counter(w for text in corpus for w in split(text))
     counts.update(w for text in TARGET for w in split(text))
-    number = lambda w: xxhash.xxh3_64_intdigest(w.encode()) >> 1
-    known = sorted(counts, key=lambda w: (-counts[w], number(w)))[:size]
+    least = np.percentile([*counts.values()], 100 * (1 - size / len(counts))) if len(counts) > size else 0
+    known = [w for w in counts if counts[w] > least]
     read = lambda text: [w if w in known else "?" for w in split(text)]
     pairs = lambda text: list(zip(["^", *read(text)], read(text)))
     seen = Counter(p for text in corpus for p in pairs(text))
