@@ -12,7 +12,9 @@ number: these make up much of all text, and are looked up in memory.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,21 +48,6 @@ class Vocabulary:
     alone: np.ndarray
 
 
-class _Indexes(dict):
-    """The index of every word. Forgets what it holds when that is much."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.numbers = vocabulary.numbers
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        number = _number(word) if word else 0
-        at = int(np.searchsorted(self.numbers, number))
-        self[word] = at = at if at < len(self.numbers) and self.numbers[at] == number else len(self.numbers)
-        return at
-
-
 def _words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
@@ -69,11 +56,10 @@ def count_words(documents: DataFrame) -> DataFrame:
     """How often all texts hold each word: ``word``, its number, and ``n``."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        total: dict[bytes, int] = {}
-        for text in texts(batch):
-            words = _words(text)
-            for word in ([b"", *words] if words else words):
-                total[word] = total.get(word, 0) + 1
+        total: Counter[bytes] = Counter()
+        for words in map(_words, texts(batch)):
+            total.update(words)
+            total[b""] += bool(words)
         return {"word": [_number(w) if w else 0 for w in total], "n": list(total.values())}
 
     schema = T.StructType([T.StructField("word", LONG), T.StructField("n", LONG)])
@@ -114,13 +100,18 @@ def _both(corpus: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return checkpointed(usual.unionByName(wanted).groupBy(key).agg(*[F.sum(m).alias(m) for m in MODELS]))
 
 
-def _pairs(data: list[bytes], indexes: _Indexes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pairs(data: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of all texts in a row, each with the one before it, and how many every text has."""
     words = [_words(text) for text in data]
     sizes = np.array([len(w) for w in words], np.int64)
-    after = np.fromiter((indexes[w] for own in words for w in own), np.int64, sizes.sum())
+    places = {word: place for place, word in enumerate(dict.fromkeys(chain([b""], *words)))}
+    numbers = np.fromiter((_number(w) if w else 0 for w in places), np.int64, len(places))
+    known = np.append(vocabulary.numbers, -1)
+    indexes = np.searchsorted(vocabulary.numbers, numbers)
+    indexes[known[indexes] != numbers] = len(vocabulary.numbers)
+    after = indexes[np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())]
     before = np.roll(after, 1)
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = indexes[b""]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = indexes[0]
     return before, after, sizes
 
 
@@ -128,7 +119,7 @@ def count_pairs(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """How often all texts hold each pair of words: ``pair``, their indexes in one number, and ``n``."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        before, after, _ = _pairs(texts(batch), _Indexes(vocabulary.value))
+        before, after, _ = _pairs(texts(batch), vocabulary.value)
         pairs, counts = np.unique(before << 32 | after, return_counts=True)
         return {"pair": pa.array(pairs), "n": pa.array(counts)}
 
@@ -182,10 +173,12 @@ def score_documents(
     def work(batch: pa.RecordBatch) -> dict:
         """One row per document with its losses as far as known here, and one per other pair, whose gain is to be joined."""
         (pairs, gained), known_words = known.value, words.value
-        before, after, sizes = _pairs(texts(batch), _Indexes(known_words))
+        before, after, sizes = _pairs(texts(batch), known_words)
         pair, at = before << 32 | after, np.repeat(np.arange(len(sizes)), sizes)
-        place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-        hit = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
+        # Looking numbers up in order is several times as fast.
+        distinct, of = np.unique(pair, return_inverse=True)
+        place = np.searchsorted(pairs, distinct)
+        hit, place = (np.append(pairs, -1)[place] == distinct)[of], place[of]
         losses = []
         for i in range(len(MODELS)):
             loss = known_words.context[i, before] - np.log(known_words.alone[i, after])
