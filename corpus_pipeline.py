@@ -26,6 +26,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one; ``n_chars`` follows the shortened text."""
     shortened = line_dedup.deduplicate_lines(docs).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
