@@ -28,6 +28,8 @@ from clinlake.llm.common import checkpointed, map_batches, texts, with_columns
 
 LONG, DOUBLE = T.LongType(), T.DoubleType()
 MODELS = ("target", "corpus")
+# Texts that are split into words together.
+PART = 500
 
 
 def _number(word: bytes) -> int:
@@ -100,18 +102,26 @@ def _both(corpus: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return checkpointed(usual.unionByName(wanted).groupBy(key).agg(*[F.sum(m).alias(m) for m in MODELS]))
 
 
-def _pairs(data: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all texts in a row, each with the one before it, and how many every text has."""
-    words = [_words(text) for text in data]
-    sizes = np.array([len(w) for w in words], np.int64)
-    places = {word: place for place, word in enumerate(dict.fromkeys(chain([b""], *words)))}
+def _indexes(words: list[list[bytes]], vocabulary: Vocabulary) -> np.ndarray:
+    """The index of every word; each distinct word is looked up once."""
+    places = {word: place for place, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
     numbers = np.fromiter((_number(w) if w else 0 for w in places), np.int64, len(places))
-    known = np.append(vocabulary.numbers, -1)
     indexes = np.searchsorted(vocabulary.numbers, numbers)
-    indexes[known[indexes] != numbers] = len(vocabulary.numbers)
-    after = indexes[np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())]
+    indexes[np.append(vocabulary.numbers, -1)[indexes] != numbers] = len(vocabulary.numbers)
+    return indexes[np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int64)]
+
+
+def _pairs(data: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts in a row, each with the one before it, and how many every text has."""
+    sizes, after = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # Word objects take many times their text's memory, so few texts are split at once.
+    for at in range(0, len(data), PART):
+        words = [_words(text) for text in data[at : at + PART]]
+        sizes.append(np.array([len(w) for w in words], np.int64))
+        after.append(_indexes(words, vocabulary))
+    sizes, after = np.concatenate(sizes), np.concatenate(after)
     before = np.roll(after, 1)
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = indexes[0]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _indexes([[b""]], vocabulary)[0]
     return before, after, sizes
 
 
