@@ -185,10 +185,8 @@ def score_documents(
         (pairs, gained), known_words = known.value, words.value
         before, after, sizes = _pairs(texts(batch), known_words)
         pair, at = before << 32 | after, np.repeat(np.arange(len(sizes)), sizes)
-        # Looking numbers up in order is several times as fast.
-        distinct, of = np.unique(pair, return_inverse=True)
-        place = np.searchsorted(pairs, distinct)
-        hit, place = (np.append(pairs, -1)[place] == distinct)[of], place[of]
+        place = np.searchsorted(pairs, pair)
+        hit = np.append(pairs, -1)[place] == pair
         losses = []
         for i in range(len(MODELS)):
             loss = known_words.context[i, before] - np.log(known_words.alone[i, after])
