@@ -52,14 +52,17 @@ def texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:
     return [value or b"" for value in batch.column(name).cast(pa.binary()).to_pylist()]
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: T.StructType) -> DataFrame:
-    """Apply ``work`` to each Arrow batch; it returns the new columns by name."""
+def map_batches(
+    df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: T.StructType, at_once: int | None = None
+) -> DataFrame:
+    """Apply ``work`` to each Arrow batch, or to ``at_once`` rows of it at a time; it returns the new columns by name."""
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = work(batch)
+            step = at_once or max(batch.num_rows, 1)
+            for start in range(0, batch.num_rows, step):
+                columns = work(batch.slice(start, step))
                 yield pa.RecordBatch.from_arrays(
                     [_array(columns[field.name], field.type) for field in arrow], schema=arrow
                 )

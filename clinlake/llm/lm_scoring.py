@@ -28,8 +28,9 @@ from clinlake.llm.common import checkpointed, map_batches, texts, with_columns
 
 LONG, DOUBLE = T.LongType(), T.DoubleType()
 MODELS = ("target", "corpus")
-# Texts that are split into words together.
+# Texts that are split into words together, and texts whose pairs are in memory together.
 PART = 500
+AT_ONCE = 1000
 
 
 def _number(word: bytes) -> int:
@@ -134,7 +135,7 @@ def count_pairs(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
         return {"pair": pa.array(pairs), "n": pa.array(counts)}
 
     schema = T.StructType([T.StructField("pair", LONG), T.StructField("n", LONG)])
-    return map_batches(documents.select("text"), work, schema)
+    return map_batches(documents.select("text"), work, schema, AT_ONCE)
 
 
 def pair_gains(documents: DataFrame, target: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -208,7 +209,7 @@ def score_documents(
         *[T.StructField(name, DOUBLE) for name in names],
     ])
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = map_batches(rows, work, schema).join(gains, "pair", "left")
+    parts = map_batches(rows, work, schema, AT_ONCE).join(gains, "pair", "left")
     sums = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), *[
         (F.sum(f"{m}_loss") - F.coalesce(F.sum(f"{m}_gain"), F.lit(0.0))).alias(f"{m}_loss") for m in MODELS
     ])
