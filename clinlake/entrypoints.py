@@ -22,6 +22,7 @@ from clinlake.operators import batches
 from clinlake.operators.keys import with_key_count, with_key_match
 from clinlake.plans import followup as FU
 from clinlake.plans import gold as G
+from clinlake.plans import incremental as I
 from clinlake.plans import merge as VM
 from clinlake.plans import monitoring as M
 from clinlake.plans import pipeline as P
@@ -607,3 +608,44 @@ def silver_visits_merge(spark: SparkSession, source_dir: str) -> DataFrame:
         part = F.col("_batch").isNull() if batch is None else F.col("_batch") == F.lit("b" + batch)
         merger.merge(staged.where(part).drop("_batch"), batch, valid_subjects, known_sites)
     return merger.silver_visits()
+
+
+# Lines of the largest dataset that one bucket of the incremental store holds, about.
+BUCKET_LINES = 2_000_000
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, order: list[str | None] | None = None) -> DataFrame:
+    """Merge the batches one after the other into all layers and report what each changed.
+
+    ``order`` lists the batch dates as they arrive, None for undated files; by
+    default the newest comes first and undated files last. One row per batch
+    and dataset: the lines landed, those of them in Silver, the earlier lines that
+    entered or left Silver with the batch, and the Silver rows after it.
+    """
+    lake = default_lake(spark)
+    work = lake.path("work", "incremental_refresh")
+    staged, landed = {}, {}
+    for name, df in bronze_tables(spark, source_dir, run_timestamp()).items():
+        # The prefix tells an empty batch name from an undated file.
+        by_batch = df.withColumn("_batch", F.concat(F.lit("b"), F.col("ingestion_date")))
+        staged[name] = P.stage_table(spark, by_batch, f"{work}/{name}", partition_by=["_batch"])
+        landed[name] = dict(map(tuple, staged[name].groupBy("ingestion_date").count().collect()))
+    dates = {date for counts in landed.values() for date in counts}
+    if order is None:
+        order = sorted(dates - {None}, reverse=True) + [None] * (None in dates)
+    largest = max(sum(counts.values()) for counts in landed.values())
+    store = I.LayerStore(spark, f"{work}/state", buckets=4 + largest // BUCKET_LINES)
+    rows, total = [], dict.fromkeys(staged, 0)
+    for date in order:
+        part = F.col("_batch").isNull() if date is None else F.col("_batch") == F.lit("b" + date)
+        changes = store.merge({name: df.where(part).drop("_batch") for name, df in staged.items() if date in landed[name]})
+        I.update_reports(store, P.Run(spark, default_lake(spark), run_timestamp()), changes)
+        for name in staged:
+            c = changes.get(name, I.Change())
+            total[name] += c.accepted + c.released - c.removed
+            rows.append((date, name, c.landed, c.accepted, c.released, c.removed, total[name]))
+    I.publish_layers(store)
+    return spark.createDataFrame(
+        rows, "ingestion_date string, dataset string, landed_records bigint, accepted_records bigint,"
+        " released_records bigint, removed_records bigint, silver_records bigint",
+    )

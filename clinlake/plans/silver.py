@@ -129,16 +129,17 @@ def flag_visits(
     return flag(df, visit_rules(early_window_days)).drop("_subject_known", "_site_known")
 
 
-def visit_versions(flagged_visits: DataFrame) -> DataFrame:
+def visit_versions(flagged_visits: DataFrame, *ties: Column) -> DataFrame:
     """Every visit line with ``is_valid``, ``versions`` and ``is_winner``.
 
     ``versions`` is the number of valid lines of the visit id (of invalid
     ones, for an invalid line), and the winner is the valid line that sorts
     first by precedence. One window per visit id gives both, so Silver and
     the quarantine are cut from the same rows without joining them back.
+    ``ties`` order copies of one line.
     """
     lines = flagged_visits.withColumn("is_valid", F.size(FAILED) == 0)
-    ranked = Window.partitionBy("visit_id", "is_valid").orderBy(*visit_precedence())
+    ranked = Window.partitionBy("visit_id", "is_valid").orderBy(*visit_precedence(), *ties)
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return lines.withColumns({
         "versions": F.count(F.lit(1)).over(whole),
@@ -146,6 +147,11 @@ def visit_versions(flagged_visits: DataFrame) -> DataFrame:
     })
 
 
+def visit_failures() -> Column:
+    """The rules that a line of ``visit_versions`` is in quarantine for."""
+    return F.when(F.expr("is_valid and versions > 1"), F.array(F.lit(DUPLICATE_VISIT_ID))).otherwise(F.col(FAILED))
+
+
 def silver_visits(versions: DataFrame) -> DataFrame:
     return versions.where("is_valid and is_winner").select(*bronze_columns(BY_NAME["visits"]))
 
@@ -293,7 +299,7 @@ class SilverLayer:
         for dataset in datasets:
             rows, rules = self.visit_versions if dataset == "visits" else getattr(self, f"flagged_{dataset}"), F.col(FAILED)
             if dataset == "visits":
-                rules = F.when(F.expr("is_valid and versions > 1"), F.array(F.lit(DUPLICATE_VISIT_ID))).otherwise(rules)
+                rules = visit_failures()
             parts.append(rows.select(F.lit(dataset).alias("dataset"), F.explode(rules).alias("failure_rule")))
         return reduce(DataFrame.unionByName, parts)
 
