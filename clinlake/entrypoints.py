@@ -26,6 +26,7 @@ from clinlake.plans import incremental as I
 from clinlake.plans import merge as VM
 from clinlake.plans import monitoring as M
 from clinlake.plans import pipeline as P
+from clinlake.plans import review as RV
 from clinlake.plans import serving as S
 from clinlake.plans import silver as SV
 from clinlake.plans.bronze import batch_dates, bronze, bronze_tables
@@ -649,3 +650,24 @@ def incremental_refresh(spark: SparkSession, source_dir: str, order: list[str |
         rows, "ingestion_date string, dataset string, landed_records bigint, accepted_records bigint,"
         " released_records bigint, removed_records bigint, silver_records bigint",
     )
+
+
+# Reviewing data ----------------------------------------------------------
+
+def silver_changes(spark: SparkSession, source_dir: str, earlier_until: str = "2026-07-01") -> DataFrame:
+    """What the batches after ``earlier_until`` changed in Silver; subjects are stored, as visits depend on them too."""
+    shared = ("flagged_subjects",)
+    _, earlier = lazy_layers(spark, source_dir, lake=default_lake(spark), until=earlier_until, shared=shared)
+    _, current = lazy_layers(spark, source_dir, lake=default_lake(spark), shared=shared)
+    return RV.silver_changes(*[LazyTables(RV.COMPARED, layer.table) for layer in (earlier, current)])
+
+
+def compliance_alerts(spark: SparkSession, source_dir: str, slack: float = 0.1, limit: float = 5.0) -> DataFrame:
+    """Sites whose missed and overdue visits stay above their usual level, week by week."""
+    _, s = lazy_layers(spark, source_dir)
+    return RV.compliance_alerts(s.visits, slack, limit)
+
+
+def date_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-first and month-first dates of every landed file, recovered where its layout is clear."""
+    return RV.date_recovery(bronze_tables(spark, source_dir, run_timestamp()))

@@ -244,6 +244,17 @@ class LayerStore:
         return Change(**seen.get)
 
 
+def audit(store: LayerStore) -> DataFrame:
+    """The data quality audit, from one pass over each dataset's lines."""
+    return reduce(DataFrame.unionByName, [
+        store.lines(name).agg(
+            F.count(F.lit(1)).alias("bronze_records"), F.count_if(ACCEPTED).alias("silver_records"),
+            F.coalesce(F.sum(F.size(FAILED)), F.lit(0)).cast("bigint").alias("quarantine_rule_violations"),
+        ).select(F.lit(name).alias("dataset"), "*")
+        for name in MERGE_ORDER
+    ])
+
+
 def update_reports(store: LayerStore, run: Run, changed: Iterable[str]) -> None:
     """Write and publish the Gold reports that depend on the ``changed`` datasets."""
     bronze = {d.name: store.bronze(d.name) for d in DATASETS}
@@ -251,7 +262,7 @@ def update_reports(store: LayerStore, run: Run, changed: Iterable[str]) -> None:
     frames = gold_frames(store.spark, bronze, silver, store.quarantine)
     names = [name for name, inputs in REPORT_INPUTS.items() if inputs & set(changed)]
     for name in names:
-        write_table(run, frames[name], "gold", name)
+        write_table(run, audit(store) if name == "gold_data_quality_audit" else frames[name], "gold", name)
     run.record(names)
 
 
