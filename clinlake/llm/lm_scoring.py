@@ -80,19 +80,19 @@ def most_frequent(counts: DataFrame, size: int) -> DataFrame:
 
 def make_vocabulary(documents: DataFrame, target: DataFrame, size: int, prior: float) -> Vocabulary:
     """The most frequent words and their counts under both models."""
-    counts = _both(count_words(documents), count_words(target), "word")
+    counts = checkpointed(_both(count_words(documents), count_words(target), "word"))
     totals = counts.where("word <> 0").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]).first()
-    top = most_frequent(counts.where("word <> 0"), size).unionByName(counts.where("word = 0")).toPandas().sort_values("word")
-    rows = []
+    top = most_frequent(counts.where("word <> 0"), size).unionByName(counts.where("word = 0")).toArrow().sort_by("word")
+    numbers, rows = top["word"].to_numpy(), []
     for model in MODELS:
-        own = top[model].to_numpy(float)
-        others = totals[model] - own[top["word"] != 0].sum()
+        own = top[model].to_numpy().astype(float)
+        others = totals[model] - own[numbers != 0].sum()
         own = np.append(own, others)
         # Every word of the vocabulary, and all others together, count once more than they were seen.
-        followers = len(own) - int((top["word"] == 0).sum())
+        followers = len(own) - int((numbers == 0).sum())
         rows.append((np.log(own + prior), prior * (own + 1) / (totals[model] + followers)))
     context, alone = (np.stack(part) for part in zip(*rows))
-    return Vocabulary(top["word"].to_numpy(np.int64), context, alone)
+    return Vocabulary(numbers, context, alone)
 
 
 def _both(corpus: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _both(corpus: DataFrame, target: DataFrame, key: str) -> DataFrame:
     none = F.lit(0).cast("long")
     usual = corpus.select(key, none.alias("target"), F.col("n").alias("corpus"))
     wanted = target.select(key, F.col("n").alias("target"), none.alias("corpus"))
-    return checkpointed(usual.unionByName(wanted).groupBy(key).agg(*[F.sum(m).alias(m) for m in MODELS]))
+    return usual.unionByName(wanted).groupBy(key).agg(*[F.sum(m).alias(m) for m in MODELS])
 
 
 def _indexes(words: list[list[bytes]], vocabulary: Vocabulary) -> np.ndarray:
@@ -141,9 +141,10 @@ def count_pairs(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
 def pair_gains(documents: DataFrame, target: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """How much less is lost on a pair's second word, in nats, for having seen the pair: ``pair``, the counts, and the gain per model.
 
-    A pair that was seen once counts as unseen: any text has seen its own.
+    A pair that was seen once counts as unseen: any text has seen its own. Most
+    pairs are such, and they are never stored.
     """
-    counts = _both(count_pairs(documents, vocabulary), count_pairs(target, vocabulary), "pair")
+    counts = _both(count_pairs(documents, vocabulary), count_pairs(target, vocabulary), "pair").where("corpus > 1")
 
     def work(batch: pa.RecordBatch) -> dict:
         pair, alone = batch.column("pair").to_numpy(), vocabulary.value.alone
@@ -151,7 +152,7 @@ def pair_gains(documents: DataFrame, target: DataFrame, vocabulary: Broadcast) -
         return {name: batch.column(name) for name in batch.schema.names} | gains
 
     schema = with_columns(counts, **{f"{m}_gain": DOUBLE for m in MODELS})
-    return checkpointed(map_batches(counts.where("corpus > 1"), work, schema))
+    return checkpointed(map_batches(counts, work, schema))
 
 
 def score_documents(
@@ -178,8 +179,8 @@ def score_documents(
     words = context.broadcast(make_vocabulary(documents, target, vocabulary, prior))
     counts, gain = pair_gains(documents, target, words), [f"{m}_gain" for m in MODELS]
     gains = counts.select("pair", *gain)
-    top = most_frequent(counts, frequent).select("pair", *gain).toPandas().sort_values("pair")
-    known = context.broadcast((top["pair"].to_numpy(np.int64), top[gain].to_numpy(float).T))
+    top = most_frequent(counts, frequent).select("pair", *gain).toArrow().sort_by("pair")
+    known = context.broadcast((top["pair"].to_numpy(), np.stack([top[name].to_numpy() for name in gain])))
 
     def work(batch: pa.RecordBatch) -> dict:
         """One row per document with its losses as far as known here, and one per other pair, whose gain is to be joined."""
