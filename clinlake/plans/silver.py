@@ -308,8 +308,7 @@ class SilverLayer:
         parts = []
         for dataset in datasets:
             if dataset == "visits":
-                parts.append(rule_failures(self.visit_versions, dataset))
-                parts.append(quarantine_rows(superseded_versions(self.visit_versions), dataset, DUPLICATE_VISIT_ID))
+                parts.append(rule_failures(self.visit_versions.withColumn(FAILED, visit_failures()), dataset))
             else:
                 parts.append(rule_failures(getattr(self, f"flagged_{dataset}"), dataset))
         return reduce(DataFrame.unionByName, parts)

@@ -131,3 +131,8 @@ def test_every_row_is_kept_or_quarantined(spark, layer, quarantine):
         kept_ids = {r[key] for r in layer.table(name).collect()}
         assert kept_ids.isdisjoint({k for k, _ in rejected})
         assert layer.table(name).count() + len(rejected) == bronze[name].count()
+
+
+def test_quarantine_reads_visit_versions_once(layer):
+    tables_read = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert tables_read(layer.quarantine(["visits"])) == tables_read(layer.visit_versions)
