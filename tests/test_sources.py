@@ -135,3 +135,22 @@ def test_damaged_lines_are_listed_and_not_shifted(spark, scratch):
 def test_a_file_with_a_header_alone_has_no_rows(spark, scratch):
     _write(f"{scratch}/studies/s.csv", STUDY, [])
     assert read_csv_dataset(spark, scratch, "studies").count() == 0
+
+
+def test_lines_of_csv_files_are_not_shuffled(spark, tmp_path):
+    # Made-up site lines.
+    folder = tmp_path / "sites"
+    folder.mkdir()
+    folder.joinpath("sites.csv").write_text('site_id,country,region\r\nS1,Norway,\r\nS2,"a, b", north \r\nS3\r\n')
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sites = read_csv_dataset(spark, str(tmp_path), "sites")
+        rows = sites.select("site_id", "country", "region", "source_file", "source_line").orderBy("source_line").collect()
+        plan = sites._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in rows] == [
+        ("S1", "Norway", None, "sites/sites.csv", 1), ("S2", "a, b", " north ", "sites/sites.csv", 2), ("S3", None, None, "sites/sites.csv", 3),
+    ]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
