@@ -138,7 +138,8 @@ def visit_versions(flagged_visits: DataFrame, *ties: Column) -> DataFrame:
     the quarantine are cut from the same rows without joining them back.
     ``ties`` order copies of one line.
     """
-    lines = flagged_visits.withColumn("is_valid", F.size(FAILED) == 0)
+    # Spread by the id alone, so that later steps by visit need not move the rows again.
+    lines = flagged_visits.withColumn("is_valid", F.size(FAILED) == 0).repartition("visit_id")
     ranked = Window.partitionBy("visit_id", "is_valid").orderBy(*visit_precedence(), *ties)
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return lines.withColumns({

@@ -98,3 +98,10 @@ def test_dates_are_read_in_the_layout_of_their_file(spark):
         ("both.csv", "04/05/2025", "unclear", None, 1),
         ("both.csv", "05/05/2025", "unclear", day(2025, 5, 5), 1),
     }
+
+
+def test_visits_are_shuffled_once_for_each_version(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    versions = [{"visits": E.lazy_layers(spark, source, until=until)[1].visits} for until in ("2026-07-01", None)]
+    plan = RV.silver_changes(*versions, datasets=["visits"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(visit_id") == 2
