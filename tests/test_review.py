@@ -10,6 +10,7 @@ import pytest
 from clinlake import entrypoints as E
 from clinlake.plans import review as RV
 from clinlake.plans.bronze import bronze
+from clinlake.plans.silver import build_silver
 from clinlake.schemas import BY_NAME, raw_schema
 from fixtures import bronze_frames
 
@@ -100,8 +101,7 @@ def test_dates_are_read_in_the_layout_of_their_file(spark):
     }
 
 
-def test_visits_are_shuffled_once_for_each_version(spark, data_root):
-    source = f"{data_root}/sf0.001"
-    versions = [{"visits": E.lazy_layers(spark, source, until=until)[1].visits} for until in ("2026-07-01", None)]
+def test_visits_are_shuffled_once_for_each_version(spark):
+    versions = [{"visits": build_silver(bronze_frames(spark)).visits} for _ in range(2)]
     plan = RV.silver_changes(*versions, datasets=["visits"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(visit_id") == 2
