@@ -10,11 +10,17 @@ the buckets that hold ids of the batch, or lines whose subject or site has
 entered or left Silver with it, checks all their lines again, and stores the
 buckets anew. All lines of an id share a bucket, so the other buckets stay right.
 
+Lines are moved as rarely as possible. Only new lines are looked up among all
+subjects and sites: a stored line's failed rules tell whether its subject was
+valid, and the few ids that have changed since tell whether it still is.
+
 The state lives in one folder:
 
 * ``log/``: which folder holds each bucket since which merge. A merge appends
   its rows last, in one file, so a merge that crashed was never there.
 * ``merges/seq=<n>-<id>/<dataset>/_bucket=<b>/``: the lines of a bucket.
+* ``merges/seq=<n>-<id>/changed/`` and ``touched/``: ids that entered or left Silver with
+  the merge, and ids of stored lines that this concerns.
 * ``merges/seq=<n>-<id>/files/``: the files that the merge took in. Lines of files
   merged before are skipped, so running a batch again changes nothing.
 
@@ -32,7 +38,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.operators.rules import FAILED
+from clinlake.functions.cleaning import late_flag
+from clinlake.operators.keys import with_key_count, with_key_match
+from clinlake.operators.rules import FAILED, flag
 from clinlake.plans import silver as SV
 from clinlake.plans.pipeline import Run, gold_frames, write_table
 from clinlake.schemas import BY_NAME, DATASETS, VALIDATED, bronze_columns, bronze_schema
@@ -47,6 +55,8 @@ PARENTS = {
     "lab_results": {"subjects": "subject_id"},
     "protocol_deviations": {"sites": "site_id"},
 }
+# For each of these: the column that tells whether the id is valid, and the rule that a line fails if it isn't.
+KNOWN = {"sites": ("_site_known", SV.UNKNOWN_SITE_ID), "subjects": ("_subject_known", SV.UNKNOWN_SUBJECT_ID)}
 # The datasets that each report is computed from; the audit counts all of them.
 REPORT_INPUTS = {
     "gold_trial_enrolment": {"studies", "subjects"},
@@ -86,29 +96,31 @@ def line_schema(dataset: str) -> T.StructType:
     ])
 
 
-def check_lines(dataset: str, lines: DataFrame, subjects: DataFrame, sites: DataFrame, early_window_days: int) -> DataFrame:
+def check_lines(dataset: str, lines: DataFrame, early_window_days: int) -> DataFrame:
     """Add the rules that every line fails and whether it is in Silver.
 
-    ``lines`` are Bronze lines with ``BEFORE``, and all lines of an id. Of copies
-    of one line, the one that was in Silver stays there.
+    ``lines`` are Bronze lines with ``BEFORE``, ``BUCKET`` and the columns of
+    ``KNOWN``, and all lines of an id. Of copies of one line, the one that was
+    in Silver stays there.
     """
-    kept = lines.withColumn("_line", F.struct(*lines.columns))
     had = F.col(BEFORE).desc_nulls_last()
-    valid = F.size(FAILED) == 0
+    if dataset in ("studies", "sites"):
+        first = Window.partitionBy(BUCKET, BY_NAME[dataset].key).orderBy(*SV.source_order(), had)
+        checked = lines.repartition(BUCKET).withColumn(FAILED, F.array().cast("array<string>"))
+        return checked.withColumn(ACCEPTED, F.row_number().over(first) == 1)
+    rules = {
+        "subjects": SV.subject_rules, "visits": lambda: SV.visit_rules(early_window_days),
+        "lab_results": SV.lab_rules, "protocol_deviations": SV.deviation_rules,
+    }
     if dataset == "subjects":
-        checked = SV.flag_subjects(kept, sites)
-    elif dataset == "visits":
-        checked = SV.visit_versions(SV.flag_visits(kept, subjects, sites, early_window_days), had)
-        checked, valid = checked.withColumn(FAILED, SV.visit_failures()), F.col("is_winner")
-    elif dataset == "lab_results":
-        checked = SV.flag_lab_results(kept, subjects)
-    elif dataset == "protocol_deviations":
-        checked = SV.flag_protocol_deviations(kept, sites)
-    else:
-        first = Window.partitionBy(BY_NAME[dataset].key).orderBy(*SV.source_order(), had)
-        checked = kept.withColumn(FAILED, F.array().cast("array<string>")).withColumn("_place", F.row_number().over(first))
-        valid = F.col("_place") == 1
-    return checked.select("_line.*", FAILED, valid.alias(ACCEPTED))
+        lines = with_key_count(lines, "subject_id", "copies")
+    # Rules look at cleaned values, but the lines go on as they landed.
+    kept = lines.withColumn("_line", F.struct(*lines.columns))
+    checked = flag(SV.clean(kept, dataset), rules[dataset]()).select("_line.*", FAILED)
+    if dataset == "visits":
+        checked = SV.visit_versions(checked, had, late=late_flag("is_late_arriving"), spread_by=BUCKET)
+        return checked.withColumn(FAILED, SV.visit_failures()).withColumn(ACCEPTED, F.col("is_winner"))
+    return checked.withColumn(ACCEPTED, F.size(FAILED) == 0)
 
 
 class LayerStore:
@@ -170,24 +182,65 @@ class LayerStore:
         key = BY_NAME[dataset].key
         return self.lines(dataset).where(F.col(ACCEPTED) & F.col(key).isNotNull()).select(key)
 
-    def _changed_ids(self, dataset: str, paths: Iterable[str]) -> DataFrame | None:
+    def _keep(self, df: DataFrame, path: str) -> DataFrame:
+        """Store ids for the steps that look them up, so that their number is known when these are planned."""
+        write_parquet(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _changed_ids(self, dataset: str, paths: Iterable[str], path: str) -> DataFrame | None:
         """Ids that entered or left Silver with the merge that stored ``paths``; None if there are none."""
         key = BY_NAME[dataset].key
         was, now = F.max(F.coalesce(F.col(BEFORE), F.lit(False))), F.max(ACCEPTED)
         ids = self._read(dataset, paths).where(F.col(key).isNotNull()).groupBy(key).agg(was.alias("was"), now.alias("now"))
-        ids = ids.where("was <> now").select(key)
+        ids = self._keep(ids.where("was <> now").select(key), path)
         return None if ids.isEmpty() else ids
 
-    def _touched(self, dataset: str, new: DataFrame | None, changed: Mapping[str, DataFrame]) -> list[int]:
-        """The buckets that hold ids of the new lines, or stored lines whose subject or site has changed."""
-        found = [] if new is None else [new.select(self._bucket(dataset).alias(BUCKET))]
+    def _touched(self, dataset: str, changed: Mapping[str, DataFrame], path: str) -> DataFrame | None:
+        """The ids of stored lines whose subject or site has changed, with their buckets."""
+        found = []
         for parent, column in PARENTS.get(dataset, {}).items():
             if parent in changed and self._paths[dataset]:
                 ids = changed[parent].withColumnRenamed(BY_NAME[parent].key, column)
-                found.append(self.lines(dataset).join(ids, column, "left_semi").select(self._bucket(dataset).alias(BUCKET)))
+                found.append(self.lines(dataset).join(ids, column, "left_semi").select(BY_NAME[dataset].key))
         if not found:
-            return []
-        return sorted(r[0] for r in reduce(DataFrame.union, found).distinct().collect())
+            return None
+        return self._keep(reduce(DataFrame.union, found).distinct().withColumn(BUCKET, self._bucket(dataset)), path)
+
+    def _new_lines(self, dataset: str, new: DataFrame) -> DataFrame:
+        """New lines, each with whether its subject and site are valid."""
+        for parent, column in PARENTS.get(dataset, {}).items():
+            new = with_key_match(new, column, self._valid_ids(parent), BY_NAME[parent].key, KNOWN[parent][0])
+        return new.withColumn(BEFORE, F.lit(None).cast("boolean"))
+
+    def _stored_lines(self, dataset: str, stored: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
+        """Stored lines, each with whether its subject and site are valid now."""
+        for parent, column in PARENTS.get(dataset, {}).items():
+            known, rule = KNOWN[parent]
+            was_known = F.col(column).isNotNull() & ~F.array_contains(FAILED, rule)
+            if parent in changed:
+                stored = with_key_match(stored, column, changed[parent], BY_NAME[parent].key, "_changed")
+                stored = stored.withColumn(known, was_known != F.col("_changed")).drop("_changed")
+            else:
+                stored = stored.withColumn(known, was_known)
+        return stored.withColumn(BEFORE, F.col(ACCEPTED)).drop(FAILED, ACCEPTED)
+
+    def _checked(
+        self, dataset: str, stored: DataFrame, new: DataFrame | None, changed: Mapping[str, DataFrame], touched: DataFrame | None
+    ) -> DataFrame:
+        """The lines of the opened buckets, checked again, and gathered by bucket if there are new ones."""
+        check = lambda lines: check_lines(dataset, lines.withColumn(BUCKET, self._bucket(dataset)), self.early_window_days)
+        columns = [*line_schema(dataset).names, BUCKET]
+        if new is not None:
+            lines = self._stored_lines(dataset, stored, changed).unionByName(self._new_lines(dataset, new))
+            checked = check(lines).select(*columns)
+            # Rebalancing gathers each bucket in few files, and splits one that is far larger than the others.
+            return checked if dataset in ("studies", "sites", "visits") else checked.hint("rebalance", BUCKET)
+        # Without new lines, only the ids with a changed subject or site can change; all others stay where they are.
+        key = BY_NAME[dataset].key
+        marked = with_key_match(stored, key, touched.where(F.col(key).isNotNull()), key, "_touched")
+        again = F.col("_touched") | F.col(key).isNull()
+        same = marked.where(~again).withColumn(BEFORE, F.col(ACCEPTED)).withColumn(BUCKET, self._bucket(dataset))
+        return check(self._stored_lines(dataset, marked.where(again), changed)).select(*columns).unionByName(same.select(*columns))
 
     def merge(self, batch: Mapping[str, DataFrame]) -> dict[str, Change]:
         """Take in a batch of Bronze lines, by dataset; datasets without lines may be left out.
@@ -206,19 +259,22 @@ class LayerStore:
         }
         try:
             for name in MERGE_ORDER:
-                touched = self._touched(name, fresh.get(name), changed)
-                if not touched:
+                new, touched = fresh.get(name), self._touched(name, changed, f"{merge_dir}/touched/{name}")
+                opened = [] if touched is None else [touched.select(BUCKET)]
+                if new is not None:
+                    opened.append(new.select(self._bucket(name).alias(BUCKET)))
+                if not opened:
+                    continue
+                buckets = sorted(r[0] for r in reduce(DataFrame.union, opened).distinct().collect())
+                if not buckets:
                     continue
-                stored = self._read(name, [self._paths[name][b] for b in touched if b in self._paths[name]])
-                lines = stored.select(*bronze_columns(BY_NAME[name]), F.col(ACCEPTED).alias(BEFORE))
-                if name in fresh:
-                    lines = lines.unionByName(fresh[name].withColumn(BEFORE, F.lit(None).cast("boolean")))
-                changes[name] = self._store(name, lines, f"{merge_dir}/{name}")
-                paths = {b: f"{merge_dir}/{name}/{BUCKET}={b}" for b in touched}
+                stored = self._read(name, [self._paths[name][b] for b in buckets if b in self._paths[name]])
+                changes[name] = self._store(name, self._checked(name, stored, new, changed, touched), f"{merge_dir}/{name}")
+                paths = {b: f"{merge_dir}/{name}/{BUCKET}={b}" for b in buckets}
                 self._paths[name].update(paths)
-                log += [(self._seq, name, b, self.buckets, merge_dir) for b in touched]
-                if name in ("sites", "subjects"):
-                    ids = self._changed_ids(name, paths.values())
+                log += [(self._seq, name, b, self.buckets, merge_dir) for b in buckets]
+                if name in KNOWN:
+                    ids = self._changed_ids(name, paths.values(), f"{merge_dir}/changed/{name}")
                     if ids is not None:
                         changed[name] = ids
             if log:
@@ -231,16 +287,13 @@ class LayerStore:
         self._apply(log)
         return changes
 
-    def _store(self, dataset: str, lines: DataFrame, path: str) -> Change:
-        """Check lines and write them by bucket, counting on the way what changed."""
-        checked = check_lines(dataset, lines, self._valid_ids("subjects"), self._valid_ids("sites"), self.early_window_days)
+    def _store(self, dataset: str, checked: DataFrame, path: str) -> Change:
+        """Write checked lines by bucket, counting on the way what changed."""
         seen, new, now = Observation(), F.col(BEFORE).isNull(), F.col(ACCEPTED)
         counted = checked.observe(seen, *[F.count(F.when(c, 1)).alias(name) for name, c in {
             "landed": new, "accepted": new & now, "released": ~F.col(BEFORE) & now, "removed": F.col(BEFORE) & ~now,
         }.items()])
-        # Rebalancing gathers each bucket in few files, and splits one that is far larger than the others.
-        ordered = counted.select(*line_schema(dataset).names, self._bucket(dataset).alias(BUCKET)).hint("rebalance", BUCKET)
-        write_parquet(ordered, path, [BUCKET])
+        write_parquet(counted, path, [BUCKET])
         return Change(**seen.get)
 
 

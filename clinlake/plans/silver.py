@@ -57,9 +57,9 @@ def source_order() -> list[Column]:
     return [F.col("source_file"), F.col("source_line")]
 
 
-def visit_precedence() -> list[Column]:
+def visit_precedence(late: Column | None = None) -> list[Column]:
     """Version order of a visit: late-flagged first, then landing order."""
-    return [~F.col("is_late_arriving"), F.col("source_file"), F.col("source_line")]
+    return [~(F.col("is_late_arriving") if late is None else late), *source_order()]
 
 
 def silver_studies(bronze_studies: DataFrame) -> DataFrame:
@@ -129,18 +129,21 @@ def flag_visits(
     return flag(df, visit_rules(early_window_days)).drop("_subject_known", "_site_known")
 
 
-def visit_versions(flagged_visits: DataFrame, *ties: Column) -> DataFrame:
+def visit_versions(
+    flagged_visits: DataFrame, *ties: Column, late: Column | None = None, spread_by: str = "visit_id"
+) -> DataFrame:
     """Every visit line with ``is_valid``, ``versions`` and ``is_winner``.
 
     ``versions`` is the number of valid lines of the visit id (of invalid
     ones, for an invalid line), and the winner is the valid line that sorts
     first by precedence. One window per visit id gives both, so Silver and
     the quarantine are cut from the same rows without joining them back.
-    ``ties`` order copies of one line.
+    ``ties`` order copies of one line. ``late`` reads the late flag of lines
+    that aren't cleaned. ``spread_by`` is the id or a column that follows from it.
     """
-    # Spread by the id alone, so that later steps by visit need not move the rows again.
-    lines = flagged_visits.withColumn("is_valid", F.size(FAILED) == 0).repartition("visit_id")
-    ranked = Window.partitionBy("visit_id", "is_valid").orderBy(*visit_precedence(), *ties)
+    # Spread by one column alone, so that later steps by it need not move the rows again.
+    lines = flagged_visits.withColumn("is_valid", F.size(FAILED) == 0).repartition(spread_by)
+    ranked = Window.partitionBy(*dict.fromkeys([spread_by, "visit_id", "is_valid"])).orderBy(*visit_precedence(late), *ties)
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return lines.withColumns({
         "versions": F.count(F.lit(1)).over(whole),

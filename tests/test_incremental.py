@@ -69,6 +69,23 @@ def test_visits_follow_their_subject(spark, scratch):
     assert changes == {"subjects": I.Change(landed=1, removed=1), "visits": I.Change(removed=1)}
 
 
+def test_stored_lines_stay_where_they_are(spark, scratch, monkeypatch):
+    """A subject that comes later concerns its lab results, but these are stored anew without a shuffle."""
+    bronze, plans, write = bronze_frames(spark), {}, I.write_parquet
+    store = I.LayerStore(spark, f"{scratch}/state", buckets=3)
+    subject = bronze["lab_results"].where("subject_id is not null").join(bronze["subjects"], "subject_id").first()["subject_id"]
+    late = bronze["subjects"].where(F.col("subject_id") == subject).limit(1)
+    store.merge({"sites": bronze["sites"], "lab_results": bronze["lab_results"]})
+
+    def planned(df, path, *partition_by):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *partition_by)
+
+    monkeypatch.setattr(I, "write_parquet", planned)
+    assert store.merge({"subjects": late})["lab_results"].released > 0
+    assert "Exchange hashpartitioning" not in plans["lab_results"]
+
+
 def test_a_merge_opens_only_its_buckets(spark, scratch):
     bronze = bronze_frames(spark)
     store = I.LayerStore(spark, f"{scratch}/state", buckets=50)
