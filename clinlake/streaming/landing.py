@@ -32,6 +32,10 @@ from clinlake.sources.sinks import path_exists
 
 VISITS = BY_NAME["visits"]
 
+# Most files in a micro-batch. Reading and publishing a micro-batch has a fixed cost, far above that of
+# a small file, so it takes all files that wait; the limit bounds the paths that the driver holds.
+FILES_PER_TRIGGER = 1000
+
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -77,7 +81,7 @@ def start_visit_landing(
     landing_root: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

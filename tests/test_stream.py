@@ -92,3 +92,14 @@ def test_old_files_and_percent_signs_are_landed(spark, scratch):
     start_visit_landing(spark, landing, table, ckpt).awaitTermination()
     files = Counter(r["source_file"] for r in landed_visits(spark, table).collect())
     assert files == {"visits/new.csv": len(FIRST), "visits/b%41.csv": 2}
+
+
+def test_waiting_files_share_a_micro_batch(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    for number in range(3):
+        header, rows = (LATER_HEADER, LATER) if number == 1 else (FIRST_HEADER, FIRST)
+        _write(landing, f"visits/ingestion_date=2026-07-0{number + 1}/visits.csv", header, rows)
+    start_visit_landing(spark, landing, table, ckpt).awaitTermination()
+    assert len([name for name in os.listdir(table) if name.startswith("batch=")]) == 1
+    lines = Counter(r["source_file"][-21:-11] for r in landed_visits(spark, table).collect())
+    assert lines == {"2026-07-01": len(FIRST), "2026-07-02": len(LATER), "2026-07-03": len(FIRST)}
