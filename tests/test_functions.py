@@ -137,6 +137,8 @@ def test_safe_int(spark, text, expected):
         ("visits/ingestion_date=2026-07-01.csv", None),
         ("visits/ingestion_date=/x.csv", ""),
         ("visits/old_ingestion_date=2026-07-01/x.csv", None),
+        ("visits/ingestion_date=2026-07-01/old_ingestion_date=2026-07-02/x.csv", "2026-07-01"),
+        ("visits\n/ingestion_date=2026-07-01/x.csv", None),
     ],
 )
 def test_batch_date_from_path(spark, path, expected):
