@@ -42,6 +42,9 @@ INVALID_LAB_STATUS = "invalid_lab_status"
 
 DEFAULT_EARLY_WINDOW_DAYS = 3
 
+# What becomes of a checked line: it enters Silver, or it's in quarantine for a rule.
+OUTCOME, ACCEPTED = "outcome", "accepted"
+
 
 def clean(bronze_df: DataFrame, dataset: str | Dataset) -> DataFrame:
     """Parse the dataset's date columns, normalise its statuses, read its flags."""
@@ -297,6 +300,22 @@ class SilverLayer:
     def table(self, dataset: str) -> DataFrame:
         return getattr(self, dataset)
 
+    def outcomes(self, dataset: str) -> DataFrame:
+        """Every checked line of a validated dataset in Bronze columns, once per outcome.
+
+        The outcome is ``accepted`` or the name of a failed rule. The winner of a repeated visit id has both.
+        """
+        if dataset == "visits":
+            checked, enters, rules = self.visit_versions, F.expr("is_valid and is_winner"), visit_failures()
+        else:
+            checked, enters, rules = getattr(self, f"flagged_{dataset}"), F.size(FAILED) == 0, F.col(FAILED)
+        outcomes = F.when(enters, F.concat(F.array(F.lit(ACCEPTED)), rules)).otherwise(rules)
+        return checked.select(*bronze_columns(BY_NAME[dataset]), F.explode(outcomes).alias(OUTCOME))
+
+    def use_stored(self, dataset: str, table: DataFrame) -> None:
+        """Read the Silver table of ``dataset`` from ``table`` wherever other datasets are checked against it."""
+        self.__dict__[dataset] = table
+
     def failed_rules(self, datasets: Iterable[str] = VALIDATED) -> DataFrame:
         """``dataset`` and ``failure_rule`` of every quarantine row, without its data."""
         parts = []

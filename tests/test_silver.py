@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -136,3 +137,30 @@ def test_every_row_is_kept_or_quarantined(spark, layer, quarantine):
 def test_quarantine_reads_visit_versions_once(layer):
     tables_read = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
     assert tables_read(layer.quarantine(["visits"])) == tables_read(layer.visit_versions)
+
+
+def test_refresh_writes_each_checked_line_once(spark, scratch):
+    from clinlake.plans.pipeline import ingest_bronze, validate_silver
+    from clinlake.sources.sinks import Lake
+
+    bronze, lake = bronze_frames(spark), Lake(f"{scratch}/lake")
+    run, _ = ingest_bronze(spark, bronze, lake)
+    validate_silver(run)
+    assert not os.path.exists(f"{lake.root}/work")
+    layer = build_silver(bronze)
+    rows = lambda df: Counter(map(tuple, df.drop("ingested_at_utc", "ingestion_date").collect()))
+    for dataset in ("subjects", "visits", "lab_results", "protocol_deviations"):
+        assert rows(run.table(f"silver_{dataset}")) == rows(layer.table(dataset)), dataset
+        assert run.table(f"silver_{dataset}").columns == layer.table(dataset).columns
+    assert rows(run.table("quarantine_records")) == rows(layer.quarantine())
+
+
+def test_refresh_of_datasets_without_an_accepted_line(spark, scratch):
+    from clinlake.plans.pipeline import ingest_bronze, validate_silver
+    from clinlake.sources.sinks import Lake
+
+    bronze = {name: df.limit(0) if name == "sites" else df for name, df in bronze_frames(spark).items()}
+    run, _ = ingest_bronze(spark, bronze, Lake(f"{scratch}/lake"), allow_empty=True)
+    kept = {r["dataset"]: r["silver_records"] for r in validate_silver(run).collect()}
+    assert [kept[name] for name in ("subjects", "visits", "lab_results", "protocol_deviations")] == [0] * 4
+    assert run.table("silver_visits").count() == 0 and run.table("quarantine_records").count() > 0
