@@ -154,3 +154,12 @@ def test_lines_of_csv_files_are_not_shuffled(spark, tmp_path):
         ("S1", "Norway", None, "sites/sites.csv", 1), ("S2", "a, b", " north ", "sites/sites.csv", 2), ("S3", None, None, "sites/sites.csv", 3),
     ]
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reading_records_does_not_place_the_splits_again(spark, scratch):
+    os.makedirs(f"{scratch}/sites")
+    with open(f"{scratch}/sites/a.csv", "w", encoding="utf-8") as file:
+        file.write("site_id,country\nS1,DE\nS2,\"two\nlines\"\n")
+    sites = read_csv_dataset(spark, scratch, "sites")
+    assert "max_by" not in sites._jdf.queryExecution().executedPlan().toString()
+    assert {(r["site_id"], r["country"], r["source_line"]) for r in sites.collect()} == {("S1", "DE", 1), ("S2", "two\nlines", 2)}
